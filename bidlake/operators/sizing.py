@@ -1,0 +1,19 @@
+"""Size-checked broadcast.
+
+A side is only broadcast after counting that it holds at most `max_rows`
+rows; larger sides fall back to a shuffled join chosen by the planner.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables keyed by unit stay far below this (a market has thousands of units).
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only when the side is proven to hold at most `max_rows` rows."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
