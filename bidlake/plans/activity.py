@@ -15,6 +15,7 @@ from bidlake.functions.columns import band_columns
 from bidlake.functions.timecols import floor_minutes, market_date, parse_market_ts
 from bidlake.operators.forecast import best_forecast
 from bidlake.plans.market import MarketData
+from bidlake.plans.sql_views import BEST_FORECAST_CTE, UNIT_MAP_CTE, nn, ts_sql, with_views
 
 # Relative accuracy of approximate aggregates: percentile rank error 1/10000 of n,
 # distinct-count standard error 1%.
@@ -164,3 +165,66 @@ def underlying_demand_bins(spark: SparkSession, folder: str) -> DataFrame:
         "Rooftop_MW",
         (F.col("Demand") + F.coalesce(F.col("Rooftop_MW"), F.lit(0.0))).alias("Underlying_MW"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what each query returns.
+
+_BIN = "(timestamp - to_minutes((hour(timestamp) * 60 + minute(timestamp)) % 30) - to_seconds(second(timestamp)))"
+
+REBID_ACTIVITY_SQL = f"""SELECT trim(DUID) AS DUID, BIDTYPE, SETTLEMENTDATE, count(DISTINCT OFFERDATETIME) AS versions,
+       count(*) AS rows, count(CASE WHEN {ts_sql('OFFERDATETIME')} > {ts_sql('INTERVAL_DATETIME')} THEN 1 END) AS late_rows
+FROM bid_per_offer GROUP BY ALL"""
+
+FORECAST_ERROR_BY_UNIT_SQL = with_views("intermittent_forecast", "scada_demand", extra=(BEST_FORECAST_CTE,)) + """SELECT fc.DUID, CAST(fc.timestamp AS DATE) AS date, count(*) AS n,
+       avg(abs(fc.FORECAST_POE50 - m.measured)) AS mae, avg(fc.FORECAST_POE50 - m.measured) AS bias
+FROM fc JOIN (SELECT DUID, timestamp, avg(SCADA_VALUE) AS measured FROM f_scada_demand
+              WHERE timestamp IS NOT NULL GROUP BY ALL HAVING avg(SCADA_VALUE) IS NOT NULL) m
+  ON fc.DUID = m.DUID AND fc.timestamp = m.timestamp
+WHERE fc.FORECAST_POE50 IS NOT NULL GROUP BY ALL"""
+
+OUTAGE_DURATIONS_SQL = with_views("outage_detail") + """SELECT SUBSTATIONID,
+  count(CASE WHEN fin THEN 1 END) AS finished,
+  coalesce(sum(CASE WHEN fin THEN mins END), 0) AS total_minutes,
+  max(CASE WHEN fin THEN mins END) AS max_minutes,
+  count(CASE WHEN ACTUAL_START IS NOT NULL AND ACTUAL_ENDTIME IS NULL THEN 1 END) AS open,
+  count(CASE WHEN ACTUAL_END < ACTUAL_START THEN 1 END) AS bad
+FROM (SELECT *, ACTUAL_START IS NOT NULL AND ACTUAL_END IS NOT NULL AND ACTUAL_END >= ACTUAL_START AS fin,
+             epoch(ACTUAL_END - ACTUAL_START) / 60.0 AS mins FROM f_outage_detail)
+GROUP BY ALL"""
+
+BINDING_CONSTRAINTS_DAILY_SQL = with_views("constraint_solution") + """SELECT CONSTRAINTID, CAST(timestamp AS DATE) AS date,
+  count(DISTINCT CASE WHEN MARGINALVALUE IS NOT NULL AND MARGINALVALUE <> 0 THEN timestamp END) AS binding_intervals,
+  coalesce(sum(MARGINALVALUE), 0) AS marginal_sum, max(VIOLATIONDEGREE) AS max_violation
+FROM f_constraint_solution WHERE timestamp IS NOT NULL GROUP BY ALL"""
+
+GENERATION_BY_FUEL_BINS_SQL = with_views("unit_solution") + f"""SELECT REGIONID, FuelType, {_BIN} AS bin, CAST({_BIN} AS DATE) AS date,
+  coalesce(sum(TOTALCLEARED), 0) AS MW
+FROM f_unit_solution WHERE timestamp IS NOT NULL GROUP BY ALL"""
+
+APPROX_RRP_PERCENTILES_SQL = with_views("dispatch_region") + """SELECT REGIONID, date, count(*) AS n,
+  max(CASE WHEN rk = ceil(0.05 * cnt) THEN RRP END) AS p05,
+  max(CASE WHEN rk = ceil(0.5 * cnt) THEN RRP END) AS p50,
+  max(CASE WHEN rk = ceil(0.95 * cnt) THEN RRP END) AS p95
+FROM (SELECT REGIONID, CAST(timestamp AS DATE) AS date, RRP,
+             row_number() OVER (PARTITION BY REGIONID, CAST(timestamp AS DATE) ORDER BY RRP) AS rk,
+             count(*) OVER (PARTITION BY REGIONID, CAST(timestamp AS DATE)) AS cnt
+      FROM f_dispatch_region WHERE timestamp IS NOT NULL AND RRP IS NOT NULL)
+GROUP BY ALL"""
+
+APPROX_DISTINCT_BIDDING_UNITS_SQL = with_views("bid_per_offer") + """SELECT REGIONID, CAST(timestamp AS DATE) AS date,
+  count(DISTINCT DUID) AS units, count(*) AS rows
+FROM f_bid_per_offer WHERE timestamp IS NOT NULL GROUP BY ALL"""
+
+LATEST_OFFER_PER_INTERVAL_SQL = f"""WITH {UNIT_MAP_CTE},
+r AS (
+  SELECT CASE WHEN um.DUID IS NOT NULL THEN um.REGIONID END AS REGIONID, trim(t.DUID) AS DUID,
+         t.OFFERDATETIME, t.FILE_NAME, {nn("t.MAXAVAIL")} AS MAXAVAIL,
+         {" + ".join(f"coalesce({nn(f't.BANDAVAIL{k}')}, 0)" for k in range(1, 11))} AS total_avail,
+         {ts_sql("t.INTERVAL_DATETIME")} AS timestamp, {ts_sql("t.OFFERDATETIME")} AS offered
+  FROM bid_per_offer t LEFT JOIN um ON trim(t.DUID) = um.DUID
+  WHERE t.BIDTYPE = 'ENERGY' AND t.DIRECTION = 'GEN')
+SELECT DUID, timestamp, REGIONID, OFFERDATETIME, MAXAVAIL, total_avail FROM (
+  SELECT DISTINCT ON (DUID, timestamp) * FROM r
+  WHERE timestamp IS NOT NULL AND offered IS NOT NULL AND offered <= timestamp
+  ORDER BY DUID, timestamp, offered DESC, FILE_NAME DESC NULLS LAST, MAXAVAIL DESC NULLS LAST, total_avail DESC,
+           OFFERDATETIME DESC NULLS LAST, REGIONID DESC NULLS LAST)"""

@@ -32,6 +32,18 @@ from bidlake.operators.stack import (
     stack_order_key,
 )
 from bidlake.plans.market import MarketData, day_window, ntz, to_date, to_instant
+from bidlake.plans.sql_views import (
+    BEST_FORECAST_CTE,
+    CAPPED_CTE,
+    FIRST_DAY_CTE,
+    FIRST_REGION_SQL,
+    STACK_VIEWS,
+    day_sql,
+    effective_cte,
+    noon_sql,
+    stack_ctes,
+    with_views,
+)
 
 STACK_COLUMNS = ["timestamp", "FuelType", "Price", "Band", "MW", "CumVol", "xmin", "xmax"]
 
@@ -250,3 +262,117 @@ def marginal_price_vs_rrp(spark: SparkSession, folder: str, region: str | None =
     return points.join(rrp, "timestamp", "left").select(
         "timestamp", "demand", "marg_price", "rrp", (F.col("marg_price") - F.col("rrp")).alias("diff")
     )
+
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what each query returns.
+# Defaults: every region, the first covered market day, noon of that day.
+
+BEST_FORECAST_SQL = (
+    with_views("intermittent_forecast", extra=(BEST_FORECAST_CTE,))
+    + "SELECT DUID, timestamp, ORIGIN, FORECAST_PRIORITY, OFFERDATETIME, FORECAST_POE50 FROM fc"
+)
+
+BEST_FORECAST_STRICT_SQL = with_views(
+    "intermittent_forecast",
+    extra=(
+        """s AS (
+  SELECT *, max(FORECAST_PRIORITY) OVER w AS _pm, max(OFFERDATETIME) OVER w AS _om, count(*) OVER w AS _n,
+         count(CASE WHEN FORECAST_PRIORITY IS NOT NULL AND OFFERDATETIME IS NOT NULL THEN 1 END) OVER w AS _k
+  FROM f_intermittent_forecast WHERE timestamp IS NOT NULL WINDOW w AS (PARTITION BY DUID, timestamp))""",
+    ),
+) + (
+    "SELECT DUID, timestamp, ORIGIN, FORECAST_PRIORITY, OFFERDATETIME, FORECAST_POE50 FROM s "
+    "WHERE FORECAST_PRIORITY = _pm AND OFFERDATETIME = _om AND _n = _k"
+)
+
+_ALL_VIEWS = ("bid_per_offer", "intermittent_forecast", "bid_day_offer")
+
+EFFECTIVE_MAX_AVAILABILITY_SQL = (
+    with_views(*_ALL_VIEWS, extra=(FIRST_DAY_CTE, BEST_FORECAST_CTE, effective_cte()))
+    + "SELECT REGIONID, DUID, timestamp, MAXAVAIL, FORECAST_POE50, effective_maxavail FROM eff"
+)
+
+CAP_TOP_BAND_SQL = (
+    with_views(*_ALL_VIEWS, extra=(FIRST_DAY_CTE, BEST_FORECAST_CTE, effective_cte(), CAPPED_CTE))
+    + "SELECT REGIONID, DUID, timestamp, Band, MW FROM capped"
+)
+
+CAP_TOP_BAND_CASCADE_SQL = with_views(
+    *_ALL_VIEWS,
+    extra=(
+        FIRST_DAY_CTE,
+        BEST_FORECAST_CTE,
+        effective_cte(),
+        CAPPED_CTE.replace(
+            "CASE WHEN _c IS NULL THEN NULL WHEN _c THEN greatest(MW - _over, 0) ELSE MW END AS MW",
+            "CASE WHEN _c IS NULL THEN NULL WHEN _c THEN greatest(MW - _over, 0) ELSE MW END AS MW, MW AS _orig",
+        ),
+        """bs AS (
+  SELECT REGIONID, DUID, timestamp, Band,
+         CASE WHEN count(_orig) = count(*) THEN sum(_orig) END AS b,
+         CASE WHEN count(MW) = count(*) THEN sum(MW) END AS c
+  FROM capped GROUP BY ALL)""",
+        """ge AS (
+  SELECT REGIONID, DUID, timestamp,
+         CASE WHEN count(effective_maxavail) = count(*) THEN min(effective_maxavail) END AS e
+  FROM eff GROUP BY ALL)""",
+        """gu AS (
+  SELECT REGIONID, DUID, timestamp, bool_or(b IS NULL) AS unk, sum(coalesce(b, 0)) AS total
+  FROM bs GROUP BY ALL)""",
+    ),
+) + """SELECT bs.REGIONID, bs.DUID, bs.timestamp, bs.Band,
+       CASE WHEN gu.unk OR ge.e IS NULL THEN bs.c
+            ELSE greatest(0, bs.b - greatest(0, (gu.total - ge.e) - coalesce(sum(bs.b) OVER (
+                 PARTITION BY bs.REGIONID, bs.DUID, bs.timestamp ORDER BY bs.Band DESC
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))) END AS MW
+FROM bs
+JOIN gu ON bs.REGIONID IS NOT DISTINCT FROM gu.REGIONID AND bs.DUID = gu.DUID AND bs.timestamp = gu.timestamp
+JOIN ge ON bs.REGIONID IS NOT DISTINCT FROM ge.REGIONID AND bs.DUID = ge.DUID AND bs.timestamp = ge.timestamp"""
+
+BAND_MEAN_PRICES_SQL = with_views("bid_day_offer", extra=(FIRST_DAY_CTE,)) + f"""SELECT REGIONID, DUID, CAST(u.Band AS INTEGER) AS Band, avg(u.Price) AS Price
+FROM f_bid_day_offer b, p, (VALUES {", ".join(f"({k}, b.PRICEBAND{k})" for k in range(1, 11))}) u(Band, Price)
+WHERE {day_sql("b")} GROUP BY ALL"""
+
+_DAY_STACK = with_views(
+    *STACK_VIEWS, extra=(FIRST_DAY_CTE, BEST_FORECAST_CTE) + stack_ctes(day_sql("b"), day_sql("b"), day_sql())
+)
+
+BID_STACK_DAY_SQL = _DAY_STACK + "SELECT timestamp, FuelType, Price, Band, MW, CumVol, CumVol - MW AS xmin, CumVol AS xmax FROM stack"
+
+CLEARING_POINT_DAY_SQL = _DAY_STACK + "SELECT timestamp, demand, marg_price FROM crossing"
+
+_NOON_STACK = with_views(
+    *STACK_VIEWS, extra=(FIRST_DAY_CTE, BEST_FORECAST_CTE) + stack_ctes(noon_sql("b"), day_sql("b"), noon_sql())
+)
+
+BID_STACK_SNAPSHOT_SQL = _NOON_STACK + "SELECT FuelType, Price, Band, MW, CumVol, CumVol - MW AS xmin, CumVol AS xmax FROM stack"
+
+CLEARING_POINT_SNAPSHOT_SQL = _NOON_STACK + f"""SELECT
+  (SELECT coalesce(sum(TOTALCLEARED), 0) FROM f_unit_solution, p WHERE {noon_sql()}) AS demand,
+  (SELECT s.Price FROM stack s
+    WHERE s.CumVol >= (SELECT coalesce(sum(TOTALCLEARED), 0) FROM f_unit_solution, p WHERE {noon_sql()})
+    ORDER BY s._rn LIMIT 1) AS marg_price"""
+
+_HISTORY = with_views(
+    *STACK_VIEWS,
+    extra=(FIRST_DAY_CTE, BEST_FORECAST_CTE)
+    + stack_ctes("b.REGIONID IS NOT NULL", "b.REGIONID IS NOT NULL", "REGIONID IS NOT NULL", regional=True),
+)
+
+CLEARING_PRICE_HISTORY_SQL = _HISTORY + "SELECT REGIONID, timestamp, demand, marg_price, stack_mw FROM crossing"
+
+PRICE_SETTING_FUEL_SQL = _HISTORY + """SELECT REGIONID, CAST(timestamp AS DATE) AS date, setter_fuel AS FuelType,
+       count(*) AS intervals, avg(marg_price) AS mean_price
+FROM crossing WHERE marg_price IS NOT NULL GROUP BY ALL"""
+
+_REGION = f"REGIONID = {FIRST_REGION_SQL}"
+
+MARGINAL_PRICE_VS_RRP_SQL = with_views(
+    *STACK_VIEWS,
+    "dispatch_region",
+    extra=(FIRST_DAY_CTE, BEST_FORECAST_CTE)
+    + stack_ctes(f"{day_sql('b')} AND b.{_REGION}", f"{day_sql('b')} AND b.{_REGION}", f"{day_sql()} AND {_REGION}")
+    + (f"rrp AS (SELECT timestamp, avg(RRP) AS rrp FROM f_dispatch_region, p WHERE {day_sql()} AND {_REGION} GROUP BY ALL)",),
+) + """SELECT c.timestamp, c.demand, c.marg_price, r.rrp, c.marg_price - r.rrp AS diff
+FROM crossing c LEFT JOIN rrp r ON c.timestamp = r.timestamp"""

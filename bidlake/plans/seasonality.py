@@ -21,6 +21,7 @@ from bidlake.functions.timecols import floor_minutes, market_date, time_of_day_l
 from bidlake.operators.cap import cap_top_band
 from bidlake.operators.forecast import best_forecast, effective_max
 from bidlake.plans.market import MarketData, closed_range, ntz, to_date
+from bidlake.plans.sql_views import BEST_FORECAST_CTE, CAPPED_CTE, FIRST_DAY_CTE, effective_cte, season_sql, with_views
 
 SOLAR = "Solar - Solar"
 WIND = "Wind - Wind"
@@ -199,3 +200,82 @@ def daily_bid_metrics(spark: SparkSession, folder: str, region=None, start=None,
         residual.select(F.lit("residual").alias("series"), "date", "ts", "value"),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what each query returns.
+# Defaults: the alphabetically first region, every covered day.
+
+_BIN = "(timestamp - to_minutes((hour(timestamp) * 60 + minute(timestamp)) % 30) - to_seconds(second(timestamp)))"
+
+_SEASON_P = with_views("bid_day_offer", "dispatch_region", extra=(FIRST_DAY_CTE,))
+
+_PRICE_BODY = f"""SELECT CAST(timestamp AS DATE) AS date,
+  sum({" + ".join(f"coalesce(PRICEBAND{k}, 0)" for k in range(1, 11))})
+  / nullif(sum({" + ".join(f"CAST(PRICEBAND{k} IS NOT NULL AS BIGINT)" for k in range(1, 11))}), 0) AS Price
+FROM f_bid_day_offer, p WHERE {season_sql()} GROUP BY ALL"""
+
+_AVAIL_BODY = f"""SELECT CAST(timestamp AS DATE) AS date, timestamp AS ts,
+  sum({" + ".join(f"coalesce(BANDAVAIL{k}, 0)" for k in range(1, 11))}) AS Avail_MW
+FROM f_bid_per_offer, p WHERE {season_sql()} GROUP BY ALL"""
+
+_RRP_BODY = f"""SELECT CAST(timestamp AS DATE) AS date, timestamp AS ts, RRP
+FROM f_dispatch_region, p WHERE {season_sql()}"""
+
+DAILY_OFFER_PRICE_SQL = _SEASON_P + _PRICE_BODY
+
+AVAILABILITY_CURVE_SQL = with_views("bid_day_offer", "bid_per_offer", "dispatch_region", extra=(FIRST_DAY_CTE,)) + _AVAIL_BODY
+
+RRP_CURVE_SQL = _SEASON_P + _RRP_BODY
+
+_RENEW = f"""renew AS (
+  SELECT CAST({_BIN} AS DATE) AS date, {_BIN} AS ts,
+         coalesce(sum(TOTALCLEARED), 0) AS Renewable_MW,
+         coalesce(sum(CASE WHEN FuelType = 'Solar - Solar' THEN TOTALCLEARED END), 0) AS solar,
+         coalesce(sum(CASE WHEN FuelType = 'Wind - Wind' THEN TOTALCLEARED END), 0) AS wind
+  FROM f_unit_solution, p WHERE {season_sql()} AND FuelType IN ('Solar - Solar', 'Wind - Wind') GROUP BY ALL)"""
+
+_DEMAND = f"""dem AS (
+  SELECT CAST({_BIN} AS DATE) AS date, {_BIN} AS ts, avg(OPERATIONAL_DEMAND) AS Demand
+  FROM f_operational_demand, p WHERE {season_sql()} GROUP BY ALL)"""
+
+_SEASON_VIEWS = ("bid_day_offer", "dispatch_region", "unit_solution", "operational_demand")
+
+RENEWABLE_GENERATION_SPLIT_SQL = with_views(*_SEASON_VIEWS, extra=(FIRST_DAY_CTE, _RENEW)) + "SELECT * FROM renew"
+
+OPERATIONAL_DEMAND_BINS_SQL = with_views(*_SEASON_VIEWS, extra=(FIRST_DAY_CTE, _DEMAND)) + "SELECT * FROM dem"
+
+RESIDUAL_DEMAND_SQL = with_views(*_SEASON_VIEWS, extra=(FIRST_DAY_CTE, _RENEW, _DEMAND)) + """SELECT d.date, d.ts, d.Demand, r.Renewable_MW, r.solar, r.wind, d.Demand - r.Renewable_MW AS Residual
+FROM dem d JOIN renew r ON d.date = r.date AND d.ts = r.ts"""
+
+TRIMMED_AVAILABILITY_SQL = with_views(
+    "bid_day_offer", "bid_per_offer", "intermittent_forecast", "dispatch_region",
+    extra=(FIRST_DAY_CTE, BEST_FORECAST_CTE, effective_cte(season_sql("b")), CAPPED_CTE),
+) + f"""SELECT CAST({_BIN} AS DATE) AS date, {_BIN} AS ts, coalesce(sum(MW), 0) AS MW FROM capped GROUP BY ALL"""
+
+
+def _tod(series_sql: str, ts: str, value: str) -> str:
+    return f"""SELECT strftime({ts}, '%H:%M') AS tod, CAST(hour({ts}) * 60 + minute({ts}) AS INTEGER) AS minute_of_day,
+       avg({value}) AS mean_value, count(DISTINCT CAST({ts} AS DATE)) AS days
+FROM ({series_sql}) GROUP BY ALL"""
+
+
+TOD_PROFILE_AVAILABILITY_SQL = with_views("bid_day_offer", "bid_per_offer", "dispatch_region", extra=(FIRST_DAY_CTE,)) + _tod(
+    _AVAIL_BODY, "ts", "Avail_MW"
+)
+TOD_PROFILE_RRP_SQL = _SEASON_P + _tod(_RRP_BODY, "ts", "RRP")
+TOD_PROFILE_RENEWABLES_SQL = with_views(*_SEASON_VIEWS, extra=(FIRST_DAY_CTE, _RENEW)) + _tod("SELECT * FROM renew", "ts", "Renewable_MW")
+TOD_PROFILE_DEMAND_SQL = with_views(*_SEASON_VIEWS, extra=(FIRST_DAY_CTE, _DEMAND)) + _tod("SELECT * FROM dem", "ts", "Demand")
+TOD_PROFILE_RESIDUAL_SQL = with_views(*_SEASON_VIEWS, extra=(FIRST_DAY_CTE, _RENEW, _DEMAND)) + _tod(
+    "SELECT d.ts, d.Demand - r.Renewable_MW AS Residual FROM dem d JOIN renew r ON d.date = r.date AND d.ts = r.ts", "ts", "Residual"
+)
+
+DAILY_BID_METRICS_SQL = with_views(
+    "bid_day_offer", "bid_per_offer", "dispatch_region", "unit_solution", "operational_demand", extra=(FIRST_DAY_CTE, _RENEW, _DEMAND)
+) + f"""SELECT 'price' AS series, date, CAST(date AS TIMESTAMP) AS ts, Price AS value FROM ({_PRICE_BODY})
+UNION ALL SELECT 'availability', date, ts, Avail_MW FROM ({_AVAIL_BODY})
+UNION ALL SELECT 'rrp', date, ts, RRP FROM ({_RRP_BODY})
+UNION ALL SELECT 'renewable', date, ts, Renewable_MW FROM renew
+UNION ALL SELECT 'solar', date, ts, solar FROM renew
+UNION ALL SELECT 'wind', date, ts, wind FROM renew
+UNION ALL SELECT 'demand', date, ts, Demand FROM dem
+UNION ALL SELECT 'residual', d.date, d.ts, d.Demand - r.Renewable_MW FROM dem d JOIN renew r ON d.date = r.date AND d.ts = r.ts"""

@@ -1,13 +1,16 @@
 """Where jobs write: folders under the cluster's shared checkpoint folder.
 
 The folder comes from the session setting `spark.checkpoint.dir` (or the
-context's checkpoint folder). Jobs never fall back to a machine-local
-temporary folder: without a shared folder they stop with an error.
+context's checkpoint folder). On a cluster, jobs never fall back to a
+machine-local folder: without a shared folder they stop with an error. A
+single-machine `local[...]` session without the setting gets a fresh
+scratch folder, set once on the session.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,9 +19,14 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output")
-    return root
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        root = os.path.join(tempfile.mkdtemp(prefix="bidlake-"), "checkpoint")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
+        return root
+    raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
