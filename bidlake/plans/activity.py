@@ -228,3 +228,11 @@ SELECT DUID, timestamp, REGIONID, OFFERDATETIME, MAXAVAIL, total_avail FROM (
   WHERE timestamp IS NOT NULL AND offered IS NOT NULL AND offered <= timestamp
   ORDER BY DUID, timestamp, offered DESC, FILE_NAME DESC NULLS LAST, MAXAVAIL DESC NULLS LAST, total_avail DESC,
            OFFERDATETIME DESC NULLS LAST, REGIONID DESC NULLS LAST)"""
+
+UNDERLYING_DEMAND_BINS_SQL = with_views("operational_demand", "rooftop_pv") + f"""SELECT d.REGIONID, CAST(d.ts AS DATE) AS date, d.ts, d.Demand, r.Rooftop_MW,
+       d.Demand + coalesce(r.Rooftop_MW, 0) AS Underlying_MW
+FROM (SELECT REGIONID, {_BIN} AS ts, avg(OPERATIONAL_DEMAND) AS Demand FROM f_operational_demand
+      WHERE timestamp IS NOT NULL GROUP BY ALL) d
+LEFT JOIN (SELECT REGIONID, {_BIN} AS ts, avg(POWERMEAN) AS Rooftop_MW FROM f_rooftop_pv
+           WHERE timestamp IS NOT NULL GROUP BY ALL) r
+  ON d.REGIONID = r.REGIONID AND d.ts = r.ts"""

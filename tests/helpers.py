@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
-import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -25,53 +25,63 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _norm(v):
-    """Comparable form: NaN and null alike, numbers as rounded floats, dates as midnight datetimes."""
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, (int, float)):
-        f = float(v)
-        if math.isnan(f):
-            return None
-        return round(f, 6) if abs(f) < 1e9 else float(f"{f:.12g}")
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, dt.date):
-        return dt.datetime(v.year, v.month, v.day)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item())
-    if v is pd.NaT:
-        return None
-    return v
+def _is_temporal(s: pd.Series) -> bool:
+    if pd.api.types.is_datetime64_any_dtype(s):
+        return True
+    sample = s.dropna()
+    return len(sample) > 0 and isinstance(sample.iloc[0], (dt.date, dt.datetime, pd.Timestamp))
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(None if (not isinstance(x, (str, list, tuple, dict)) and pd.isna(x)) else _norm(x) for x in rec))
+def _canon(df: pd.DataFrame) -> pd.DataFrame:
+    """Column-wise comparable form: numbers as float (NaN = null), dates and times as naive datetimes."""
+    out = pd.DataFrame(index=range(len(df)))
+    for c in df.columns:
+        s = df[c].reset_index(drop=True)
+        if pd.api.types.is_bool_dtype(s) or (s.dtype == object and len(s.dropna()) > 0 and isinstance(s.dropna().iloc[0], (bool, np.bool_))):
+            out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else bool(v)).astype(object)
+        elif pd.api.types.is_numeric_dtype(s):
+            out[c] = pd.to_numeric(s, errors="coerce").astype(float)
+        elif _is_temporal(s):
+            t = pd.to_datetime(s)
+            if getattr(t.dt, "tz", None) is not None:
+                t = t.dt.tz_localize(None)
+            out[c] = t.astype("datetime64[ns]")
+        else:
+            out[c] = s.astype(object).where(s.notna(), None)
     return out
 
 
-def _key(row):
-    return tuple((0, "") if v is None else (1, f"{v:.4e}" if isinstance(v, float) else str(v)) for v in row)
+def _sort_keys(df: pd.DataFrame) -> pd.DataFrame:
+    """Sortable stand-ins: floats rounded (nulls last), everything else as text."""
+    keys = pd.DataFrame(index=df.index)
+    for c in df.columns:
+        s = df[c]
+        if pd.api.types.is_float_dtype(s):
+            keys[c] = s.round(4).fillna(np.inf)
+        elif pd.api.types.is_datetime64_any_dtype(s):
+            keys[c] = s.fillna(pd.Timestamp.max)
+        else:
+            keys[c] = s.astype(str).where(s.notna(), "\uffff")
+    return keys
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, tol: float = 1e-6) -> None:
     """Spark rows equal the expected rows as a multiset, doubles within `tol` (relative)."""
     got_pd = spark_df.toPandas()
     assert list(got_pd.columns) == list(expected.columns), (list(got_pd.columns), list(expected.columns))
-    got = sorted(rows_of(got_pd), key=_key)
-    exp = sorted(rows_of(expected), key=_key)
-    assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
-    for g, e in zip(got, exp):
-        for a, b in zip(g, e):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=tol, abs_tol=1e-6), (g, e)
-            elif isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
-                assert math.isclose(float(a), float(b), rel_tol=tol, abs_tol=1e-6), (g, e)
-            else:
-                assert a == b, (g, e)
+    assert len(got_pd) == len(expected), f"row count {len(got_pd)} != {len(expected)}"
+    got, exp = _canon(got_pd), _canon(expected)
+    got = got.iloc[_sort_keys(got).sort_values(list(got.columns), kind="mergesort").index].reset_index(drop=True)
+    exp = exp.iloc[_sort_keys(exp).sort_values(list(exp.columns), kind="mergesort").index].reset_index(drop=True)
+    for c in got.columns:
+        a, b = got[c], exp[c]
+        if pd.api.types.is_float_dtype(a) and pd.api.types.is_float_dtype(b):
+            ok = np.isclose(a.to_numpy(), b.to_numpy(), rtol=tol, atol=1e-6, equal_nan=True)
+        elif pd.api.types.is_datetime64_any_dtype(a) and pd.api.types.is_datetime64_any_dtype(b):
+            ok = ((a == b) | (a.isna() & b.isna())).to_numpy()
+        else:
+            a_obj, b_obj = a.astype(object).where(a.notna(), None), b.astype(object).where(b.notna(), None)
+            ok = ((a_obj == b_obj) | (a_obj.isna() & b_obj.isna())).to_numpy()
+        if not ok.all():
+            i = int(np.argmin(ok))
+            raise AssertionError(f"column {c} differs at sorted row {i}: {got.iloc[i].to_dict()} != {exp.iloc[i].to_dict()}")
