@@ -44,11 +44,16 @@ def cap_top_band_wide(
     row_top = F.greatest(*[F.when(F.col(n) > 0, F.lit(k)) for n, k in bands]) if len(bands) > 1 else F.when(
         F.col(bands[0][0]) > 0, F.lit(bands[0][1])
     )
-    staged = (
-        df.withColumn("_total", F.sum(row_total).over(w))
-        .withColumn("_nulls", F.max(row_nulls).over(w))
-        .withColumn("_top", F.when(F.col("_nulls") == 0, F.max(row_top).over(w)))
-        .withColumn("_over", F.col("_total") - F.col(effective))
+    # One window operator computes all three group values.
+    staged = df.select(
+        "*",
+        F.sum(row_total).over(w).alias("_total"),
+        F.max(row_nulls).over(w).alias("_nulls"),
+        F.max(row_top).over(w).alias("_tmax"),
+    ).select(
+        "*",
+        F.when(F.col("_nulls") == 0, F.col("_tmax")).alias("_top"),
+        (F.col("_total") - F.col(effective)).alias("_over"),
     )
     capped = []
     for name, k in bands:

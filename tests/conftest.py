@@ -5,8 +5,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__))) if "_checks" not in __file__ else os.path.dirname(
+    os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+)
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package from the repository.
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[*]")
