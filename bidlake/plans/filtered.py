@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlake.operators.enrich import enrich_units
+from bidlake.operators.rules import RULES, apply_rule
 from bidlake.plans.market import MarketData
 from bidlake.plans.sql_views import UNIT_MAP_CTE, with_views
 
@@ -21,6 +22,14 @@ def enrich_units_query(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_units(rows, md.unit_map, checked_map=md.checked_map)
 
 
+def filter_rows(md: MarketData, rows: DataFrame, name: str) -> DataFrame:
+    """Apply table rule `name` to rows given as a DataFrame (for report tables landed elsewhere)."""
+    rule = RULES[name]
+    if rule.enrich and "DUID" in rows.columns:
+        return apply_rule(rows, rule, checked_map=md.checked_map)
+    return apply_rule(rows, rule)
+
+
 def _filtered(name: str):
     def query(spark: SparkSession, folder: str) -> DataFrame:
         return MarketData(spark, folder).filtered(name)

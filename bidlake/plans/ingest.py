@@ -191,6 +191,41 @@ def ingest_archives(
     return written_summary(spark, out_dir)
 
 
+def pending_dates(available: DataFrame, parquet_dates: DataFrame, csv_dates: DataFrame) -> DataFrame:
+    """Planning of the next ingestion: (archive_date, action).
+
+    'fetch': available dates found neither in raw Parquet nor in extracted
+    CSV; 'reprocess': dates with extracted CSV but no raw Parquet. When both
+    sets are empty there is nothing to do.
+    """
+    a = available.select("archive_date").distinct()
+    p = parquet_dates.select("archive_date").distinct()
+    c = csv_dates.select("archive_date").distinct()
+    fetch = a.join(p.unionByName(c), "archive_date", "left_anti").withColumn("action", F.lit("fetch"))
+    reprocess = c.join(p, "archive_date", "left_anti").withColumn("action", F.lit("reprocess"))
+    return fetch.unionByName(reprocess)
+
+
+def ingested_dates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Archive dates present as partitions of any ingested raw table (folder listing only)."""
+    tables_dir = os.path.join(out_dir, "tables")
+    found = set()
+    for table in _list_dirs(spark, tables_dir):
+        for part in _list_dirs(spark, os.path.join(tables_dir, table)):
+            if part.startswith("archive_date="):
+                found.add(part.split("=", 1)[1])
+    return spark.createDataFrame([(d,) for d in sorted(found)], "archive_date string")
+
+
+def csv_dates(spark: SparkSession, csv_dir: str, pattern: str = "*") -> DataFrame:
+    """Archive dates of extracted CSV folders holding at least one file (file listing, no content read)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).load(csv_dir)
+    tail = F.regexp_extract(F.col("path"), r"([^/]*/[^/]*)$", 1)
+    return files.select(F.nullif(F.regexp_extract(tail, r"(\d{8})", 1), F.lit("")).alias("archive_date")).where(
+        F.col("archive_date").isNotNull()
+    ).distinct()
+
+
 def ingest_report_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every landed report line into a fresh folder and report what was written."""
     return ingest_archives(spark, report_lines(spark, folder), work_dir(spark, "ingest"))

@@ -70,9 +70,9 @@ def test_ingest_rerun_does_not_double(spark):
     folder = data_dir("sf0.001")
     lines = ingest.report_lines(spark, folder)
     out = _scratch()
-    first = ingest.ingest_archives(spark, lines, out)
-    second = ingest.ingest_archives(spark, lines, out, rewrite=True)
-    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    first = sorted(tuple(r) for r in ingest.ingest_archives(spark, lines, out).collect())
+    second = sorted(tuple(r) for r in ingest.ingest_archives(spark, lines, out, rewrite=True).collect())
+    assert first == second and len(first) > 0
     catalog = ingest.read_catalog(spark, out)
     assert catalog.count() == catalog.distinct().count()
 

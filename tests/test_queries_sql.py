@@ -64,6 +64,7 @@ QUERIES = {
     "approx_distinct_bidding_units": activity.approx_distinct_bidding_units,
     "latest_offer_per_interval": activity.latest_offer_per_interval,
     "underlying_demand_bins": activity.underlying_demand_bins,
+    "unit_offer_utilisation": activity.unit_offer_utilisation,
     "filter_all_tables": filter_job.filter_all_tables,
     "filter_restart_after_stop": filter_job.filter_restart_after_stop,
     "quarantine_bad_rows": filter_job.quarantine_bad_rows,
