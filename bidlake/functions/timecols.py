@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text layout of every datetime in the market reports.
-MARKET_TS_PATTERN = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}$"
+MARKET_TS_PATTERN = "^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 # A trading day starts 4 h 5 min after midnight: period 1 ends at 04:05.
 TRADING_DAY_OFFSET_MINUTES = 245
@@ -22,12 +22,34 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def market_ts_sql(col_sql: str) -> str:
+    """SQL text of `parse_market_ts` over the SQL expression `col_sql`."""
+    s = f"substring(trim({col_sql}), 1, 19)"
+    parts = ", ".join(f"CAST(substr({s}, {a}, {n}) AS INT)" for a, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)))
+    return f"CASE WHEN {s} RLIKE '{MARKET_TS_PATTERN}' THEN try_make_timestamp_ntz({parts}) END"
+
+
+def dispatch_interval_sql(col_sql: str, offset_minutes: int = TRADING_DAY_OFFSET_MINUTES) -> str:
+    """SQL text of `dispatch_interval_ts` over the SQL expression `col_sql`."""
+    s = f"CAST(CAST({col_sql} AS BIGINT) AS STRING)"
+    day = f"try_make_timestamp_ntz(CAST(substr({s}, 1, 4) AS INT), CAST(substr({s}, 5, 2) AS INT), CAST(substr({s}, 7, 2) AS INT), 0, 0, 0)"
+    minutes = f"({offset_minutes} + (CAST(substr({s}, 9, 3) AS INT) - 1) * {DISPATCH_MINUTES})"
+    return f"CASE WHEN {s} RLIKE '^[0-9]{{11}}$' THEN timestampadd(MINUTE, {minutes}, {day}) END"
+
+
 def parse_market_ts(c: Column | str) -> Column:
     """Read 'yyyy/MM/dd HH:mm:ss' market-time text as TIMESTAMP_NTZ.
 
     The text is trimmed and only its first 19 characters are read; anything
     that is not a valid calendar instant in that layout gives null.
     """
+    if isinstance(c, str):
+        return F.expr(market_ts_sql(quote(c)))
     s = F.substring(F.trim(_col(c)), 1, 19)
     parts = [s.substr(1, 4), s.substr(6, 2), s.substr(9, 2), s.substr(12, 2), s.substr(15, 2), s.substr(18, 2)]
     made = F.try_make_timestamp_ntz(*[p.cast("int") for p in parts])
@@ -41,6 +63,8 @@ def dispatch_interval_ts(c: Column | str, offset_minutes: int = TRADING_DAY_OFFS
     result is date 00:00 + offset + (p - 1) x 5 min. Unit results use the
     trading-day offset of 4 h 5 min, constraint results use none.
     """
+    if isinstance(c, str):
+        return F.expr(dispatch_interval_sql(quote(c), offset_minutes))
     s = _col(c).cast("bigint").cast("string")
     day = F.try_make_timestamp_ntz(
         s.substr(1, 4).cast("int"), s.substr(5, 2).cast("int"), s.substr(7, 2).cast("int"), F.lit(0), F.lit(0), F.lit(0)
@@ -51,6 +75,9 @@ def dispatch_interval_ts(c: Column | str, offset_minutes: int = TRADING_DAY_OFFS
 
 def floor_minutes(c: Column | str, minutes: int) -> Column:
     """Floor a TIMESTAMP_NTZ to a multiple of `minutes` within its day."""
+    if isinstance(c, str):
+        q = quote(c)
+        return F.expr(f"timestampadd(SECOND, -(((hour({q}) * 60 + minute({q})) % {minutes}) * 60 + second({q})), {q})")
     ts = _col(c)
     into_bin = (F.hour(ts) * 60 + F.minute(ts)) % minutes * 60 + F.second(ts)
     return F.timestamp_add("SECOND", -into_bin, ts)

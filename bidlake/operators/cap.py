@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlake.functions.columns import band_columns
+from bidlake.functions.timecols import quote
 from bidlake.operators.reshape import unpivot_bands
 
 GROUP_KEYS = ("REGIONID", "DUID", "timestamp")
@@ -38,33 +39,29 @@ def cap_top_band_wide(
     when over > 0, with three-valued logic (unknown -> null MW).
     """
     bands = band_columns(df, stem)
-    w = Window.partitionBy(*keys)
-    row_total = _sum_cols([F.coalesce(F.col(n), F.lit(0.0)) for n, _ in bands])
-    row_nulls = _sum_cols([F.col(n).isNull().cast("int") for n, _ in bands])
-    row_top = F.greatest(*[F.when(F.col(n) > 0, F.lit(k)) for n, k in bands]) if len(bands) > 1 else F.when(
-        F.col(bands[0][0]) > 0, F.lit(bands[0][1])
-    )
-    # One window operator computes all three group values.
-    staged = df.select(
-        "*",
-        F.sum(row_total).over(w).alias("_total"),
-        F.max(row_nulls).over(w).alias("_nulls"),
-        F.max(row_top).over(w).alias("_tmax"),
-    ).select(
+    q = {n: quote(n) for n, _ in bands}
+    w = "PARTITION BY " + ", ".join(quote(k) for k in keys)
+    row_total = " + ".join(f"coalesce({q[n]}, 0D)" for n, _ in bands)
+    row_nulls = " + ".join(f"CAST({q[n]} IS NULL AS INT)" for n, _ in bands)
+    tops = [f"CASE WHEN {q[n]} > 0 THEN {k} END" for n, k in bands]
+    row_top = f"greatest({', '.join(tops)})" if len(tops) > 1 else tops[0]
+    # One window operator computes all three group values (SQL text keeps plan building to a few calls).
+    staged = df.selectExpr(
         "*",
-        F.when(F.col("_nulls") == 0, F.col("_tmax")).alias("_top"),
-        (F.col("_total") - F.col(effective)).alias("_over"),
+        f"sum({row_total}) OVER ({w}) AS _total",
+        f"max({row_nulls}) OVER ({w}) AS _nulls",
+        f"max({row_top}) OVER ({w}) AS _tmax",
     )
+    over = f"(_total - {quote(effective)})"
+    top = "(CASE WHEN _nulls = 0 THEN _tmax END)"
     capped = []
-    for name, k in bands:
-        c = (F.col("_over") > 0) & (F.col("_top") == F.lit(k))
+    for n, k in bands:
+        c = f"({over} > 0 AND {top} = {k})"
         capped.append(
-            F.when(c.isNull(), F.lit(None).cast("double"))
-            .when(c, F.greatest(F.col(name) - F.col("_over"), F.lit(0.0)))
-            .otherwise(F.col(name))
-            .alias(f"{out_stem}{k}")
+            f"CASE WHEN {c} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {c} THEN greatest({q[n]} - {over}, 0D) "
+            f"ELSE {q[n]} END AS {quote(f'{out_stem}{k}')}"
         )
-    return staged.select(*df.columns, *capped)
+    return staged.selectExpr(*[quote(c) for c in df.columns], *capped)
 
 
 def cap_top_band(

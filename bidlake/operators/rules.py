@@ -8,14 +8,14 @@ expression, so a rule is a map-only plan apart from the broadcast unit lookup.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.functions.columns import clean_double
-from bidlake.functions.timecols import dispatch_interval_ts, parse_market_ts
+from bidlake.functions.timecols import dispatch_interval_sql, market_ts_sql, quote
 from bidlake.operators.enrich import enrich_units
 
 
@@ -51,9 +51,12 @@ class TimestampSpec:
     bad_when_null_source: bool = True
 
     def expr(self) -> Column:
+        return F.expr(self.sql())
+
+    def sql(self) -> str:
         if self.kind == "interval":
-            return dispatch_interval_ts(F.col(self.source), self.offset_minutes)
-        return parse_market_ts(F.col(self.source))
+            return dispatch_interval_sql(quote(self.source), self.offset_minutes)
+        return market_ts_sql(quote(self.source))
 
 
 @dataclass(frozen=True)
@@ -220,12 +223,13 @@ RULES: dict[str, TableRule] = {
 REPORT_TO_RULE = {rule.report_name: name for name, rule in RULES.items()}
 
 
-def _typed(source: str, dtype: str) -> Column:
+def _typed_sql(source: str, dtype: str) -> str:
+    q = quote(source)
     if dtype == "double":
-        return clean_double(F.col(source))
+        return f"nanvl(try_cast({q} AS DOUBLE), CAST(NULL AS DOUBLE))"
     if dtype == "string":
-        return F.col(source).cast("string")
-    return F.col(source).try_cast(dtype)
+        return f"CAST({q} AS STRING)"
+    return f"try_cast({q} AS {dtype.upper()})"
 
 
 def resolve_columns(df: DataFrame, rule: TableRule) -> list[tuple[Wanted, str]]:
@@ -264,13 +268,38 @@ def apply_rule(
     if rule.enrich and (unit_map is not None or checked_map is not None) and "DUID" in out.columns:
         out = enrich_units(out, unit_map, checked_map=checked_map)
     picked = resolve_columns(out, rule)
-    cols = [_typed(src, w.dtype).alias(w.name) for w, src in picked]
-    cols += [t.expr().alias(t.out) for t in rule.timestamps if t.source in out.columns]
-    cols += [F.col(k) for k in keep if k in out.columns]
-    missing_ts = [t.source for t in rule.timestamps if t.source not in out.columns]
+    present = set(out.columns)
+    # One projection call with SQL text: the whole typed select is built in a single step.
+    exprs = [f"{_typed_sql(src, w.dtype)} AS {quote(w.name)}" for w, src in picked]
+    exprs += [f"{t.sql()} AS {quote(t.out)}" for t in rule.timestamps if t.source in present]
+    exprs += [quote(k) for k in keep if k in present]
+    missing_ts = [t.source for t in rule.timestamps if t.source not in present]
     if rule.strict and missing_ts:
         raise MissingColumnsError(f"{rule.report_name} lacks timestamp source {missing_ts}")
-    return out.select(*cols)
+    return out.selectExpr(*exprs)
+
+
+TEXT_TS_FORMAT = "%Y/%m/%d %H:%M:%S"
+
+
+def window_prefilter(rule: TableRule, start, end) -> Column | None:
+    """A cheap test on the raw timestamp source that every row in [start, end) passes.
+
+    It only compares raw values (text or dispatch interval numbers), so the
+    Parquet scan can skip row groups by their statistics, and the exact
+    market-time filter then parses far fewer rows. Texts starting below '0'
+    (leading spaces) are always kept, as trimming may still make them valid.
+    """
+    t = rule.timestamps[0]
+    src = F.col(t.source)
+    if t.kind == "text":
+        lo, hi = start.strftime(TEXT_TS_FORMAT), end.strftime(TEXT_TS_FORMAT)
+        return ((src >= lo) & (src < hi)) | (src < "0")
+    # Interval numbers: a trading date d with period p (0..999) ends at d + offset + (p - 1) x 5 min.
+    first = (start - dt.timedelta(minutes=t.offset_minutes + 998 * 5)).date()
+    last = (end - dt.timedelta(minutes=t.offset_minutes - 5)).date()
+    lo, hi = int(first.strftime("%Y%m%d")) * 1000, (int(last.strftime("%Y%m%d")) + 1) * 1000
+    return (src >= lo) & (src < hi)
 
 
 def bad_timestamp_counts(df: DataFrame, rule: TableRule, file_col: str = "FILE_NAME") -> DataFrame | None:

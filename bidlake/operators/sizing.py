@@ -14,6 +14,12 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side is proven to hold at most `max_rows` rows."""
+    """Hint a broadcast only when the side is proven to hold at most `max_rows` rows.
+
+    Returns a new (hinted) DataFrame when small, the same object otherwise.
+    Sides whose size is not known in advance are left unhinted instead: the
+    adaptive planner converts their joins to broadcasts from measured
+    shuffle sizes at run time.
+    """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from bidlake.functions.timecols import market_date
 from bidlake.operators.cap import cap_top_band, cap_top_band_cascade
 from bidlake.operators.forecast import best_forecast, effective_max
-from bidlake.operators.sizing import broadcast_if_small
 from bidlake.operators.stack import (
     band_mean_prices,
     crossing,
@@ -48,27 +47,24 @@ from bidlake.plans.sql_views import (
 STACK_COLUMNS = ["timestamp", "FuelType", "Price", "Band", "MW", "CumVol", "xmin", "xmax"]
 
 
-def _in_window(df: DataFrame, start: dt.datetime | None, end: dt.datetime | None, col: str = "timestamp") -> DataFrame:
-    """Rows with start <= col < end; end None with start set means exactly `start`."""
-    out = df.where(F.col(col).isNotNull())
-    if start is not None and end is None:
-        return out.where(F.col(col) == ntz(start))
-    if start is not None:
-        out = out.where(F.col(col) >= ntz(start))
-    if end is not None:
-        out = out.where(F.col(col) < ntz(end))
-    return out
+def _in_window(md: MarketData, name: str, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    """Filtered rows of `name` in [start, end); end None means exactly `start`; no bounds means all timed rows."""
+    if start is None:
+        return md.filtered(name).where(F.col("timestamp").isNotNull())
+    if end is None:
+        return md.in_window(name, start, start + dt.timedelta(seconds=1)).where(F.col("timestamp") == ntz(start))
+    return md.in_window(name, start, end)
 
 
 def chosen_forecasts(md: MarketData, start=None, end=None, strict: bool = False) -> DataFrame:
     """Best forecast per (DUID, timestamp); the window is on the group key, so it prunes exactly."""
-    fc = _in_window(md.filtered("intermittent_forecast"), start, end)
+    fc = _in_window(md, "intermittent_forecast", start, end)
     return best_forecast(fc, strict=strict)
 
 
 def effective_availability(md: MarketData, regions=None, start=None, end=None, strict: bool = False) -> DataFrame:
     """Availability offers with FORECAST_POE50 and effective_maxavail attached (wide rows)."""
-    bids = region_filter(_in_window(md.filtered("bid_per_offer"), start, end), regions)
+    bids = region_filter(_in_window(md, "bid_per_offer", start, end), regions)
     fc = chosen_forecasts(md, start, end, strict).select("DUID", "timestamp", "FORECAST_POE50")
     joined = bids.join(fc, ["DUID", "timestamp"], "left")
     return joined.withColumn("effective_maxavail", effective_max(F.col("FORECAST_POE50"), F.col("MAXAVAIL")))
@@ -114,7 +110,7 @@ def best_forecast_strict_query(spark: SparkSession, folder: str) -> DataFrame:
 def day_prices(md: MarketData, regions, day: dt.date) -> DataFrame:
     """Mean price of each band per (REGIONID, DUID) over the bid day."""
     start, end = day_window(day)
-    bids = region_filter(_in_window(md.filtered("bid_day_offer"), start, end), regions)
+    bids = region_filter(_in_window(md, "bid_day_offer", start, end), regions)
     return band_mean_prices(bids)
 
 
@@ -131,7 +127,8 @@ def stack_blocks(md: MarketData, regions, day: dt.date, instant: dt.datetime | N
     if instant is not None:
         start, end = instant, None
     avail = capped_availability(md, regions, start, end, strict)
-    prices = broadcast_if_small(day_prices(md, regions, day))
+    # One day's prices (units x bands): the adaptive planner broadcasts them from their measured size.
+    prices = day_prices(md, regions, day)
     priced = avail.join(
         prices,
         (avail["REGIONID"].eqNullSafe(prices["REGIONID"])) & (avail["DUID"] == prices["DUID"]) & (avail["Band"] == prices["Band"]),
@@ -149,7 +146,7 @@ def bid_stack_day(spark: SparkSession, folder: str, region: str = "all", day=Non
 
 
 def _demand(md: MarketData, regions, start, end) -> DataFrame:
-    units = region_filter(_in_window(md.filtered("unit_solution"), start, end), regions)
+    units = region_filter(_in_window(md, "unit_solution", start, end), regions)
     return units.groupBy("timestamp").agg(F.coalesce(F.sum("TOTALCLEARED"), F.lit(0.0)).alias("demand"))
 
 
@@ -182,7 +179,7 @@ def clearing_point_snapshot(spark: SparkSession, folder: str, region: str = "all
     instant = to_instant(instant) if instant is not None else _default_instant(md)
     regions = parse_regions(region)
     stack = merit_order(stack_blocks(md, regions, instant.date(), instant))
-    units = region_filter(md.filtered("unit_solution").where(F.col("timestamp") == ntz(instant)), regions)
+    units = region_filter(_in_window(md, "unit_solution", instant, None), regions)
     demand = units.agg(F.coalesce(F.sum("TOTALCLEARED"), F.lit(0.0))).scalar()
     reaches = F.col("CumVol") >= demand
     # A global aggregate yields its one row even over an empty stack.
@@ -201,7 +198,7 @@ def regional_history_stack(md: MarketData) -> DataFrame:
     avail = cap_top_band(eff).withColumn("date", market_date("timestamp"))
     bidday = md.filtered("bid_day_offer").where(F.col("timestamp").isNotNull() & F.col("REGIONID").isNotNull())
     prices = band_mean_prices(bidday.withColumn("date", market_date("timestamp")), keys=("REGIONID", "DUID", "date"))
-    priced = avail.join(broadcast_if_small(prices), ["REGIONID", "DUID", "date", "Band"], "inner")
+    priced = avail.join(prices, ["REGIONID", "DUID", "date", "Band"], "inner")
     tagged = priced.join(md.fuels(), "DUID", "left").where(F.col("Price").isNotNull() & F.col("MW").isNotNull())
     return merit_order(tagged.select("REGIONID", "timestamp", "FuelType", "Price", "Band", "MW"), partition=("REGIONID", "timestamp"))
 
@@ -254,7 +251,7 @@ def marginal_price_vs_rrp(spark: SparkSession, folder: str, region: str | None =
     points = clearing_point_day(spark, folder, region, day)
     start, end = day_window(day)
     rrp = (
-        _in_window(md.filtered("dispatch_region"), start, end)
+        _in_window(md, "dispatch_region", start, end)
         .where(F.col("REGIONID") == region)
         .groupBy("timestamp")
         .agg(F.avg("RRP").alias("rrp"))

@@ -31,6 +31,9 @@ from bidlake.plans.sql_views import interval_ts_sql, ts_sql
 from bidlake.plans.storage import work_dir
 from bidlake.sources.tables import RAW_TABLES, table_path
 
+# File lists up to this length are broadcast to select a run's rows.
+MAX_BROADCAST_FILES = 1_000_000
+
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -100,7 +103,10 @@ def run_filtering(
         if not files:
             continue
         files_df = spark.createDataFrame([(f,) for f in files], "FILE_NAME string")
-        pending = raw.join(broadcast_if_small(files_df), "FILE_NAME", "left_semi")
+        # The run's file list is known on the driver: one name per source file.
+        if len(files) <= MAX_BROADCAST_FILES:
+            files_df = F.broadcast(files_df)
+        pending = raw.join(files_df, "FILE_NAME", "left_semi")
         try:
             kept = apply_rule(pending, rule, checked_map=md.checked_map if rule.enrich else None, keep=("FILE_NAME",))
         except MissingColumnsError as err:
@@ -119,7 +125,7 @@ def run_filtering(
         )
         counts = (
             spark.read.parquet(target)
-            .join(broadcast_if_small(files_df), "FILE_NAME", "left_semi")
+            .join(files_df, "FILE_NAME", "left_semi")
             .groupBy("FILE_NAME")
             .agg(F.count(F.lit(1)).alias("rows_written"))
             .select(F.lit(name).alias("table_name"), "FILE_NAME", "rows_written")

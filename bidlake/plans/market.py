@@ -11,9 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.functions.timecols import day_start
+from bidlake.functions.timecols import day_start, parse_market_ts
 from bidlake.operators.enrich import load_unit_map
-from bidlake.operators.rules import RULES, apply_rule
+from bidlake.operators.rules import RULES, apply_rule, window_prefilter
 from bidlake.operators.sizing import broadcast_if_small
 from bidlake.sources.tables import read_raw
 
@@ -26,6 +26,7 @@ class MarketData:
         self.folder = folder
         self._unit_map: DataFrame | None = None
         self._checked_map: DataFrame | None = None
+        self._map_small = False
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.folder, name)
@@ -40,6 +41,7 @@ class MarketData:
     def checked_map(self) -> DataFrame:
         if self._checked_map is None:
             self._checked_map = broadcast_if_small(self.unit_map)
+            self._map_small = self._checked_map is not self.unit_map
         return self._checked_map
 
     def filtered(self, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -50,14 +52,45 @@ class MarketData:
             return apply_rule(raw, rule, checked_map=self.checked_map, keep=keep)
         return apply_rule(raw, rule, keep=keep)
 
+    def in_window(self, name: str, start: dt.datetime, end: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Filtered rows of table `name` with start <= timestamp < end.
+
+        A raw-value prefilter (pushed to the Parquet scan) comes first; the
+        exact test on the parsed timestamp follows.
+        """
+        rule = RULES[name]
+        raw = self.raw(name).where(window_prefilter(rule, start, end))
+        if rule.enrich and "DUID" in raw.columns:
+            rows = apply_rule(raw, rule, checked_map=self.checked_map, keep=keep)
+        else:
+            rows = apply_rule(raw, rule, keep=keep)
+        return rows.where((F.col("timestamp") >= ntz(start)) & (F.col("timestamp") < ntz(end)))
+
     def fuels(self) -> DataFrame:
-        """Distinct (DUID, FuelType) pairs seen in unit dispatch results, size-checked for broadcast."""
-        pairs = self.filtered("unit_solution").select("DUID", "FuelType").distinct()
-        return broadcast_if_small(pairs)
+        """(DUID, FuelType) of units seen in unit dispatch results.
+
+        Equal to the distinct pairs of the filtered dispatch results for every
+        unit the lookup knows (an unknown unit has no fuel either way). It is a
+        subset of the size-checked lookup, so it is broadcast without another
+        count.
+        """
+        seen = self.raw("unit_solution").select(F.trim(F.col("DUID")).alias("DUID")).distinct()
+        known = self.unit_map.join(seen, "DUID", "left_semi").select("DUID", "FuelType")
+        return F.broadcast(known) if self.map_is_small else known
+
+    @property
+    def map_is_small(self) -> bool:
+        self.checked_map
+        return self._map_small
 
     def date_bounds(self) -> DataFrame:
-        """One row: first and last day (00:00) covered by the daily price offers."""
-        ts = self.filtered("bid_day_offer").select("timestamp")
+        """One row: first and last day (00:00) covered by the daily price offers.
+
+        Reads the raw offers with the rule's row filter; the unit lookup does
+        not change timestamps, so it is not joined here.
+        """
+        rule = RULES["bid_day_offer"]
+        ts = self.raw("bid_day_offer").where(rule.predicate()).select(parse_market_ts("SETTLEMENTDATE").alias("timestamp"))
         return ts.agg(day_start(F.min("timestamp")).alias("min_date"), day_start(F.max("timestamp")).alias("max_date"))
 
     def first_day(self) -> dt.date | None:

@@ -11,6 +11,7 @@ is a mean, as the report defines them.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +41,14 @@ class Season:
             end = end if end is not None else (bounds[1] if bounds else "1970-01-01")
         self.start, self.end = closed_range(to_date(start), to_date(end))
 
-    def window(self, df: DataFrame, col: str = "timestamp") -> DataFrame:
-        return df.where(
-            (F.col("REGIONID") == self.region) & (F.col(col) >= ntz(self.start)) & (F.col(col) <= ntz(self.end))
-        )
+    def rows(self, name: str) -> DataFrame:
+        """Filtered rows of table `name` in the region and the closed window."""
+        rows = self.md.in_window(name, self.start, self.end + dt.timedelta(seconds=1))
+        return rows.where(F.col("REGIONID") == self.region)
 
     def daily_offer_price(self) -> DataFrame:
         """Mean of all known band prices of the region's offers, per day (wide sums, no unpivot)."""
-        bids = self.window(self.md.filtered("bid_day_offer"))
+        bids = self.rows("bid_day_offer")
         bands = [n for n, _ in band_columns(bids, "PRICEBAND")]
         total = reduce(lambda a, b: a + b, [F.coalesce(F.col(n), F.lit(0.0)) for n in bands])
         known = reduce(lambda a, b: a + b, [F.col(n).isNotNull().cast("long") for n in bands])
@@ -57,7 +58,7 @@ class Season:
 
     def availability_curve(self) -> DataFrame:
         """Total offered MW of the region per 5-minute interval, all offer versions."""
-        bids = self.window(self.md.filtered("bid_per_offer"))
+        bids = self.rows("bid_per_offer")
         bands = [n for n, _ in band_columns(bids, "BANDAVAIL")]
         total = reduce(lambda a, b: a + b, [F.coalesce(F.col(n), F.lit(0.0)) for n in bands])
         return bids.groupBy("timestamp").agg(F.sum(total).alias("Avail_MW")).select(
@@ -66,12 +67,12 @@ class Season:
 
     def rrp_curve(self) -> DataFrame:
         """Regional price per dispatch interval, unaggregated."""
-        rows = self.window(self.md.filtered("dispatch_region"))
+        rows = self.rows("dispatch_region")
         return rows.select(market_date("timestamp").alias("date"), F.col("timestamp").alias("ts"), "RRP")
 
     def renewable_split(self) -> DataFrame:
         """Half-hourly cleared wind + solar MW, in total and per fuel, in one conditional aggregate."""
-        units = self.window(self.md.filtered("unit_solution")).where(F.col("FuelType").isin(SOLAR, WIND))
+        units = self.rows("unit_solution").where(F.col("FuelType").isin(SOLAR, WIND))
         ts = floor_minutes("timestamp", BIN_MINUTES)
         mw = F.col("TOTALCLEARED")
         return units.groupBy(market_date(ts).alias("date"), ts.alias("ts")).agg(
@@ -82,7 +83,7 @@ class Season:
 
     def operational_demand(self) -> DataFrame:
         """Half-hourly mean operational demand."""
-        rows = self.window(self.md.filtered("operational_demand"))
+        rows = self.rows("operational_demand")
         ts = floor_minutes("timestamp", BIN_MINUTES)
         return rows.groupBy(market_date(ts).alias("date"), ts.alias("ts")).agg(F.avg("OPERATIONAL_DEMAND").alias("Demand"))
 
@@ -95,9 +96,8 @@ class Season:
 
     def trimmed_availability(self) -> DataFrame:
         """Half-hourly offered MW after lowering offers to the forecast and capping the top band."""
-        bids = self.window(self.md.filtered("bid_per_offer"))
-        fc = self.md.filtered("intermittent_forecast")
-        fc = fc.where((F.col("timestamp") >= ntz(self.start)) & (F.col("timestamp") <= ntz(self.end)))
+        bids = self.rows("bid_per_offer")
+        fc = self.md.in_window("intermittent_forecast", self.start, self.end + dt.timedelta(seconds=1))
         chosen = best_forecast(fc).select("DUID", "timestamp", "FORECAST_POE50")
         eff = bids.join(chosen, ["DUID", "timestamp"], "left").withColumn(
             "effective_maxavail", effective_max(F.col("FORECAST_POE50"), F.col("MAXAVAIL"))

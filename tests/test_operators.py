@@ -41,7 +41,7 @@ def test_effective_max(spark):
 
 
 def _wide(spark, bands, eff, region="R1"):
-    vals = list(bands) + [None] * (10 - len(bands))
+    vals = list(bands) + [0.0] * (10 - len(bands))
     row = [region, "U1", T0, eff] + vals
     schema = "REGIONID string, DUID string, timestamp timestamp_ntz, effective_maxavail double, " + ", ".join(
         f"BANDAVAIL{k} double" for k in range(1, 11)
