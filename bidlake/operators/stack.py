@@ -43,6 +43,26 @@ def band_mean_prices(bidday: DataFrame, keys: tuple[str, ...] = ("REGIONID", "DU
     return unpivot_bands(means, list(keys), "_price", "Price")
 
 
+def band_mean_prices_wide(bidday: DataFrame, keys: tuple[str, ...] = ("REGIONID", "DUID"), stem: str = "PRICEBAND") -> DataFrame:
+    """Mean of each band price per key, kept wide: (keys..., _price1.._priceN)."""
+    bands = band_columns(bidday, stem)
+    return bidday.groupBy(*keys).agg(*[F.avg(n).alias(f"_price{k}") for n, k in bands])
+
+
+def price_blocks(capped_wide: DataFrame, prices_wide: DataFrame, on: list, ids: list[str]) -> DataFrame:
+    """Join capped offers to band prices while both are wide, then unpivot (ids..., Band, MW, Price).
+
+    Joining ten bands per row before the unpivot shuffles 10x fewer rows than
+    joining band rows; equal to an inner join on (keys, Band).
+    """
+    joined = capped_wide.join(prices_wide, on, "inner")
+    bands = sorted(int(c[len("_capped"):]) for c in capped_wide.columns if c.startswith("_capped"))
+    triples = ", ".join(f"{k}, `_capped{k}`, `_price{k}`" for k in bands)
+    return joined.select(*[F.col(c) for c in ids], F.expr(f"stack({len(bands)}, {triples}) as (Band, MW, Price)")).withColumn(
+        "Band", F.col("Band").cast("int")
+    )
+
+
 def stack_order(partition: tuple[str, ...]) -> Window:
     """Stack order inside one instant: Price, FuelType (null last), Band, all ascending."""
     return Window.partitionBy(*partition).orderBy(

@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.functions.timecols import market_date
-from bidlake.operators.cap import cap_top_band, cap_top_band_cascade
+from bidlake.operators.cap import cap_top_band, cap_top_band_cascade, cap_top_band_wide
 from bidlake.operators.forecast import best_forecast, effective_max
 from bidlake.operators.stack import (
     band_mean_prices,
+    band_mean_prices_wide,
     crossing,
     merit_order,
     parse_regions,
+    price_blocks,
     region_filter,
     stack_order_key,
 )
@@ -126,14 +128,14 @@ def stack_blocks(md: MarketData, regions, day: dt.date, instant: dt.datetime | N
     start, end = day_window(day)
     if instant is not None:
         start, end = instant, None
-    avail = capped_availability(md, regions, start, end, strict)
-    # One day's prices (units x bands): the adaptive planner broadcasts them from their measured size.
-    prices = day_prices(md, regions, day)
-    priced = avail.join(
-        prices,
-        (avail["REGIONID"].eqNullSafe(prices["REGIONID"])) & (avail["DUID"] == prices["DUID"]) & (avail["Band"] == prices["Band"]),
-        "inner",
-    ).select(avail["timestamp"], avail["DUID"], avail["Band"], avail["MW"], prices["Price"])
+    capped = cap_top_band_wide(effective_availability(md, regions, start, end, strict), out_stem="_capped")
+    # One day's prices (units x bands), wide: the adaptive planner broadcasts them from their measured size.
+    pstart, pend = day_window(day)
+    prices = band_mean_prices_wide(region_filter(_in_window(md, "bid_day_offer", pstart, pend), regions)).withColumnRenamed(
+        "REGIONID", "_p_region"
+    ).withColumnRenamed("DUID", "_p_duid")
+    on = capped["REGIONID"].eqNullSafe(prices["_p_region"]) & (capped["DUID"] == prices["_p_duid"])
+    priced = price_blocks(capped, prices, on, ["timestamp", "DUID"])
     tagged = priced.join(md.fuels(), "DUID", "left")
     return tagged.where(F.col("Price").isNotNull() & F.col("MW").isNotNull())
 
@@ -195,10 +197,10 @@ def regional_history_stack(md: MarketData) -> DataFrame:
     eff = bids.join(fc.select("DUID", "timestamp", "FORECAST_POE50"), ["DUID", "timestamp"], "left").withColumn(
         "effective_maxavail", effective_max(F.col("FORECAST_POE50"), F.col("MAXAVAIL"))
     )
-    avail = cap_top_band(eff).withColumn("date", market_date("timestamp"))
+    capped = cap_top_band_wide(eff, out_stem="_capped").withColumn("date", market_date("timestamp"))
     bidday = md.filtered("bid_day_offer").where(F.col("timestamp").isNotNull() & F.col("REGIONID").isNotNull())
-    prices = band_mean_prices(bidday.withColumn("date", market_date("timestamp")), keys=("REGIONID", "DUID", "date"))
-    priced = avail.join(prices, ["REGIONID", "DUID", "date", "Band"], "inner")
+    prices = band_mean_prices_wide(bidday.withColumn("date", market_date("timestamp")), keys=("REGIONID", "DUID", "date"))
+    priced = price_blocks(capped, prices, ["REGIONID", "DUID", "date"], ["REGIONID", "timestamp", "DUID"])
     tagged = priced.join(md.fuels(), "DUID", "left").where(F.col("Price").isNotNull() & F.col("MW").isNotNull())
     return merit_order(tagged.select("REGIONID", "timestamp", "FuelType", "Price", "Band", "MW"), partition=("REGIONID", "timestamp"))
 

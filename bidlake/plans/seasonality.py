@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bidlake.functions.columns import band_columns
 from bidlake.functions.timecols import floor_minutes, market_date, time_of_day_label, time_of_day_minutes
-from bidlake.operators.cap import cap_top_band
+from bidlake.operators.cap import cap_top_band_wide
 from bidlake.operators.forecast import best_forecast, effective_max
 from bidlake.plans.market import MarketData, closed_range, ntz, to_date
 from bidlake.plans.sql_views import BEST_FORECAST_CTE, CAPPED_CTE, FIRST_DAY_CTE, effective_cte, season_sql, with_views
@@ -102,10 +102,12 @@ class Season:
         eff = bids.join(chosen, ["DUID", "timestamp"], "left").withColumn(
             "effective_maxavail", effective_max(F.col("FORECAST_POE50"), F.col("MAXAVAIL"))
         )
-        capped = cap_top_band(eff)
+        capped = cap_top_band_wide(eff, out_stem="_capped")
+        # Sum the capped bands on the wide rows: no unpivot needed for a total.
+        row_mw = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"_capped{k}"), F.lit(0.0)) for k in range(1, 11)])
         ts = floor_minutes("timestamp", BIN_MINUTES)
         return capped.groupBy(market_date(ts).alias("date"), ts.alias("ts")).agg(
-            F.coalesce(F.sum("MW"), F.lit(0.0)).alias("MW")
+            F.coalesce(F.sum(row_mw), F.lit(0.0)).alias("MW")
         )
 
 
