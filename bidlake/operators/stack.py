@@ -111,3 +111,19 @@ def crossing(stack: DataFrame, demand: DataFrame, partition: tuple[str, ...] = (
         F.max(F.when(reaches, F.lit(True))).alias("_set"),
         F.max("CumVol").alias("stack_mw"),
     )
+
+
+def clearing_label(price: Column, demand: Column) -> Column:
+    """Chart label '$<price>/MWh / <demand> MW': price to 1 decimal, demand to a whole MW.
+
+    Rounding is half-to-even (`bround`), and whole prices print without a
+    decimal part; an unknown price prints as an empty text.
+    """
+    price_text = F.regexp_replace(F.bround(price, 1).cast("string"), r"\.0$", "")
+    demand_text = F.bround(demand, 0).cast("bigint").cast("string")
+    return F.concat(F.lit("$"), F.coalesce(price_text, F.lit("")), F.lit("/MWh / "), demand_text, F.lit(" MW"))
+
+
+def log_price(price: Column) -> Column:
+    """log10 of a price for a logarithmic price axis; prices <= 0 cannot be drawn and give null."""
+    return F.when(price > 0, F.log10(price))

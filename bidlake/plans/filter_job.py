@@ -2,9 +2,9 @@
 
 Layout under the output folder:
   <table>/FILE_NAME=<source file>/   filtered rows, one partition per source file
-  _ledger/                           processed files: table_name, FILE_NAME, rows_written
-  _quarantine/                       files that failed (for example a strict rule's missing column)
-  _bad_rows/                         per file and column, rows whose timestamp text was unreadable
+  _ledger/table_name=<t>/            processed files: FILE_NAME, rows_written
+  _quarantine/table_name=<t>/        files that failed (for example a strict rule's missing column)
+  _bad_rows/table_name=<t>/          per file and column, rows whose timestamp text was unreadable
 
 A source file is one FILE_NAME value of one raw table. Each table is written
 with dynamic partition overwrite, so a file that was half-written when a
@@ -18,6 +18,7 @@ shuffle is needed to write.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,7 @@ def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     path = os.path.join(out_dir, "_ledger")
     if not _exists(path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path).select("table_name", "FILE_NAME", "rows_written")
 
 
 def bad_row_report(md: MarketData, tables: list[str] | None = None) -> DataFrame | None:
@@ -80,6 +81,7 @@ def run_filtering(
     out_dir: str,
     tables: list[str] | None = None,
     max_files: int | None = None,
+    parallel_tables: int = 4,
 ) -> DataFrame:
     """Filter every raw table of `raw_dir` into `out_dir`, skipping files already in the ledger.
 
@@ -88,55 +90,60 @@ def run_filtering(
     Returns the ledger after the run.
     """
     md = MarketData(spark, raw_dir)
-    ledger_path = os.path.join(out_dir, "_ledger")
-    for name in tables or list(RAW_TABLES):
-        if not _exists(table_path(raw_dir, name)):
-            continue
-        rule = RULES[name]
-        raw = md.raw(name)
-        done = read_ledger(spark, out_dir).where(F.col("table_name") == name).select("FILE_NAME")
-        todo = raw.select("FILE_NAME").distinct().join(broadcast_if_small(done), "FILE_NAME", "left_anti")
-        if max_files is not None:
-            todo = todo.orderBy("FILE_NAME").limit(max_files)
-        # Fix the file list of this run before any output or ledger changes (one name per source file).
-        files = [r["FILE_NAME"] for r in todo.collect()]
-        if not files:
-            continue
-        files_df = spark.createDataFrame([(f,) for f in files], "FILE_NAME string")
-        # The run's file list is known on the driver: one name per source file.
-        if len(files) <= MAX_BROADCAST_FILES:
-            files_df = F.broadcast(files_df)
-        pending = raw.join(files_df, "FILE_NAME", "left_semi")
-        try:
-            kept = apply_rule(pending, rule, checked_map=md.checked_map if rule.enrich else None, keep=("FILE_NAME",))
-        except MissingColumnsError as err:
-            (
-                files_df.select(F.lit(name).alias("table_name"), "FILE_NAME", F.lit(str(err)).alias("reason"))
-                .write.mode("append")
-                .parquet(os.path.join(out_dir, "_quarantine"))
-            )
-            continue
-        target = os.path.join(out_dir, name)
-        (
-            kept.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("FILE_NAME")
-            .parquet(target)
-        )
-        counts = (
-            spark.read.parquet(target)
-            .join(files_df, "FILE_NAME", "left_semi")
-            .groupBy("FILE_NAME")
-            .agg(F.count(F.lit(1)).alias("rows_written"))
-            .select(F.lit(name).alias("table_name"), "FILE_NAME", "rows_written")
-        )
-        counts.write.mode("append").parquet(ledger_path)
-        bad = bad_timestamp_counts(pending, rule)
-        if bad is not None:
-            bad.write.mode("append").parquet(os.path.join(out_dir, "_bad_rows"))
+    names = [n for n in (tables or list(RAW_TABLES)) if _exists(table_path(raw_dir, n))]
+    if any(RULES[n].enrich for n in names):
+        md.checked_map
+    # Tables are independent (each has its own output, ledger and side-output folders),
+    # so their jobs run concurrently and share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_tables, len(names) or 1))) as pool:
+        for future in [pool.submit(_filter_table, spark, md, out_dir, n, max_files) for n in names]:
+            future.result()
     return read_ledger(spark, out_dir)
 
 
+def _table_folder(out_dir: str, kind: str, name: str) -> str:
+    """Per-table folder of a side output, laid out as a `table_name=` partition."""
+    return os.path.join(out_dir, kind, f"table_name={name}")
+
+
+def _filter_table(spark: SparkSession, md: MarketData, out_dir: str, name: str, max_files: int | None) -> None:
+    """One table's share of a filter run: pick pending files, write them, then record them."""
+    rule = RULES[name]
+    raw = md.raw(name)
+    done = read_ledger(spark, out_dir).where(F.col("table_name") == name).select("FILE_NAME")
+    todo = raw.select("FILE_NAME").distinct().join(broadcast_if_small(done), "FILE_NAME", "left_anti")
+    if max_files is not None:
+        todo = todo.orderBy("FILE_NAME").limit(max_files)
+    # Fix the file list of this run before any output or ledger changes (one name per source file).
+    files = [r["FILE_NAME"] for r in todo.collect()]
+    if not files:
+        return
+    files_df = spark.createDataFrame([(f,) for f in files], "FILE_NAME string")
+    # The run's file list is known on the driver: one name per source file.
+    if len(files) <= MAX_BROADCAST_FILES:
+        files_df = F.broadcast(files_df)
+    pending = raw.join(files_df, "FILE_NAME", "left_semi")
+    try:
+        kept = apply_rule(pending, rule, checked_map=md.checked_map if rule.enrich else None, keep=("FILE_NAME",))
+    except MissingColumnsError as err:
+        files_df.select("FILE_NAME", F.lit(str(err)).alias("reason")).write.mode("append").parquet(
+            _table_folder(out_dir, "_quarantine", name)
+        )
+        return
+    target = os.path.join(out_dir, name)
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("FILE_NAME").parquet(target)
+    counts = (
+        spark.read.parquet(target)
+        .join(files_df, "FILE_NAME", "left_semi")
+        .groupBy("FILE_NAME")
+        .agg(F.count(F.lit(1)).alias("rows_written"))
+    )
+    counts.write.mode("append").parquet(_table_folder(out_dir, "_ledger", name))
+    bad = bad_timestamp_counts(pending, rule)
+    if bad is not None:
+        bad.drop("table_name").write.mode("append").parquet(_table_folder(out_dir, "_bad_rows", name))
+
+
 def filter_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     """One run of the filter job over every raw table, on an empty ledger; returns the ledger."""
     return run_filtering(spark, folder, work_dir(spark, "filtered"))

@@ -35,8 +35,8 @@ def test_ledger_retries_empty_files_and_skips_done_ones(spark):
         os.path.join(raw, "unit_map")
     )
     out = _scratch()
-    spark.createDataFrame([("bid_day_offer", "a", 1)], "table_name string, FILE_NAME string, rows_written bigint").write.parquet(
-        os.path.join(out, "_ledger")
+    spark.createDataFrame([("a", 1)], "FILE_NAME string, rows_written bigint").write.parquet(
+        os.path.join(out, "_ledger", "table_name=bid_day_offer")
     )
     ledger = filter_job.run_filtering(spark, raw, out, tables=["bid_day_offer"])
     assert sorted((r["FILE_NAME"], r["rows_written"]) for r in ledger.collect()) == [("a", 1), ("c", 3)]

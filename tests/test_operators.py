@@ -153,3 +153,21 @@ def test_parse_rows_ragged_and_quoted(spark):
     assert got[(7, "DUID")] == "U2"
     assert got[(7, "NEWCOL")] is None
     assert (8, "DUID") not in got
+
+
+def test_clearing_label_rounds_half_to_even(spark):
+    from bidlake.operators.stack import clearing_label, log_price
+
+    df = spark.createDataFrame([(48.0, 546.5), (12.25, 547.5), (None, 10.0)], "p double, d double")
+    got = [r[0] for r in df.select(clearing_label(F.col("p"), F.col("d"))).collect()]
+    assert got == ["$48/MWh / 546 MW", "$12.2/MWh / 548 MW", "$/MWh / 10 MW"]
+    logs = [r[0] for r in df.select(log_price(F.col("p") - 48.0)).collect()]
+    assert logs == [None, None, None]
+
+
+def test_pivot_fill_gives_every_value_a_column(spark):
+    from bidlake.operators.reshape import pivot_fill
+
+    rows = spark.createDataFrame([("b1", "Solar", 10.0), ("b1", "Wind", 5.0), ("b2", "Wind", 7.0)], "bin string, fuel string, mw double")
+    got = {r["bin"]: (r["Solar"], r["Wind"], r["Coal"]) for r in pivot_fill(rows, ["bin"], "fuel", ["Solar", "Wind", "Coal"], "mw").collect()}
+    assert got == {"b1": (10.0, 5.0, 0.0), "b2": (0.0, 7.0, 0.0)}
