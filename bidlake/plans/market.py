@@ -27,6 +27,7 @@ class MarketData:
         self._unit_map: DataFrame | None = None
         self._checked_map: DataFrame | None = None
         self._map_small = False
+        self._bounds = None
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.folder, name)
@@ -93,13 +94,19 @@ class MarketData:
         ts = self.raw("bid_day_offer").where(rule.predicate()).select(parse_market_ts("SETTLEMENTDATE").alias("timestamp"))
         return ts.agg(day_start(F.min("timestamp")).alias("min_date"), day_start(F.max("timestamp")).alias("max_date"))
 
+    def _bounds_row(self):
+        if self._bounds is None:
+            self._bounds = self.date_bounds().first()
+        return self._bounds
+
     def first_day(self) -> dt.date | None:
         """First covered market day, used as the default day of daily views."""
-        row = self.date_bounds().first()
+        row = self._bounds_row()
         return row["min_date"].date() if row and row["min_date"] is not None else None
 
     def covered_days(self) -> tuple[dt.date, dt.date] | None:
-        row = self.date_bounds().first()
+        """First and last covered market days (one small aggregate, computed once)."""
+        row = self._bounds_row()
         if not row or row["min_date"] is None:
             return None
         return row["min_date"].date(), row["max_date"].date()

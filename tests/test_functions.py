@@ -47,3 +47,45 @@ def test_timestamps_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after and shifted == "02:30"
+
+
+def test_window_prefilter_keeps_every_row_of_the_window(spark):
+    from bidlake.operators.rules import RULES, window_prefilter
+
+    start, end = dt.datetime(2025, 6, 2), dt.datetime(2025, 6, 3)
+    # Made-up interval texts around the window edges, with padding and trailing text.
+    texts = [
+        "2025/06/02 00:00:00",
+        "2025/06/02 23:59:59",
+        "2025/06/02 23:59:59 trailing",
+        " 2025/06/02 12:00:00",
+        "  2025/06/02 12:00:00",
+        "2025/06/03 00:00:00",
+        "2025/06/01 23:59:59",
+        "2025-06-02T12:00",
+        "",
+        None,
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "INTERVAL_DATETIME string")
+    rule = RULES["bid_per_offer"]
+    ts = parse_market_ts("INTERVAL_DATETIME")
+    rows = df.select(
+        "INTERVAL_DATETIME", window_prefilter(rule, start, end).alias("pre"), ((ts >= start) & (ts < end)).alias("exact")
+    ).collect()
+    for r in rows:
+        if r["exact"]:
+            assert r["pre"], r
+    assert sum(1 for r in rows if r["exact"]) == 5
+
+
+def test_interval_prefilter_keeps_every_row_of_the_window(spark):
+    from bidlake.operators.rules import RULES, window_prefilter
+
+    start, end = dt.datetime(2025, 6, 2, 12, 0), dt.datetime(2025, 6, 2, 12, 5)
+    numbers = [20250602001, 20250602096, 20250602097, 20250601999, 20250530999, 20250531672, 20250602288, 20250603001]
+    df = spark.createDataFrame([(n,) for n in numbers], "DISPATCHINTERVAL bigint")
+    rule = RULES["unit_solution"]
+    ts = dispatch_interval_ts("DISPATCHINTERVAL", 245)
+    rows = df.select(window_prefilter(rule, start, end).alias("pre"), ((ts >= start) & (ts < end)).alias("exact")).collect()
+    assert all(r["pre"] for r in rows if r["exact"])
+    assert sum(1 for r in rows if r["exact"]) == 2

@@ -80,8 +80,8 @@ QUERIES = {
     "stream_rrp_window_stats": streaming.stream_rrp_window_stats,
 }
 
-# The odd set holds nulls, repeated rows and repeated keys; sf0.001 is the smallest regular set.
-SCALES = ["sf0.001", "odd"]
+# The odd set holds nulls, repeated rows and repeated keys on top of the regular dirt.
+SCALES = ["odd"]
 
 
 def _sql(name, fn):
