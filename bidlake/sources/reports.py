@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlake.operators.sizing import broadcast_if_small
 
 MEMBER = ("ARCHIVE", "MEMBER")
 BLOCK_LINES = 1 << 16
@@ -91,7 +90,8 @@ def assign_sections(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
     blocks = marked.groupBy(*MEMBER, "_blk").agg(F.max("_hdr").alias("_last"))
     earlier = Window.partitionBy(*MEMBER).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.withColumn("_carry", F.max("_last").over(earlier)).select(*MEMBER, "_blk", "_carry")
-    joined = local.join(broadcast_if_small(carry), [*MEMBER, "_blk"], "left")
+    # One carry row per block of lines: the adaptive planner broadcasts it from its measured size.
+    joined = local.join(carry, [*MEMBER, "_blk"], "left")
     start = F.coalesce(F.col("_local"), F.col("_carry"))
     return joined.withColumn("header_line_no", start).where(start.isNotNull()).drop("_blk", "_hdr", "_local", "_carry")
 
