@@ -30,6 +30,7 @@ from bidlake.sources.reports import (
     parse_rows_long,
     split_sections,
 )
+from bidlake.operators.sizing import broadcast_if_small
 from bidlake.plans.storage import work_dir
 from bidlake.sources.tables import read_raw
 
@@ -148,7 +149,7 @@ def ingest_archives(
     if dates is not None:
         dated = dated.where(F.col("archive_date").isin(list(dates)))
     if not rewrite:
-        dated = dated.join(F.broadcast(_finished(spark, out_dir)), "archive_date", "left_anti")
+        dated = dated.join(broadcast_if_small(_finished(spark, out_dir)), "archive_date", "left_anti")
     # Dates of this run, fixed before anything is written (one value per archive date).
     run_dates = [r["archive_date"] for r in dated.select("archive_date").distinct().collect()]
     if run_dates:
