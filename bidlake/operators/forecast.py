@@ -12,6 +12,7 @@ def best_forecast(
     priority: str = "FORECAST_PRIORITY",
     recency: str = "OFFERDATETIME",
     strict: bool = False,
+    mode: str = "conjunction",
 ) -> DataFrame:
     """Keep forecasts of the highest priority that are also the latest submitted.
 
@@ -21,9 +22,22 @@ def best_forecast(
     smallest ORIGIN then smallest FORECAST_POE50 (null last). `strict` voids a
     group holding any null priority or offer time and keeps every tied row.
 
+    `mode="lexicographic"` instead takes the first row by (priority desc,
+    offer time desc, ORIGIN, FORECAST_POE50 null last), so every group with a
+    known priority yields a row ("highest priority, then most recent").
+
     One shuffle on the group keys; groups hold a handful of rows each.
     """
     w = Window.partitionBy(*keys)
+    if mode == "lexicographic":
+        order = w.orderBy(
+            F.col(priority).desc_nulls_last(),
+            F.col(recency).desc_nulls_last(),
+            F.col("ORIGIN").asc_nulls_last(),
+            F.col("FORECAST_POE50").asc_nulls_last(),
+        )
+        ranked = fc.where(F.col(keys[-1]).isNotNull() & F.col(priority).isNotNull())
+        return ranked.withColumn("_pick", F.row_number().over(order)).where(F.col("_pick") == 1).drop("_pick")
     scored = (
         fc.where(F.col(keys[-1]).isNotNull())
         .withColumn("_pmax", F.max(priority).over(w))

@@ -123,14 +123,27 @@ def band_mean_prices_query(spark: SparkSession, folder: str, region: str = "all"
     return day_prices(md, parse_regions(region), day)
 
 
-def stack_blocks(md: MarketData, regions, day: dt.date, instant: dt.datetime | None = None, strict: bool = False):
-    """Priced, fuel-tagged capped blocks of one market day (or one instant of it)."""
+def stack_blocks(
+    md: MarketData,
+    regions,
+    day: dt.date,
+    instant: dt.datetime | None = None,
+    strict: bool = False,
+    price_day: str = "market",
+):
+    """Priced, fuel-tagged capped blocks of one market day (or one instant of it).
+
+    `price_day="utc"` averages prices over the UTC day of `day` (10:00 to
+    10:00 market time) instead of the market day.
+    """
     start, end = day_window(day)
     if instant is not None:
         start, end = instant, None
     capped = cap_top_band_wide(effective_availability(md, regions, start, end, strict), out_stem="_capped")
     # One day's prices (units x bands), wide: the adaptive planner broadcasts them from their measured size.
     pstart, pend = day_window(day)
+    if price_day == "utc":
+        pstart, pend = pstart + dt.timedelta(hours=10), pend + dt.timedelta(hours=10)
     prices = band_mean_prices_wide(region_filter(_in_window(md, "bid_day_offer", pstart, pend), regions)).withColumnRenamed(
         "REGIONID", "_p_region"
     ).withColumnRenamed("DUID", "_p_duid")
@@ -167,20 +180,29 @@ def _default_instant(md: MarketData) -> dt.datetime | None:
     return None if day is None else dt.datetime.combine(day, dt.time(12, 0))
 
 
-def bid_stack_snapshot(spark: SparkSession, folder: str, region: str = "all", instant=None) -> DataFrame:
-    """Merit-order stack at one instant (default: noon of the first covered day)."""
+def bid_stack_snapshot(
+    spark: SparkSession, folder: str, region: str = "all", instant=None, keep_ties: bool = False, price_day: str = "market"
+) -> DataFrame:
+    """Merit-order stack at one instant (default: noon of the first covered day).
+
+    `keep_ties` uses the strict forecast choice (null-voided groups, tied
+    forecasts all kept, so tied availability rows count twice); `price_day`
+    as in `stack_blocks`.
+    """
     md = MarketData(spark, folder)
     instant = to_instant(instant) if instant is not None else _default_instant(md)
-    stack = merit_order(stack_blocks(md, parse_regions(region), instant.date(), instant))
+    stack = merit_order(stack_blocks(md, parse_regions(region), instant.date(), instant, keep_ties, price_day))
     return stack.select(*STACK_COLUMNS[1:])
 
 
-def clearing_point_snapshot(spark: SparkSession, folder: str, region: str = "all", instant=None) -> DataFrame:
+def clearing_point_snapshot(
+    spark: SparkSession, folder: str, region: str = "all", instant=None, keep_ties: bool = False, price_day: str = "market"
+) -> DataFrame:
     """Exactly one row: cleared volume at the instant and the stack's crossing price."""
     md = MarketData(spark, folder)
     instant = to_instant(instant) if instant is not None else _default_instant(md)
     regions = parse_regions(region)
-    stack = merit_order(stack_blocks(md, regions, instant.date(), instant))
+    stack = merit_order(stack_blocks(md, regions, instant.date(), instant, keep_ties, price_day))
     units = region_filter(_in_window(md, "unit_solution", instant, None), regions)
     demand = units.agg(F.coalesce(F.sum("TOTALCLEARED"), F.lit(0.0))).scalar()
     reaches = F.col("CumVol") >= demand

@@ -171,3 +171,9 @@ def test_pivot_fill_gives_every_value_a_column(spark):
     rows = spark.createDataFrame([("b1", "Solar", 10.0), ("b1", "Wind", 5.0), ("b2", "Wind", 7.0)], "bin string, fuel string, mw double")
     got = {r["bin"]: (r["Solar"], r["Wind"], r["Coal"]) for r in pivot_fill(rows, ["bin"], "fuel", ["Solar", "Wind", "Coal"], "mw").collect()}
     assert got == {"b1": (10.0, 5.0, 0.0), "b2": (0.0, 7.0, 0.0)}
+
+
+def test_lexicographic_forecast_choice(spark):
+    df = _fc(spark, [("A", 2, "09:00", 60.0), ("A", 1, "10:00", 50.0)])
+    assert [r[0] for r in best_forecast(df).select("FORECAST_POE50").collect()] == []
+    assert [r[0] for r in best_forecast(df, mode="lexicographic").select("FORECAST_POE50").collect()] == [60.0]
