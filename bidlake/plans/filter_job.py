@@ -34,6 +34,8 @@ from bidlake.sources.tables import RAW_TABLES, table_path
 
 # File lists up to this length are broadcast to select a run's rows.
 MAX_BROADCAST_FILES = 1_000_000
+# File lists up to this length prune the read-back of written partitions by an IN list.
+MAX_PRUNING_LIST = 10_000
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -132,9 +134,12 @@ def _filter_table(spark: SparkSession, md: MarketData, out_dir: str, name: str,
         return
     target = os.path.join(out_dir, name)
     kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("FILE_NAME").parquet(target)
+    written = spark.read.parquet(target)
+    # Read back only this run's partitions: a static IN list prunes partition folders.
+    if len(files) <= MAX_PRUNING_LIST:
+        written = written.where(F.col("FILE_NAME").isin(files))
     counts = (
-        spark.read.parquet(target)
-        .join(files_df, "FILE_NAME", "left_semi")
+        written.join(files_df, "FILE_NAME", "left_semi")
         .groupBy("FILE_NAME")
         .agg(F.count(F.lit(1)).alias("rows_written"))
     )

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import os
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,24 +116,19 @@ def _finished(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema("archive_date string").parquet(path)
 
 
+SUMMARY_SCHEMA = "table_name string, archives bigint, members bigint, data_rows bigint, archive_date string"
+
+
 def written_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per written table and archive date: archives, members and data rows it holds."""
-    tables_dir = os.path.join(out_dir, "tables")
-    names = [n for n in _list_dirs(spark, tables_dir) if not n.startswith(("_", "."))]
-    if not names:
+    """Per written table and archive date: archives, members and data rows it holds.
+
+    Kept as a small table partitioned by archive date and replaced date by
+    date with the tables themselves, so reporting never rescans raw tables.
+    """
+    path = os.path.join(out_dir, "_summary")
+    if not _exists(path):
         return spark.createDataFrame([], "table_name string, archive_date string, archives bigint, members bigint, data_rows bigint")
-    parts = [
-        spark.read.parquet(os.path.join(tables_dir, n))
-        .groupBy(F.col("archive_date").cast("string").alias("archive_date"))
-        .agg(
-            F.count_distinct("ARCHIVE").alias("archives"),
-            F.count_distinct("ARCHIVE", "MEMBER").alias("members"),
-            F.count(F.lit(1)).alias("data_rows"),
-        )
-        .select(F.lit(n).alias("table_name"), "archive_date", "archives", "members", "data_rows")
-        for n in names
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(*SUMMARY_COLUMNS)
 
 
 def ingest_archives(
@@ -183,6 +177,17 @@ def ingest_archives(
                 .partitionBy("archive_date")
                 .parquet(os.path.join(out_dir, "tables", table))
             )
+        summary = staged.groupBy("table_name", F.col("archive_date").cast("string").alias("archive_date")).agg(
+            F.count_distinct("ARCHIVE").alias("archives"),
+            F.count_distinct("ARCHIVE", "MEMBER").alias("members"),
+            F.count(F.lit(1)).alias("data_rows"),
+        )
+        (
+            summary.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("archive_date")
+            .parquet(os.path.join(out_dir, "_summary"))
+        )
         found = staged.select(dataset_name(F.col("ARCHIVE")).alias("dataset"), "table_name")
         update_catalog(spark, out_dir, found)
         _delete_own(spark, stage)
