@@ -114,3 +114,12 @@ def test_approx_distinct_units_within_five_percent(spark):
     exact = rows.groupBy("REGIONID", F.to_date("timestamp").alias("date")).agg(F.countDistinct("DUID").alias("exact"))
     joined = got.join(exact, [got["REGIONID"].eqNullSafe(exact["REGIONID"]), got["date"] == exact["date"]])
     assert joined.where(F.abs(F.col("units") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
+
+
+def test_command_line_filter_job(spark):
+    from bidlake.__main__ import main
+
+    out = _scratch()
+    assert main(["filter", "--raw", data_dir("sf0.001"), "--out", out, "--tables", "dispatch_region,rooftop_pv"]) == 0
+    ledger = filter_job.read_ledger(spark, out)
+    assert {r["table_name"] for r in ledger.collect()} == {"dispatch_region", "rooftop_pv"}
