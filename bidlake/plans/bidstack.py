@@ -212,25 +212,33 @@ def clearing_point_snapshot(
     ).select(demand.alias("demand"), "marg_price")
 
 
-def regional_history_stack(md: MarketData) -> DataFrame:
-    """Stack of every (region, interval) of the whole history, each day priced by its own bid day."""
-    bids = md.filtered("bid_per_offer").where(F.col("timestamp").isNotNull() & F.col("REGIONID").isNotNull())
-    fc = best_forecast(md.filtered("intermittent_forecast").where(F.col("timestamp").isNotNull()))
+def _history_rows(md: MarketData, name: str, days: list[dt.date] | None) -> DataFrame:
+    """Timed rows of `name`, limited to market dates `days` when given (range prefilter, then exact dates)."""
+    if not days:
+        return md.filtered(name).where(F.col("timestamp").isNotNull())
+    lo, hi = day_window(min(days))[0], day_window(max(days))[1]
+    return md.in_window(name, lo, hi).where(market_date("timestamp").isin(days))
+
+
+def regional_history_stack(md: MarketData, days: list[dt.date] | None = None) -> DataFrame:
+    """Stack of every (region, interval) of the history (or of `days`), each day priced by its own bid day."""
+    bids = _history_rows(md, "bid_per_offer", days).where(F.col("REGIONID").isNotNull())
+    fc = best_forecast(_history_rows(md, "intermittent_forecast", days))
     eff = bids.join(fc.select("DUID", "timestamp", "FORECAST_POE50"), ["DUID", "timestamp"], "left").withColumn(
         "effective_maxavail", effective_max(F.col("FORECAST_POE50"), F.col("MAXAVAIL"))
     )
     capped = cap_top_band_wide(eff, out_stem="_capped").withColumn("date", market_date("timestamp"))
-    bidday = md.filtered("bid_day_offer").where(F.col("timestamp").isNotNull() & F.col("REGIONID").isNotNull())
+    bidday = _history_rows(md, "bid_day_offer", days).where(F.col("REGIONID").isNotNull())
     prices = band_mean_prices_wide(bidday.withColumn("date", market_date("timestamp")), keys=("REGIONID", "DUID", "date"))
     priced = price_blocks(capped, prices, ["REGIONID", "DUID", "date"], ["REGIONID", "timestamp", "DUID"])
     tagged = priced.join(md.fuels(), "DUID", "left").where(F.col("Price").isNotNull() & F.col("MW").isNotNull())
     return merit_order(tagged.select("REGIONID", "timestamp", "FuelType", "Price", "Band", "MW"), partition=("REGIONID", "timestamp"))
 
 
-def regional_history_crossing(md: MarketData) -> DataFrame:
+def regional_history_crossing(md: MarketData, days: list[dt.date] | None = None) -> DataFrame:
     """Crossing point of every (region, interval) stack with its cleared demand."""
-    stack = regional_history_stack(md)
-    units = md.filtered("unit_solution").where(F.col("timestamp").isNotNull() & F.col("REGIONID").isNotNull())
+    stack = regional_history_stack(md, days)
+    units = _history_rows(md, "unit_solution", days).where(F.col("REGIONID").isNotNull())
     demand = units.groupBy("REGIONID", "timestamp").agg(F.coalesce(F.sum("TOTALCLEARED"), F.lit(0.0)).alias("demand"))
     return crossing(stack, demand, partition=("REGIONID", "timestamp"))
 
@@ -244,9 +252,8 @@ def clearing_price_history(spark: SparkSession, folder: str, out: str | None = N
     from bidlake.plans.storage import work_dir
 
     md = MarketData(spark, folder)
-    result = regional_history_crossing(md).withColumn("date", market_date("timestamp"))
-    if days is not None:
-        result = result.where(F.col("date").isin([to_date(d) for d in days]))
+    chosen = [to_date(d) for d in days] if days is not None else None
+    result = regional_history_crossing(md, chosen).withColumn("date", market_date("timestamp"))
     out = out or work_dir(spark, "clearing_price_history")
     (
         result.select("REGIONID", "timestamp", "demand", "marg_price", "stack_mw", "date")

@@ -123,3 +123,14 @@ def test_command_line_filter_job(spark):
     assert main(["filter", "--raw", data_dir("sf0.001"), "--out", out, "--tables", "dispatch_region,rooftop_pv"]) == 0
     ledger = filter_job.read_ledger(spark, out)
     assert {r["table_name"] for r in ledger.collect()} == {"dispatch_region", "rooftop_pv"}
+
+
+def test_history_rerun_of_one_day_replaces_only_that_day(spark):
+    from bidlake.plans.bidstack import clearing_price_history
+
+    folder = data_dir("sf0.001")
+    out = _scratch()
+    full = sorted(tuple(r) for r in clearing_price_history(spark, folder, out=out).collect())
+    days = sorted({r[1].date() for r in full})
+    again = sorted(tuple(r) for r in clearing_price_history(spark, folder, out=out, days=[days[0]]).collect())
+    assert again == full
