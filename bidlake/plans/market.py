@@ -19,6 +19,13 @@ from bidlake.operators.sizing import broadcast_if_small
 from bidlake.sources.tables import read_raw
 
 
+# Size-check verdicts of unit lookups per (application, folder). A verdict only
+# chooses broadcast or shuffle for the lookup join, never changes results, and
+# the lookup (one row per registered unit) cannot outgrow the bound within one
+# application, so it is checked once per folder.
+_MAP_VERDICTS: dict[tuple[str, str], bool] = {}
+
+
 class MarketData:
     """Raw and filtered tables of one dataset folder."""
 
@@ -42,8 +49,11 @@ class MarketData:
     @property
     def checked_map(self) -> DataFrame:
         if self._checked_map is None:
-            self._checked_map = broadcast_if_small(self.unit_map)
-            self._map_small = self._checked_map is not self.unit_map
+            key = (self.spark.sparkContext.applicationId, self.folder)
+            if key not in _MAP_VERDICTS:
+                _MAP_VERDICTS[key] = broadcast_if_small(self.unit_map) is not self.unit_map
+            self._map_small = _MAP_VERDICTS[key]
+            self._checked_map = F.broadcast(self.unit_map) if self._map_small else self.unit_map
         return self._checked_map
 
     def filtered(self, name: str, keep: tuple[str, ...] = ()) -> DataFrame:

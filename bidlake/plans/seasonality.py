@@ -21,7 +21,7 @@ from bidlake.functions.columns import band_columns
 from bidlake.functions.timecols import floor_minutes, market_date, time_of_day_label, time_of_day_minutes
 from bidlake.operators.cap import cap_top_band_wide
 from bidlake.operators.forecast import best_forecast, effective_max
-from bidlake.plans.market import MarketData, closed_range, ntz, to_date
+from bidlake.plans.market import MarketData, closed_range, to_date
 from bidlake.plans.sql_views import BEST_FORECAST_CTE, CAPPED_CTE, FIRST_DAY_CTE, effective_cte, season_sql, with_views
 
 SOLAR = "Solar - Solar"
