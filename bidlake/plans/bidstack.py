@@ -274,6 +274,26 @@ def price_setting_fuel(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def supply_headroom(spark: SparkSession, folder: str) -> DataFrame:
+    """Supply tightness per region and interval: offered stack volume left over after cleared demand.
+
+    headroom = stack_mw - demand and tightness = demand / stack_mw (null
+    without demand or stack), from the same per-region stacks as the
+    clearing history; intervals whose demand exceeds the stack show negative
+    headroom and no marginal price.
+    """
+    md = MarketData(spark, folder)
+    points = regional_history_crossing(md)
+    return points.select(
+        "REGIONID",
+        "timestamp",
+        "stack_mw",
+        "demand",
+        (F.col("stack_mw") - F.col("demand")).alias("headroom"),
+        (F.col("demand") / F.nullif(F.col("stack_mw"), F.lit(0.0))).alias("tightness"),
+    )
+
+
 def marginal_price_vs_rrp(spark: SparkSession, folder: str, region: str | None = None, day=None) -> DataFrame:
     """Stack crossing price against the published regional price per interval of one day."""
     md = MarketData(spark, folder)
@@ -390,6 +410,10 @@ _HISTORY = with_views(
 
 CLEARING_PRICE_HISTORY_SQL = _HISTORY + "SELECT REGIONID, timestamp, demand, marg_price, stack_mw FROM crossing"
 
+SUPPLY_HEADROOM_SQL = _HISTORY + """SELECT REGIONID, timestamp, stack_mw, demand, stack_mw - demand AS headroom,
+       demand / nullif(stack_mw, 0) AS tightness
+FROM crossing"""
+
 PRICE_SETTING_FUEL_SQL = _HISTORY + """SELECT REGIONID, CAST(timestamp AS DATE) AS date, setter_fuel AS FuelType,
        count(*) AS intervals, avg(marg_price) AS mean_price
 FROM crossing WHERE marg_price IS NOT NULL GROUP BY ALL"""

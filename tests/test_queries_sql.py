@@ -32,6 +32,7 @@ QUERIES = {
     "clearing_point_snapshot": bidstack.clearing_point_snapshot,
     "clearing_price_history": bidstack.clearing_price_history,
     "price_setting_fuel": bidstack.price_setting_fuel,
+    "supply_headroom": bidstack.supply_headroom,
     "marginal_price_vs_rrp": bidstack.marginal_price_vs_rrp,
     "daily_offer_price": seasonality.daily_offer_price,
     "availability_curve": seasonality.availability_curve,
