@@ -1,6 +1,6 @@
 """Bid stacks: forecast-capped availability priced at the day's mean band prices.
 
-Pipeline for a region set R and a window of instants:
+Steps for a region set R and a window of instants:
   1. availability offers (filtered, enriched) in the window and R,
   2. left join of the chosen forecast per (DUID, timestamp) -> effective maximum,
   3. top-band cap per (REGIONID, DUID, timestamp) on wide rows, then unpivot,

@@ -121,7 +121,7 @@ def _filter_table(spark: SparkSession, md: MarketData, out_dir: str, name: str,
     if not files:
         return
     files_df = spark.createDataFrame([(f,) for f in files], "FILE_NAME string")
-    # The run's file list is known on the driver: one name per source file.
+    # The run's file list is known on the Spark driver: one name per source file.
     if len(files) <= MAX_BROADCAST_FILES:
         files_df = F.broadcast(files_df)
     pending = raw.join(files_df, "FILE_NAME", "left_semi")
