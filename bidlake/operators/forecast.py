@@ -29,34 +29,34 @@ def best_forecast(
     One shuffle on the group keys; groups hold a handful of rows each.
     """
     w = Window.partitionBy(*keys)
+    # Rows in (priority desc, offer time desc, ORIGIN, POE50 null last) order: the first row holds
+    # the group's highest priority and, among those, the latest offer time and the declared tie order.
+    ordered = w.orderBy(
+        F.col(priority).desc_nulls_last(),
+        F.col(recency).desc_nulls_last(),
+        F.col("ORIGIN").asc_nulls_last(),
+        F.col("FORECAST_POE50").asc_nulls_last(),
+    )
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    timed = fc.where(F.col(keys[-1]).isNotNull())
     if mode == "lexicographic":
-        order = w.orderBy(
-            F.col(priority).desc_nulls_last(),
-            F.col(recency).desc_nulls_last(),
-            F.col("ORIGIN").asc_nulls_last(),
-            F.col("FORECAST_POE50").asc_nulls_last(),
-        )
-        ranked = fc.where(F.col(keys[-1]).isNotNull() & F.col(priority).isNotNull())
-        return ranked.withColumn("_pick", F.row_number().over(order)).where(F.col("_pick") == 1).drop("_pick")
-    scored = (
-        fc.where(F.col(keys[-1]).isNotNull())
-        .withColumn("_pmax", F.max(priority).over(w))
-        .withColumn("_omax", F.max(recency).over(w))
+        ranked = timed.where(F.col(priority).isNotNull())
+        return ranked.withColumn("_pick", F.row_number().over(ordered)).where(F.col("_pick") == 1).drop("_pick")
+    # One window operator (one sort) computes the maxima over the whole group and the row order.
+    scored = timed.select(
+        "*",
+        F.max(priority).over(whole).alias("_pmax"),
+        F.max(recency).over(whole).alias("_omax"),
+        F.row_number().over(ordered).alias("_pick"),
+        F.count(F.lit(1)).over(whole).alias("_n"),
+        F.count(F.when(F.col(priority).isNotNull() & F.col(recency).isNotNull(), 1)).over(whole).alias("_known"),
     )
     keep = (F.col(priority) == F.col("_pmax")) & (F.col(recency) == F.col("_omax"))
     if strict:
-        scored = scored.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn(
-            "_known", F.count(F.when(F.col(priority).isNotNull() & F.col(recency).isNotNull(), 1)).over(w)
-        )
         keep = keep & (F.col("_n") == F.col("_known"))
-        return scored.where(keep).drop("_pmax", "_omax", "_n", "_known")
-    tie = w.orderBy(F.col("ORIGIN").asc_nulls_last(), F.col("FORECAST_POE50").asc_nulls_last())
-    return (
-        scored.where(keep)
-        .withColumn("_pick", F.row_number().over(tie))
-        .where(F.col("_pick") == 1)
-        .drop("_pmax", "_omax", "_pick")
-    )
+    else:
+        keep = keep & (F.col("_pick") == 1)
+    return scored.where(keep).drop("_pmax", "_omax", "_pick", "_n", "_known")
 
 
 def effective_max(forecast: Column, max_avail: Column) -> Column:
