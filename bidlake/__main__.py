@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
         from bidlake.plans.ingest import ingest_archives
         from bidlake.sources.archives import read_archives
 
-        summary = ingest_archives(spark, read_archives(spark, args.zips), args.out)
+        summary = ingest_archives(spark, read_archives(spark, args.zips, sections=True), args.out)
         print(f"tables x dates written: {summary.count()}")
     elif args.job == "stream-filter":
         from bidlake.streaming.jobs import stream_filter

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINES_SCHEMA = "ARCHIVE string, MEMBER string, LINE_NO bigint, LINE string"
+SECTIONED_SCHEMA = LINES_SCHEMA + ", header_line_no bigint"
+COLUMNS = ["ARCHIVE", "MEMBER", "LINE_NO", "LINE"]
 BATCH_LINES = 50_000
 
 
@@ -51,7 +53,9 @@ def _walk(zf: zipfile.ZipFile, prefix: str, depth: int, max_depth: int) -> Itera
             yield f"{prefix}{name}", zf.read(info)
 
 
-def _unpack(max_depth: int):
+def _unpack(max_depth: int, sections: bool):
+    columns = COLUMNS + (["header_line_no"] if sections else [])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
@@ -59,18 +63,33 @@ def _unpack(max_depth: int):
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     for member, data in _walk(zf, "", 0, max_depth):
                         buf: list[tuple] = []
+                        header = None
                         for i, line in enumerate(_member_lines(data), start=1):
-                            buf.append((archive, member, i, line))
+                            if sections:
+                                # Lines arrive in order: the section is the latest header seen so far.
+                                if line.startswith(("I,", "i,")):
+                                    header = i
+                                buf.append((archive, member, i, line, header))
+                            else:
+                                buf.append((archive, member, i, line))
                             if len(buf) >= BATCH_LINES:
-                                yield pd.DataFrame(buf, columns=["ARCHIVE", "MEMBER", "LINE_NO", "LINE"])
+                                yield pd.DataFrame(buf, columns=columns).astype({"header_line_no": "Int64"} if sections else {})
                                 buf = []
                         if buf:
-                            yield pd.DataFrame(buf, columns=["ARCHIVE", "MEMBER", "LINE_NO", "LINE"])
+                            yield pd.DataFrame(buf, columns=columns).astype({"header_line_no": "Int64"} if sections else {})
 
     return run
 
 
-def read_archives(spark: SparkSession, path: str, pattern: str = "*.zip", max_depth: int = 3) -> DataFrame:
-    """Numbered lines of every CSV member of the zip archives under `path`."""
+def read_archives(
+    spark: SparkSession, path: str, pattern: str = "*.zip", max_depth: int = 3, sections: bool = False
+) -> DataFrame:
+    """Numbered lines of every CSV member of the zip archives under `path`.
+
+    With `sections`, each line also carries the line number of the section
+    header it belongs to (null before a member's first header), found while
+    the lines stream out in order, so section finding needs no shuffle.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(path)
-    return files.select("path", "content").mapInPandas(_unpack(max_depth), LINES_SCHEMA)
+    schema = SECTIONED_SCHEMA if sections else LINES_SCHEMA
+    return files.select("path", "content").mapInPandas(_unpack(max_depth, sections), schema)

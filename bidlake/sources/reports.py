@@ -82,7 +82,11 @@ def assign_sections(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
     """Every line that belongs to a section, with its section's header_line_no.
 
     Lines before a member's first header belong to none and are dropped.
+    Lines that already carry `header_line_no` (unpacked in order from
+    archives) are used as they are.
     """
+    if "header_line_no" in lines.columns:
+        return lines.where(F.col("header_line_no").isNotNull())
     blk = F.floor(F.col("LINE_NO") / block_lines)
     marked = lines.withColumn("_blk", blk).withColumn("_hdr", F.when(_is_header(F.col("LINE")), F.col("LINE_NO")))
     in_block = Window.partitionBy(*MEMBER, "_blk").orderBy("LINE_NO").rowsBetween(Window.unboundedPreceding, 0)

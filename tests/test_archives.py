@@ -26,3 +26,18 @@ def test_reads_members_and_inner_zips(spark):
         ("REP_20240315_000001.zip", "INNER_0.zip/B_0.CSV", 1, "I,X,T,1,A"),
         ("REP_20240315_000001.zip", "INNER_0.zip/B_0.CSV", 2, "D,X,T,1,1"),
     ]
+
+
+def test_sections_found_while_unpacking_match_the_scan(spark):
+    from bidlake.sources.reports import split_sections
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up report with a comment line, two sections and a repeated table.
+    text = "C,head\nI,R,T,1,A,B\nD,R,T,1,1,2\nI,R,U,1,C\nD,R,U,1,3\ni,R,T,2,A\nD,R,T,2,4\nC,END OF REPORT,7\n"
+    with zipfile.ZipFile(os.path.join(folder, "REP_20240315_000001.zip"), "w") as zf:
+        zf.writestr("A_0.CSV", text)
+    with_sections = read_archives(spark, folder, sections=True)
+    plain = read_archives(spark, folder)
+    got = sorted(tuple(r) for r in split_sections(with_sections).collect())
+    expected = sorted(tuple(r) for r in split_sections(plain).collect())
+    assert got == expected and len(got) == 3
