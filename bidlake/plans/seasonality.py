@@ -56,25 +56,45 @@ class Season:
             (F.sum(total) / F.nullif(F.sum(known), F.lit(0))).alias("Price")
         )
 
-    def availability_curve(self) -> DataFrame:
-        """Total offered MW of the region per 5-minute interval, all offer versions."""
+    def availability_curve(self, bin_minutes: int | None = None) -> DataFrame:
+        """Total offered MW of the region per 5-minute interval, all offer versions.
+
+        With `bin_minutes` (for example 30), the interval totals are averaged
+        per bin instead, keeping the MW level of one interval.
+        """
         bids = self.rows("bid_per_offer")
         bands = [n for n, _ in band_columns(bids, "BANDAVAIL")]
         total = reduce(lambda a, b: a + b, [F.coalesce(F.col(n), F.lit(0.0)) for n in bands])
-        return bids.groupBy("timestamp").agg(F.sum(total).alias("Avail_MW")).select(
-            market_date("timestamp").alias("date"), F.col("timestamp").alias("ts"), "Avail_MW"
-        )
+        per_interval = bids.groupBy("timestamp").agg(F.sum(total).alias("Avail_MW"))
+        if bin_minutes:
+            ts = floor_minutes("timestamp", bin_minutes)
+            return per_interval.groupBy(market_date(ts).alias("date"), ts.alias("ts")).agg(F.avg("Avail_MW").alias("Avail_MW"))
+        return per_interval.select(market_date("timestamp").alias("date"), F.col("timestamp").alias("ts"), "Avail_MW")
 
     def rrp_curve(self) -> DataFrame:
         """Regional price per dispatch interval, unaggregated."""
         rows = self.rows("dispatch_region")
         return rows.select(market_date("timestamp").alias("date"), F.col("timestamp").alias("ts"), "RRP")
 
-    def renewable_split(self) -> DataFrame:
-        """Half-hourly cleared wind + solar MW, in total and per fuel, in one conditional aggregate."""
+    def renewable_split(self, agg: str = "sum") -> DataFrame:
+        """Half-hourly cleared wind + solar MW, in total and per fuel, in one conditional aggregate.
+
+        `agg="sum"` sums the 5-minute values of the half hour (the report's
+        definition); `agg="mean"` averages the half hour's 5-minute totals,
+        which puts renewables on the same MW scale as mean demand.
+        """
         units = self.rows("unit_solution").where(F.col("FuelType").isin(SOLAR, WIND))
         ts = floor_minutes("timestamp", BIN_MINUTES)
         mw = F.col("TOTALCLEARED")
+        if agg == "mean":
+            per_interval = units.groupBy("timestamp").agg(
+                F.coalesce(F.sum(mw), F.lit(0.0)).alias("_all"),
+                F.coalesce(F.sum(F.when(F.col("FuelType") == SOLAR, mw)), F.lit(0.0)).alias("_solar"),
+                F.coalesce(F.sum(F.when(F.col("FuelType") == WIND, mw)), F.lit(0.0)).alias("_wind"),
+            )
+            return per_interval.groupBy(market_date(ts).alias("date"), ts.alias("ts")).agg(
+                F.avg("_all").alias("Renewable_MW"), F.avg("_solar").alias("solar"), F.avg("_wind").alias("wind")
+            )
         return units.groupBy(market_date(ts).alias("date"), ts.alias("ts")).agg(
             F.coalesce(F.sum(mw), F.lit(0.0)).alias("Renewable_MW"),
             F.coalesce(F.sum(F.when(F.col("FuelType") == SOLAR, mw)), F.lit(0.0)).alias("solar"),
@@ -123,9 +143,11 @@ def daily_offer_price(spark: SparkSession, folder: str, region=None, start=None,
     return Season(spark, folder, region, start, end).daily_offer_price()
 
 
-def availability_curve(spark: SparkSession, folder: str, region=None, start=None, end=None) -> DataFrame:
-    """Total offered availability of one region per 5-minute interval."""
-    return Season(spark, folder, region, start, end).availability_curve()
+def availability_curve(
+    spark: SparkSession, folder: str, region=None, start=None, end=None, bin_minutes: int | None = None
+) -> DataFrame:
+    """Total offered availability of one region per 5-minute interval (or averaged per bin)."""
+    return Season(spark, folder, region, start, end).availability_curve(bin_minutes)
 
 
 def rrp_curve(spark: SparkSession, folder: str, region=None, start=None, end=None) -> DataFrame:
@@ -133,9 +155,11 @@ def rrp_curve(spark: SparkSession, folder: str, region=None, start=None, end=Non
     return Season(spark, folder, region, start, end).rrp_curve()
 
 
-def renewable_generation_split(spark: SparkSession, folder: str, region=None, start=None, end=None) -> DataFrame:
+def renewable_generation_split(
+    spark: SparkSession, folder: str, region=None, start=None, end=None, agg: str = "sum"
+) -> DataFrame:
     """Half-hourly cleared wind and solar generation of one region."""
-    return Season(spark, folder, region, start, end).renewable_split()
+    return Season(spark, folder, region, start, end).renewable_split(agg)
 
 
 def operational_demand_bins(spark: SparkSession, folder: str, region=None, start=None, end=None) -> DataFrame:

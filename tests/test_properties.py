@@ -38,3 +38,20 @@ def test_clearing_price_reaches_demand(spark):
     # Every block priced below the crossing price ends before the demand is met.
     early = joined.where((F.col("Price") < F.col("marg_price")) & (F.col("CumVol") >= F.col("demand")))
     assert early.count() == 0
+
+
+def test_binned_and_mean_options_average_interval_totals(spark):
+    from bidlake.plans.seasonality import Season
+
+    season = Season(spark, data_dir("odd"))
+    per_interval = season.availability_curve().withColumn("bin", F.expr("timestampadd(MINUTE, -(minute(ts) % 30), ts)"))
+    brute = per_interval.groupBy("bin").agg(F.avg("Avail_MW").alias("expected"))
+    binned = season.availability_curve(bin_minutes=30)
+    joined = binned.join(brute, binned["ts"] == brute["bin"])
+    assert joined.count() == binned.count() == brute.count()
+    assert joined.where(F.abs(F.col("Avail_MW") - F.col("expected")) > 1e-6).count() == 0
+    summed = season.renewable_split().select("ts", F.col("Renewable_MW").alias("s"))
+    meaned = season.renewable_split(agg="mean").select("ts", F.col("Renewable_MW").alias("m"))
+    both = summed.join(meaned, "ts")
+    assert both.count() == summed.count()
+    assert both.where(F.col("m") > F.col("s") + 1e-6).count() == 0
