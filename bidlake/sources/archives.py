@@ -60,6 +60,8 @@ def _unpack(max_depth: int, sections: bool):
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 archive = os.path.basename(path)
+                if not zipfile.is_zipfile(io.BytesIO(content)):
+                    continue
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     for member, data in _walk(zf, "", 0, max_depth):
                         buf: list[tuple] = []
@@ -93,3 +95,33 @@ def read_archives(
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(path)
     schema = SECTIONED_SCHEMA if sections else LINES_SCHEMA
     return files.select("path", "content").mapInPandas(_unpack(max_depth, sections), schema)
+
+
+def _inventory(max_depth: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for path, content in zip(batch["path"], batch["content"]):
+                archive = os.path.basename(path)
+                try:
+                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                        members = [name for name, _ in _walk(zf, "", 0, max_depth)]
+                    rows.append((archive, len(members), None))
+                except zipfile.BadZipFile as err:
+                    rows.append((archive, 0, str(err)))
+            yield pd.DataFrame(rows, columns=["ARCHIVE", "csv_members", "error"])
+
+    return run
+
+
+def archive_inventory(spark: SparkSession, path: str, pattern: str = "*.zip", max_depth: int = 3) -> DataFrame:
+    """One row per archive: how many CSV members it holds (inner zips included) and any read error.
+
+    Archives without CSV members or with a broken zip are reported here and
+    simply yield no lines in `read_archives`, so one bad archive never stops
+    a run.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "content").mapInPandas(
+        _inventory(max_depth), "ARCHIVE string, csv_members int, error string"
+    )

@@ -41,3 +41,20 @@ def test_sections_found_while_unpacking_match_the_scan(spark):
     got = sorted(tuple(r) for r in split_sections(with_sections).collect())
     expected = sorted(tuple(r) for r in split_sections(plain).collect())
     assert got == expected and len(got) == 3
+
+
+def test_inventory_reports_empty_and_broken_archives(spark):
+    from bidlake.sources.archives import archive_inventory
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with zipfile.ZipFile(os.path.join(folder, "GOOD_20240315.zip"), "w") as zf:
+        zf.writestr("a.CSV", "D,1\n")
+        zf.writestr("b.csv", "D,2\n")
+    with zipfile.ZipFile(os.path.join(folder, "EMPTY_20240315.zip"), "w") as zf:
+        zf.writestr("readme.txt", "no report here")
+    # Made-up broken archive: not zip bytes at all.
+    with open(os.path.join(folder, "BROKEN_20240315.zip"), "wb") as fh:
+        fh.write(b"not a zip")
+    got = {r["ARCHIVE"]: (r["csv_members"], r["error"] is not None) for r in archive_inventory(spark, folder).collect()}
+    assert got == {"GOOD_20240315.zip": (2, False), "EMPTY_20240315.zip": (0, False), "BROKEN_20240315.zip": (0, True)}
+    assert read_archives(spark, folder).count() == 2
