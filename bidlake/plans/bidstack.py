@@ -123,6 +123,17 @@ def band_mean_prices_query(spark: SparkSession, folder: str, region: str = "all"
     return day_prices(md, parse_regions(region), day)
 
 
+def band_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean offer price of each band per unit and market day over the whole history, long form.
+
+    The bulk form of `band_mean_prices`: one partial aggregation over all
+    bid days, then an unpivot of the small per-day result.
+    """
+    md = MarketData(spark, folder)
+    bids = md.filtered("bid_day_offer").where(F.col("timestamp").isNotNull())
+    return band_mean_prices(bids.withColumn("date", market_date("timestamp")), keys=("REGIONID", "DUID", "date"))
+
+
 def stack_blocks(
     md: MarketData,
     regions,
@@ -382,6 +393,11 @@ BAND_MEAN_PRICES_SQL = with_views("bid_day_offer", extra=(FIRST_DAY_CTE,)) + f""
 FROM f_bid_day_offer b, p, (VALUES {", ".join(f"({k}, b.PRICEBAND{k})" for k in range(1, 11))}) u(Band, Price)
 WHERE {day_sql("b")} GROUP BY ALL"""
 
+BAND_PRICE_HISTORY_SQL = with_views("bid_day_offer") + f"""SELECT REGIONID, DUID, CAST(b.timestamp AS DATE) AS date,
+       CAST(u.Band AS INTEGER) AS Band, avg(u.Price) AS Price
+FROM f_bid_day_offer b, (VALUES {", ".join(f"({k}, b.PRICEBAND{k})" for k in range(1, 11))}) u(Band, Price)
+WHERE b.timestamp IS NOT NULL GROUP BY ALL"""
+
 _DAY_STACK = with_views(
     *STACK_VIEWS, extra=(FIRST_DAY_CTE, BEST_FORECAST_CTE) + stack_ctes(day_sql("b"), day_sql("b"), day_sql())
 )

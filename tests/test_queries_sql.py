@@ -26,6 +26,7 @@ QUERIES = {
     "cap_top_band": bidstack.cap_top_band_query,
     "cap_top_band_cascade": bidstack.cap_top_band_cascade_query,
     "band_mean_prices": bidstack.band_mean_prices_query,
+    "band_price_history": bidstack.band_price_history,
     "bid_stack_day": bidstack.bid_stack_day,
     "clearing_point_day": bidstack.clearing_point_day,
     "bid_stack_snapshot": bidstack.bid_stack_snapshot,
