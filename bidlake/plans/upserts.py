@@ -12,7 +12,9 @@ stored table and the new rows, never the history of arrived files:
 * unit lookup: per trimmed DUID the registration line with the smallest
   line number (first line wins).
 
-Each merge writes a new version folder and then points `current` at it by
+The forecast summary is partitioned by market date and a merge rewrites only
+the dates an arrival touches. The small unit lookup is rewritten whole: each
+merge writes a new version folder and then points `current` at it by
 rewriting a one-row marker, so readers never see a half-written table.
 """
 
@@ -24,6 +26,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlake.functions.timecols import market_date
 from bidlake.operators.enrich import load_unit_map
 
 FORECAST_KEYS = ("DUID", "timestamp")
@@ -72,18 +75,52 @@ def _publish(spark: SparkSession, table_dir: str, df: DataFrame) -> str:
     return version
 
 
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this merge created."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def upsert_forecasts(spark: SparkSession, table_dir: str, new_forecasts: DataFrame) -> DataFrame:
-    """Merge newly arrived filtered forecasts into the stored summary; returns the chosen forecasts."""
+    """Merge newly arrived filtered forecasts into the stored summary; returns the chosen forecasts.
+
+    The summary is stored partitioned by market date. A merge reads and
+    rewrites only the dates the new rows touch: the merged dates are staged
+    as a written table first (a table cannot be overwritten while it is
+    read), then swapped in with dynamic partition overwrite.
+    """
     incoming = forecast_summary(new_forecasts)
-    cur = _current(spark, table_dir)
-    merged = incoming if cur is None else merge_summaries(spark.read.parquet(cur), incoming)
-    _publish(spark, table_dir, merged)
+    state = os.path.join(table_dir, "state")
+    # Market dates touched by this arrival: one value per day the file covers.
+    dates = [r[0] for r in incoming.select(market_date("timestamp").alias("d")).distinct().collect()]
+    if not dates:
+        return chosen_forecasts(spark, table_dir)
+    if _fs_exists(spark, state):
+        stored = spark.read.parquet(state).where(F.col("date").isin(dates)).drop("date")
+        merged = merge_summaries(stored, incoming)
+    else:
+        merged = incoming
+    stage = os.path.join(table_dir, "_staging", uuid.uuid4().hex[:12])
+    merged.withColumn("date", market_date("timestamp")).write.partitionBy("date").parquet(stage)
+    (
+        spark.read.parquet(stage)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(state)
+    )
+    _delete_own(spark, stage)
     return chosen_forecasts(spark, table_dir)
 
 
 def chosen_forecasts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Chosen forecast per (DUID, timestamp) from the stored summary."""
-    state = spark.read.parquet(_current(spark, table_dir))
+    state = spark.read.parquet(os.path.join(table_dir, "state"))
     return state.where((F.col("L")["p"] == F.col("P")) & (F.col("L")["o"] == F.col("O"))).select(
         *FORECAST_KEYS,
         F.col("K")["ORIGIN"].alias("ORIGIN"),

@@ -134,3 +134,19 @@ def test_history_rerun_of_one_day_replaces_only_that_day(spark):
     days = sorted({r[1].date() for r in full})
     again = sorted(tuple(r) for r in clearing_price_history(spark, folder, out=out, days=[days[0]]).collect())
     assert again == full
+
+
+def test_forecast_merges_equal_one_batch_choice(spark):
+    from bidlake.operators.forecast import best_forecast
+    from bidlake.plans import upserts
+
+    md = MarketData(spark, data_dir("odd"))
+    rows = md.filtered("intermittent_forecast", keep=("FILE_NAME",))
+    table = _scratch()
+    files = sorted(r[0] for r in rows.select("FILE_NAME").distinct().collect())
+    for name in reversed(files):
+        merged = upserts.upsert_forecasts(spark, table, rows.where(F.col("FILE_NAME") == name).drop("FILE_NAME"))
+    cols = ["DUID", "timestamp", "ORIGIN", "FORECAST_PRIORITY", "OFFERDATETIME", "FORECAST_POE50"]
+    batch = best_forecast(rows.drop("FILE_NAME").where(F.col("timestamp").isNotNull())).select(*cols)
+    got = merged.select(*cols)
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
