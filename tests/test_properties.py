@@ -55,3 +55,11 @@ def test_binned_and_mean_options_average_interval_totals(spark):
     both = summed.join(meaned, "ts")
     assert both.count() == summed.count()
     assert both.where(F.col("m") > F.col("s") + 1e-6).count() == 0
+
+
+def test_region_slice_takes_rows_of_one_region(spark):
+    from bidlake.plans.catalog import region_slice
+
+    rows = region_slice(spark, data_dir("odd"), "dispatch_region", "NTH1").collect()
+    assert 0 < len(rows) <= 6
+    assert {r["REGIONID"] for r in rows} == {"NTH1"}
