@@ -84,10 +84,8 @@ def shingle_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(sets.dropDuplicates(["doc_id"]), "shingles")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    pairs = stored(pairs, "near_pairs")
-    sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
     own = lambda side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}"))
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,7 +137,7 @@ def compare_blocks(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(np.concatenate(links), columns=["a", "b"])
 
 
-def rest_of_long_lists(lists: DataFrame, docs: DataFrame, groups: DataFrame) -> DataFrame:
+def rest_of_long_lists(lists: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Links in the long `lists` (`value`, `node`, `first`) between nodes outside the first one's group and all others."""
     group = groups.toDF("node", "component")
     known = lists.join(group, "node", "left").join(group.toDF("first", "first_component"), "first", "left")
@@ -150,7 +148,6 @@ def rest_of_long_lists(lists: DataFrame, docs: DataFrame, groups: DataFrame) ->
     known = known.join(blocks, "value")  # lists that are one group need no search
     searched = known.where("outside").select("value", "node", "component", place(F.col("out")).alias("row"), F.explode(F.sequence(F.lit(0), F.col("all") - 1)).alias("column"), F.lit(True).alias("searched"))
     others = known.select("value", "node", "component", F.explode(F.sequence(F.lit(0), F.col("out") - 1)).alias("row"), place(F.col("all")).alias("column"), F.lit(False).alias("searched"))
-    sets = shingle_sets(known.select(F.col("node").alias("doc_id")).distinct(), docs)
     rows = searched.unionByName(others).join(sets.withColumnRenamed("doc_id", "node"), "node")
     return stored(rows.groupBy("value", "row", "column").applyInPandas(compare_blocks, "a long, b long").distinct(), "near_links")
 
@@ -167,13 +164,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     nodes = stored(nodes, "nodes")
 
     values = nodes.select("node", F.posexplode("sketch").alias("place", "value"))
-    long = values.groupBy("value").count().where(F.col("count") > SHORT).select("value")
-    long = stored(long, "long_values")
-    short_lists = values.join(long, "value", "left_anti").groupBy("value").agg(F.sort_array(F.collect_list("node")).alias("nodes")).where("size(nodes) > 1")
+    # Most values are held by one node only and end here.
+    sizes = values.groupBy("value").agg(F.count("*").alias("held_by")).where("held_by > 1")
+    values = stored(values.join(sizes, "value"), "shared_values")
+    short_lists = values.where(F.col("held_by") <= SHORT).groupBy("value").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     later = lambda a, i: F.transform(F.slice(short_lists["nodes"], i + 2, SHORT), lambda b: F.struct(a.alias("a"), b.alias("b")))
     pairs = short_lists.select(F.inline(F.flatten(F.transform("nodes", later)))).distinct()
 
-    in_long = values.join(long, "value")
+    in_long = values.where(F.col("held_by") > SHORT)
     mostly = in_long.groupBy("node").count().join(nodes.select("node", F.size("sketch").alias("kept")), "node").where(F.col("count") * KEPT > COMMON * F.col("kept"))
     lists = in_long.where(F.col("place") < LISTS).join(mostly.select("node", "count"), "node").select("value", "node", "count")
     # A list's first node is its most typical one, with the most values that many others hold too.
@@ -181,8 +179,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     lists = stored(lists.drop("count").join(firsts, "value"), "long_lists")
     starred = lists.where("node != first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct()
 
-    links = confirmed(estimated(pairs.union(starred).distinct(), nodes), docs)
-    groups = components(links.union(rest_of_long_lists(lists, docs, components(links))))
+    pairs = stored(estimated(pairs.union(starred).distinct(), nodes), "near_pairs")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(lists.select("node")).distinct()
+    sets = shingle_sets(compared, docs)
+    links = confirmed(pairs, sets)
+    groups = components(links.union(rest_of_long_lists(lists, sets, components(links))))
 
     named = nodes.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     out = rows.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
