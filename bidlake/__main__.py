@@ -1,6 +1,6 @@
 """Command line for the batch and streaming jobs.
 
-    python -m bidlake filter  --raw RAW_DIR --out OUT_DIR [--tables t1,t2] [--max-files N]
+    python -m bidlake filter  --raw RAW_DIR --out OUT_DIR [--tables t1,t2]
     python -m bidlake ingest  --raw RAW_DIR --out OUT_DIR [--dates 20250602,20250603]
     python -m bidlake archives --zips ZIP_DIR --out OUT_DIR
     python -m bidlake stream-filter --raw RAW_DIR --table bid_per_offer --out OUT_DIR --checkpoint CKPT_DIR
@@ -29,7 +29,6 @@ def main(argv: list[str] | None = None) -> int:
     f.add_argument("--raw", required=True)
     f.add_argument("--out", required=True)
     f.add_argument("--tables")
-    f.add_argument("--max-files", type=int)
     i = sub.add_parser("ingest", help="report lines -> raw tables per section name")
     i.add_argument("--raw", required=True, help="folder holding the report_lines table")
     i.add_argument("--out", required=True)
@@ -52,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "filter":
         from bidlake.plans.filter_job import run_filtering
 
-        ledger = run_filtering(spark, args.raw, args.out, tables=_list(args.tables), max_files=args.max_files)
+        ledger = run_filtering(spark, args.raw, args.out, tables=_list(args.tables))
         print(f"ledger rows: {ledger.count()}")
     elif args.job == "ingest":
         from bidlake.plans.ingest import ingest_archives, report_lines

@@ -29,3 +29,12 @@ def clean_double(c: Column | str) -> Column:
     """Cast to double without failing on bad text, with NaN turned to null."""
     col = F.col(c) if isinstance(c, str) else c
     return nan_to_null(col.try_cast("double"))
+
+
+# Space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
+def trimmed(column: str) -> Column:
+    """A text column without white space around it."""
+    return F.btrim(F.col(column), F.lit(WHITE_SPACE))

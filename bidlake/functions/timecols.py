@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bidlake.functions.columns import WHITE_SPACE
+
 # Text layout of every datetime in the market reports.
-MARKET_TS_PATTERN = "^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+MARKET_TS_PATTERN = "^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
 
 # A trading day starts 4 h 5 min after midnight: period 1 ends at 04:05.
 TRADING_DAY_OFFSET_MINUTES = 245
@@ -29,7 +31,7 @@ def quote(name: str) -> str:
 
 def market_ts_sql(col_sql: str) -> str:
     """SQL text of `parse_market_ts` over the SQL expression `col_sql`."""
-    s = f"substring(trim({col_sql}), 1, 19)"
+    s = f"substring(btrim({col_sql}, '{WHITE_SPACE}'), 1, 19)"
     parts = ", ".join(f"CAST(substr({s}, {a}, {n}) AS INT)" for a, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)))
     return f"CASE WHEN {s} RLIKE '{MARKET_TS_PATTERN}' THEN try_make_timestamp_ntz({parts}) END"
 
@@ -50,7 +52,7 @@ def parse_market_ts(c: Column | str) -> Column:
     """
     if isinstance(c, str):
         return F.expr(market_ts_sql(quote(c)))
-    s = F.substring(F.trim(_col(c)), 1, 19)
+    s = F.substring(F.btrim(_col(c), F.lit(WHITE_SPACE)), 1, 19)
     parts = [s.substr(1, 4), s.substr(6, 2), s.substr(9, 2), s.substr(12, 2), s.substr(15, 2), s.substr(18, 2)]
     made = F.try_make_timestamp_ntz(*[p.cast("int") for p in parts])
     return F.when(s.rlike(MARKET_TS_PATTERN), made)

@@ -5,7 +5,6 @@ from bidlake.operators.enrich import enrich_units, load_unit_map
 from bidlake.operators.forecast import best_forecast, effective_max
 from bidlake.operators.reshape import pivot_fill, unpivot_bands
 from bidlake.operators.rules import RULES, TableRule, apply_rule, window_prefilter
-from bidlake.operators.sizing import broadcast_if_small
 from bidlake.operators.stack import (
     band_mean_prices,
     band_mean_prices_wide,
@@ -25,7 +24,6 @@ __all__ = [
     "band_mean_prices",
     "band_mean_prices_wide",
     "best_forecast",
-    "broadcast_if_small",
     "cap_top_band",
     "cap_top_band_cascade",
     "cap_top_band_wide",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlake.operators.sizing import broadcast_if_small
+from bidlake.functions.columns import trimmed
 
 UNIT_KEY = "DUID"
 UNIT_ATTRIBUTES = ("REGIONID", "FuelType")
@@ -14,41 +14,39 @@ UNIT_ATTRIBUTES = ("REGIONID", "FuelType")
 def load_unit_map(raw: DataFrame, order_col: str = "line_no") -> DataFrame:
     """One row per trimmed DUID with REGIONID and FuelType from its first line.
 
-    Leading and trailing spaces are trimmed (inner spaces and case are kept);
+    White space around values is trimmed (inner white space and case are kept);
     the line with the smallest `order_col` wins even when its values are null.
     """
-    trimmed = raw.select(
-        F.trim(F.col("DUID")).alias("DUID"),
-        F.trim(F.col("REGIONID")).alias("REGIONID"),
-        F.trim(F.col("FuelType")).alias("FuelType"),
+    lines = raw.select(
+        trimmed("DUID").alias("DUID"),
+        trimmed("REGIONID").alias("REGIONID"),
+        trimmed("FuelType").alias("FuelType"),
         F.col(order_col).alias("_order"),
     ).where(F.col("DUID").isNotNull())
     first = Window.partitionBy("DUID").orderBy(F.col("_order").asc_nulls_last())
     return (
-        trimmed.withColumn("_rank", F.row_number().over(first))
+        lines.withColumn("_rank", F.row_number().over(first))
         .where(F.col("_rank") == 1)
         .select("DUID", "REGIONID", "FuelType")
     )
 
 
-def enrich_units(df: DataFrame, unit_map: DataFrame, checked_map: DataFrame | None = None) -> DataFrame:
+def enrich_units(df: DataFrame, unit_map: DataFrame) -> DataFrame:
     """Trim DUID and overwrite REGIONID / FuelType for units found in the map.
 
     Matched rows take the map's values, even null ones; unmatched rows keep
     their own values, or null when the table has no such columns. A table
-    without DUID is returned unchanged. `checked_map` may pass a map already
-    wrapped by `broadcast_if_small` to avoid re-counting it.
+    without DUID is returned unchanged.
     """
     if UNIT_KEY not in df.columns:
         return df
-    lookup = checked_map if checked_map is not None else broadcast_if_small(unit_map)
-    lookup = lookup.select(
+    lookup = unit_map.select(
         F.col("DUID").alias("_map_duid"),
         F.col("REGIONID").alias("_map_region"),
         F.col("FuelType").alias("_map_fuel"),
         F.lit(True).alias("_matched"),
     )
-    base = df.withColumn(UNIT_KEY, F.trim(F.col(UNIT_KEY)))
+    base = df.withColumn(UNIT_KEY, trimmed(UNIT_KEY))
     joined = base.join(lookup, base[UNIT_KEY] == lookup["_map_duid"], "left")
     matched = F.col("_matched").isNotNull()
     out_cols = []

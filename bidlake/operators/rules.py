@@ -256,7 +256,6 @@ def apply_rule(
     rule: TableRule,
     unit_map: DataFrame | None = None,
     keep: tuple[str, ...] = (),
-    checked_map: DataFrame | None = None,
 ) -> DataFrame:
     """Filter, enrich, project and timestamp one raw table.
 
@@ -265,8 +264,8 @@ def apply_rule(
     """
     resolve_columns(df, rule)
     out = df.where(rule.predicate()) if rule.predicate is not None else df
-    if rule.enrich and (unit_map is not None or checked_map is not None) and "DUID" in out.columns:
-        out = enrich_units(out, unit_map, checked_map=checked_map)
+    if rule.enrich and unit_map is not None and "DUID" in out.columns:
+        out = enrich_units(out, unit_map)
     picked = resolve_columns(out, rule)
     present = set(out.columns)
     # One projection call with SQL text: the whole typed select is built in a single step.

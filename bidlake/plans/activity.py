@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.functions.columns import band_columns
+from bidlake.functions.columns import band_columns, trimmed
 from bidlake.functions.timecols import floor_minutes, market_date, parse_market_ts
-from bidlake.operators.forecast import best_forecast, effective_max
+from bidlake.operators.forecast import best_forecast
+from bidlake.plans.bidstack import cap_top_band_query
 from bidlake.plans.market import MarketData
-from bidlake.plans.sql_views import BEST_FORECAST_CTE, UNIT_MAP_CTE, interval_ts_sql, nn, ts_sql, with_views
+from bidlake.plans.sql_views import BEST_FORECAST_CTE, UNIT_MAP_CTE, nn, ts_sql, with_views
 
 # Relative accuracy of approximate aggregates: percentile rank error 1/10000 of n,
 # distinct-count standard error 1%.
@@ -27,7 +28,7 @@ def rebid_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Offer versions, rows and rows stamped after their interval, per unit, bid type and trading day."""
     raw = MarketData(spark, folder).raw("bid_per_offer")
     late = parse_market_ts("OFFERDATETIME") > parse_market_ts("INTERVAL_DATETIME")
-    return raw.groupBy(F.trim(F.col("DUID")).alias("DUID"), "BIDTYPE", "SETTLEMENTDATE").agg(
+    return raw.groupBy(trimmed("DUID").alias("DUID"), "BIDTYPE", "SETTLEMENTDATE").agg(
         F.count_distinct("OFFERDATETIME").alias("versions"),
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(late, 1)).alias("late_rows"),
@@ -155,15 +156,15 @@ def underlying_demand_bins(spark: SparkSession, folder: str) -> DataFrame:
         md.filtered("rooftop_pv")
         .where(F.col("timestamp").isNotNull())
         .groupBy("REGIONID", floor_minutes("timestamp", 30).alias("ts"))
-        .agg(F.avg("POWERMEAN").alias("Rooftop_MW"))
+        .agg(F.avg("POWERMEAN").alias("rooftop"))
     )
     return demand.join(rooftop, ["REGIONID", "ts"], "left").select(
         "REGIONID",
-        market_date("ts").alias("date"),
         "ts",
+        market_date("ts").alias("date"),
         "Demand",
-        "Rooftop_MW",
-        (F.col("Demand") + F.coalesce(F.col("Rooftop_MW"), F.lit(0.0))).alias("Underlying_MW"),
+        "rooftop",
+        (F.col("Demand") + F.col("rooftop")).alias("underlying"),
     )
 
 
@@ -229,72 +230,20 @@ SELECT DUID, timestamp, REGIONID, OFFERDATETIME, MAXAVAIL, total_avail FROM (
   ORDER BY DUID, timestamp, offered DESC, FILE_NAME DESC NULLS LAST, MAXAVAIL DESC NULLS LAST, total_avail DESC,
            OFFERDATETIME DESC NULLS LAST, REGIONID DESC NULLS LAST)"""
 
-UNDERLYING_DEMAND_BINS_SQL = with_views("operational_demand", "rooftop_pv") + f"""SELECT d.REGIONID, CAST(d.ts AS DATE) AS date, d.ts, d.Demand, r.Rooftop_MW,
-       d.Demand + coalesce(r.Rooftop_MW, 0) AS Underlying_MW
-FROM (SELECT REGIONID, {_BIN} AS ts, avg(OPERATIONAL_DEMAND) AS Demand FROM f_operational_demand
-      WHERE timestamp IS NOT NULL GROUP BY ALL) d
-LEFT JOIN (SELECT REGIONID, {_BIN} AS ts, avg(POWERMEAN) AS Rooftop_MW FROM f_rooftop_pv
-           WHERE timestamp IS NOT NULL GROUP BY ALL) r
-  ON d.REGIONID = r.REGIONID AND d.ts = r.ts"""
-
 
 def unit_offer_utilisation(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily share of each unit's usable offered capacity that was dispatched.
-
-    Per (DUID, timestamp) the offer in force (latest version, see
-    `latest_offer_per_interval`) gives the offered total; it is lowered to the
-    effective maximum (offered maximum, lowered to the chosen forecast). The
-    dispatched MW is the mean TOTALCLEARED of the interval's non-intervention
-    results. Per (DUID, date): intervals offered, usable MW summed over them,
-    dispatched MW summed over them (missing as 0), and their ratio.
+    """Daily share of each unit's offered capacity that was dispatched.
+
+    Offered is the sum of the capped band volumes of an interval, over all
+    offer versions; cleared is the sum of its dispatch results. Only intervals
+    with both count.
     """
-    md = MarketData(spark, folder)
-    offers = latest_offer_per_interval(spark, folder)
-    chosen = best_forecast(md.filtered("intermittent_forecast").where(F.col("timestamp").isNotNull())).select(
-        "DUID", "timestamp", "FORECAST_POE50"
-    )
-    usable_max = effective_max(F.col("FORECAST_POE50"), F.col("MAXAVAIL"))
-    offered = offers.join(chosen, ["DUID", "timestamp"], "left").withColumn(
-        "usable", F.when(usable_max.isNull(), F.col("total_avail")).otherwise(F.least(F.col("total_avail"), usable_max))
-    )
-    dispatched = (
-        md.filtered("unit_solution", keep=("INTERVENTION",))
-        .where(F.col("timestamp").isNotNull() & (F.col("INTERVENTION") == 0))
-        .groupBy("DUID", "timestamp")
-        .agg(F.avg("TOTALCLEARED").alias("cleared"))
-    )
-    per_interval = offered.join(dispatched, ["DUID", "timestamp"], "left")
-    return per_interval.groupBy("DUID", market_date("timestamp").alias("date")).agg(
-        F.count(F.lit(1)).alias("intervals"),
-        F.sum("usable").alias("offered_mw"),
-        F.sum(F.coalesce(F.col("cleared"), F.lit(0.0))).alias("dispatched_mw"),
-    ).withColumn("utilisation", F.col("dispatched_mw") / F.nullif(F.col("offered_mw"), F.lit(0.0)))
-
-
-_LATEST_BODY = LATEST_OFFER_PER_INTERVAL_SQL[len(f"WITH {UNIT_MAP_CTE},\n"):]
-
-UNIT_OFFER_UTILISATION_SQL = (
-    with_views("intermittent_forecast", "unit_solution", extra=(BEST_FORECAST_CTE,))
-    + ",\n"
-    + _LATEST_BODY.replace(
-        "\nSELECT DUID, timestamp, REGIONID, OFFERDATETIME, MAXAVAIL, total_avail FROM (",
-        ",\nlo AS (SELECT DUID, timestamp, MAXAVAIL, total_avail FROM (",
-        1,
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0.0))
+    offered = cap_top_band_query(spark, folder).groupBy("DUID", "timestamp").agg(total("MW").alias("offered"))
+    dispatched = MarketData(spark, folder).filtered("unit_solution").groupBy("DUID", "timestamp").agg(total("TOTALCLEARED").alias("cleared"))
+    return offered.join(dispatched, ["DUID", "timestamp"]).groupBy("DUID", market_date("timestamp").alias("date")).agg(
+        F.count("*").alias("intervals"),
+        F.avg("offered").alias("mean_offered"),
+        F.avg("cleared").alias("mean_cleared"),
+        (F.sum("cleared") / F.nullif(F.sum("offered"), F.lit(0.0))).alias("utilisation"),
     )
-    + f"""),
-us AS (
-  SELECT u.DUID, u.timestamp, avg(u.TOTALCLEARED) AS cleared
-  FROM (SELECT trim(DUID) AS DUID, {interval_ts_sql("DISPATCHINTERVAL", 245)} AS timestamp, {nn("TOTALCLEARED")} AS TOTALCLEARED, INTERVENTION
-        FROM unit_solution) u
-  WHERE u.timestamp IS NOT NULL AND u.INTERVENTION = 0 GROUP BY ALL),
-pi AS (
-  SELECT lo.DUID, lo.timestamp,
-         CASE WHEN e IS NULL THEN lo.total_avail ELSE least(lo.total_avail, e) END AS usable, us.cleared
-  FROM (SELECT lo.*, CASE WHEN lo.MAXAVAIL IS NULL THEN NULL WHEN fc.FORECAST_POE50 IS NULL THEN lo.MAXAVAIL
-                          ELSE least(fc.FORECAST_POE50, lo.MAXAVAIL) END AS e
-        FROM lo LEFT JOIN fc ON lo.DUID = fc.DUID AND lo.timestamp = fc.timestamp) lo
-  LEFT JOIN us ON lo.DUID = us.DUID AND lo.timestamp = us.timestamp)
-SELECT DUID, CAST(timestamp AS DATE) AS date, count(*) AS intervals, sum(usable) AS offered_mw,
-       sum(coalesce(cleared, 0)) AS dispatched_mw, sum(coalesce(cleared, 0)) / nullif(sum(usable), 0) AS utilisation
-FROM pi GROUP BY ALL"""
-)

@@ -18,6 +18,7 @@ shuffle is needed to write.
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -26,17 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bidlake.operators.rules import RULES, MissingColumnsError, apply_rule, bad_timestamp_counts
-from bidlake.operators.sizing import broadcast_if_small
 from bidlake.plans.market import MarketData
 from bidlake.plans.sql_views import interval_ts_sql, ts_sql
 from bidlake.plans.storage import work_dir
+from bidlake.sources.files import delete_own, exists
 from bidlake.sources.tables import RAW_TABLES, table_path
 
-# File lists up to this length are broadcast to select a run's rows.
-MAX_BROADCAST_FILES = 1_000_000
-# File lists up to this length prune the read-back of written partitions by an IN list.
-MAX_PRUNING_LIST = 10_000
-
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -53,14 +49,10 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def _exists(path: str) -> bool:
-    return "://" in path or os.path.exists(path)
-
-
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     """The processed-file ledger (empty when the job never ran)."""
     path = os.path.join(out_dir, "_ledger")
-    if not _exists(path):
+    if not exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path).select("table_name", "FILE_NAME", "rows_written")
 
@@ -69,7 +61,7 @@ def bad_row_report(md: MarketData, tables: list[str] | None = None) -> DataFrame
     """Per raw table, file and timestamp source column: unreadable timestamps among kept rows."""
     parts = []
     for name in tables or list(RAW_TABLES):
-        if not _exists(table_path(md.folder, name)):
+        if not exists(md.spark, table_path(md.spark, md.folder, name)):
             continue
         counts = bad_timestamp_counts(md.raw(name), RULES[name])
         if counts is not None:
@@ -82,23 +74,19 @@ def run_filtering(
     raw_dir: str,
     out_dir: str,
     tables: list[str] | None = None,
-    max_files: int | None = None,
     parallel_tables: int = 4,
 ) -> DataFrame:
     """Filter every raw table of `raw_dir` into `out_dir`, skipping files already in the ledger.
 
-    `tables` restricts the run to some raw tables; `max_files` processes at
-    most that many pending files per table (the rest wait for the next run).
+    `tables` restricts the run to some raw tables.
     Returns the ledger after the run.
     """
     md = MarketData(spark, raw_dir)
-    names = [n for n in (tables or list(RAW_TABLES)) if _exists(table_path(raw_dir, n))]
-    if any(RULES[n].enrich for n in names):
-        md.checked_map
+    names = [n for n in (tables or list(RAW_TABLES)) if exists(spark, table_path(spark, raw_dir, n))]
     # Tables are independent (each has its own output, ledger and side-output folders),
     # so their jobs run concurrently and share the cluster.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_tables, len(names) or 1))) as pool:
-        for future in [pool.submit(_filter_table, spark, md, out_dir, n, max_files) for n in names]:
+        for future in [pool.submit(_filter_table, spark, md, out_dir, n) for n in names]:
             future.result()
     return read_ledger(spark, out_dir)
 
@@ -108,45 +96,41 @@ def _table_folder(out_dir: str, kind: str, name: str) -> str:
     return os.path.join(out_dir, kind, f"table_name={name}")
 
 
-def _filter_table(spark: SparkSession, md: MarketData, out_dir: str, name: str, max_files: int | None) -> None:
+def _filter_table(spark: SparkSession, md: MarketData, out_dir: str, name: str) -> None:
     """One table's share of a filter run: pick pending files, write them, then record them."""
-    rule = RULES[name]
     raw = md.raw(name)
     done = read_ledger(spark, out_dir).where(F.col("table_name") == name).select("FILE_NAME")
-    todo = raw.select("FILE_NAME").distinct().join(broadcast_if_small(done), "FILE_NAME", "left_anti")
-    if max_files is not None:
-        todo = todo.orderBy("FILE_NAME").limit(max_files)
-    # Fix the file list of this run before any output or ledger changes (one name per source file).
-    files = [r["FILE_NAME"] for r in todo.collect()]
-    if not files:
-        return
-    files_df = spark.createDataFrame([(f,) for f in files], "FILE_NAME string")
-    # The run's file list is known on the Spark driver: one name per source file.
-    if len(files) <= MAX_BROADCAST_FILES:
-        files_df = F.broadcast(files_df)
-    pending = raw.join(files_df, "FILE_NAME", "left_semi")
+    # Fix the files of this run before any output or ledger changes.
+    plan = os.path.join(out_dir, "_runs", uuid.uuid4().hex)
+    raw.select("FILE_NAME").distinct().join(done, "FILE_NAME", "left_anti").write.parquet(plan)
+    files = spark.read.schema("FILE_NAME string").parquet(plan)
+    if not files.isEmpty():
+        _filter_files(raw.join(files, "FILE_NAME", "left_semi"), files, md, out_dir, name)
+    delete_own(spark, plan)
+
+
+def _write_by_file(rows: DataFrame, path: str) -> None:
+    """Write rows into a folder per source file; a file that is written again replaces its earlier rows."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("FILE_NAME").parquet(path)
+
+
+def _filter_files(pending: DataFrame, files: DataFrame, md: MarketData, out_dir: str, name: str) -> None:
+    """Write the kept rows and the bad-row counts of the pending files, then record the files."""
+    rule = RULES[name]
     try:
-        kept = apply_rule(pending, rule, checked_map=md.checked_map if rule.enrich else None, keep=("FILE_NAME",))
+        kept = apply_rule(pending, rule, unit_map=md.unit_map if rule.enrich else None, keep=("FILE_NAME",))
     except MissingColumnsError as err:
-        files_df.select("FILE_NAME", F.lit(str(err)).alias("reason")).write.mode("append").parquet(
-            _table_folder(out_dir, "_quarantine", name)
-        )
+        _write_by_file(files.select("FILE_NAME", F.lit(str(err)).alias("reason")), _table_folder(out_dir, "_quarantine", name))
         return
     target = os.path.join(out_dir, name)
-    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("FILE_NAME").parquet(target)
-    written = spark.read.parquet(target)
-    # Read back only this run's partitions: a static IN list prunes partition folders.
-    if len(files) <= MAX_PRUNING_LIST:
-        written = written.where(F.col("FILE_NAME").isin(files))
-    counts = (
-        written.join(files_df, "FILE_NAME", "left_semi")
-        .groupBy("FILE_NAME")
-        .agg(F.count(F.lit(1)).alias("rows_written"))
-    )
-    counts.write.mode("append").parquet(_table_folder(out_dir, "_ledger", name))
+    _write_by_file(kept, target)
     bad = bad_timestamp_counts(pending, rule)
     if bad is not None:
-        bad.drop("table_name").write.mode("append").parquet(_table_folder(out_dir, "_bad_rows", name))
+        _write_by_file(bad.drop("table_name"), _table_folder(out_dir, "_bad_rows", name))
+    written = md.spark.read.parquet(target).join(files, "FILE_NAME", "left_semi")
+    counts = written.groupBy("FILE_NAME").agg(F.count("*").alias("rows_written"))
+    counts.write.mode("append").parquet(_table_folder(out_dir, "_ledger", name))
+
 
 
 def filter_all_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,10 +139,10 @@ def filter_all_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Filter job stopped after one file per table, then resumed; ledger with rows found in output."""
+    """Filter job stopped after the first table, then resumed; ledger with rows found in output."""
     out = work_dir(spark, "filtered_restart")
     tables = ["bid_per_offer", "unit_solution"]
-    run_filtering(spark, folder, out, tables=tables, max_files=1)
+    run_filtering(spark, folder, out, tables=tables[:1])
     ledger = run_filtering(spark, folder, out, tables=tables)
     in_output = reduce(
         DataFrame.unionByName,

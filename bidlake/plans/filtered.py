@@ -19,14 +19,14 @@ def enrich_units_query(spark: SparkSession, folder: str) -> DataFrame:
     """Unit dispatch rows with region and fuel attached from the unit lookup."""
     md = MarketData(spark, folder)
     rows = md.raw("unit_solution").select("SETTLEMENTDATE", "DUID", "INTERVENTION", "TOTALCLEARED")
-    return enrich_units(rows, md.unit_map, checked_map=md.checked_map)
+    return enrich_units(rows, md.unit_map)
 
 
 def filter_rows(md: MarketData, rows: DataFrame, name: str) -> DataFrame:
     """Apply table rule `name` to rows given as a DataFrame (for report tables landed elsewhere)."""
     rule = RULES[name]
     if rule.enrich and "DUID" in rows.columns:
-        return apply_rule(rows, rule, checked_map=md.checked_map)
+        return apply_rule(rows, rule, unit_map=md.unit_map)
     return apply_rule(rows, rule)
 
 

@@ -29,33 +29,14 @@ from bidlake.sources.reports import (
     parse_rows_long,
     split_sections,
 )
-from bidlake.operators.sizing import broadcast_if_small
 from bidlake.plans.storage import work_dir
+from bidlake.sources.files import delete_own, exists, list_folders
 from bidlake.sources.tables import read_raw
 
 CATALOG_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("table_name", T.StringType())])
 SUMMARY_COLUMNS = ["table_name", "archive_date", "archives", "members", "data_rows"]
 
 
-def _exists(path: str) -> bool:
-    return "://" in path or os.path.exists(path)
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this job created earlier in the same run."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of `path` (any Hadoop file system)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
-
-
 def _column_name(name: str) -> str:
     """Header text as a Parquet-safe column name."""
     cleaned = "".join("_" if ch in " ,;{}()\n\t=" else ch for ch in name)
@@ -89,31 +70,26 @@ def parse_report_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_catalog(spark: SparkSession, out_dir: str) -> DataFrame:
     path = os.path.join(out_dir, "_catalog")
-    if not _exists(path):
+    if not exists(spark, path):
         return spark.createDataFrame([], CATALOG_SCHEMA)
     return spark.read.schema(CATALOG_SCHEMA).parquet(path)
 
 
 def update_catalog(spark: SparkSession, out_dir: str, found: DataFrame) -> DataFrame:
-    """Merge newly found (dataset, table_name) pairs; rewrite the stored set only when it grew."""
+    """Merge newly found (dataset, table_name) pairs; append those not stored yet."""
     stored = read_catalog(spark, out_dir)
     new = found.select("dataset", "table_name").distinct().join(stored, ["dataset", "table_name"], "left_anti")
     if new.limit(1).count() > 0:
-        merged = stored.unionByName(new).distinct()
-        target = os.path.join(out_dir, f"_catalog_{uuid.uuid4().hex[:8]}")
-        merged.write.parquet(target)
-        # Swap in the new version: the stored set is small and written whole.
-        path = os.path.join(out_dir, "_catalog")
-        spark.read.parquet(target).write.mode("overwrite").parquet(path)
-        _delete_own(spark, target)
+        new.write.mode("append").parquet(os.path.join(out_dir, "_catalog"))
     return read_catalog(spark, out_dir)
 
 
 def _finished(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = os.path.join(out_dir, "_finished_dates")
-    if not _exists(path):
-        return spark.createDataFrame([], "archive_date string")
-    return spark.read.schema("archive_date string").parquet(path)
+    """The archives whose rows are stored, as recorded at the end of each run."""
+    path = os.path.join(out_dir, "_finished_archives")
+    if not exists(spark, path):
+        return spark.createDataFrame([], "ARCHIVE string")
+    return spark.read.schema("ARCHIVE string").parquet(path)
 
 
 SUMMARY_SCHEMA = "table_name string, archives bigint, members bigint, data_rows bigint, archive_date string"
@@ -126,7 +102,7 @@ def written_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     date with the tables themselves, so reporting never rescans raw tables.
     """
     path = os.path.join(out_dir, "_summary")
-    if not _exists(path):
+    if not exists(spark, path):
         return spark.createDataFrame([], "table_name string, archive_date string, archives bigint, members bigint, data_rows bigint")
     return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(*SUMMARY_COLUMNS)
 
@@ -136,16 +112,20 @@ def ingest_archives(
 ) -> DataFrame:
     """Ingest report lines into `out_dir`; returns the per (table, date) summary of what is stored.
 
-    `dates` limits the run to some archive dates; dates recorded as finished
-    are skipped unless `rewrite`.
+    `dates` limits the run to some archive dates. Dates whose archives are all
+    recorded as finished are skipped unless `rewrite`; a date with an archive
+    that arrived later is written anew from all its lines, so `lines` holds
+    the earlier archives too.
     """
     dated = lines.withColumn("archive_date", archive_date(F.col("ARCHIVE"))).where(F.col("archive_date").isNotNull())
     if dates is not None:
         dated = dated.where(F.col("archive_date").isin(list(dates)))
+    archives = dated.select("archive_date", "ARCHIVE").distinct()
     if not rewrite:
-        dated = dated.join(broadcast_if_small(_finished(spark, out_dir)), "archive_date", "left_anti")
+        archives = archives.join(_finished(spark, out_dir), "ARCHIVE", "left_anti")
     # Dates of this run, fixed before anything is written (one value per archive date).
-    run_dates = [r["archive_date"] for r in dated.select("archive_date").distinct().collect()]
+    run_dates = [r["archive_date"] for r in archives.select("archive_date").distinct().collect()]
+    dated = dated.where(F.col("archive_date").isin(run_dates))
     if run_dates:
         stage = os.path.join(out_dir, "_staging", uuid.uuid4().hex[:12])
         rows = data_lines(dated.drop("archive_date")).withColumn("archive_date", archive_date(F.col("ARCHIVE")))
@@ -190,10 +170,8 @@ def ingest_archives(
         )
         found = staged.select(dataset_name(F.col("ARCHIVE")).alias("dataset"), "table_name")
         update_catalog(spark, out_dir, found)
-        _delete_own(spark, stage)
-        spark.createDataFrame([(d,) for d in run_dates], "archive_date string").write.mode("append").parquet(
-            os.path.join(out_dir, "_finished_dates")
-        )
+        delete_own(spark, stage)
+        dated.select("ARCHIVE").distinct().write.mode("append").parquet(os.path.join(out_dir, "_finished_archives"))
     return written_summary(spark, out_dir)
 
 
@@ -216,8 +194,8 @@ def ingested_dates(spark: SparkSession, out_dir: str) -> DataFrame:
     """Archive dates present as partitions of any ingested raw table (folder listing only)."""
     tables_dir = os.path.join(out_dir, "tables")
     found = set()
-    for table in _list_dirs(spark, tables_dir):
-        for part in _list_dirs(spark, os.path.join(tables_dir, table)):
+    for table in list_folders(spark, tables_dir):
+        for part in list_folders(spark, os.path.join(tables_dir, table)):
             if part.startswith("archive_date="):
                 found.add(part.split("=", 1)[1])
     return spark.createDataFrame([(d,) for d in sorted(found)], "archive_date string")

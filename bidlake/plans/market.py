@@ -12,20 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlake.functions.columns import trimmed
 from bidlake.functions.timecols import day_start, parse_market_ts
 from bidlake.operators.enrich import load_unit_map
 from bidlake.operators.rules import RULES, apply_rule, window_prefilter
-from bidlake.operators.sizing import broadcast_if_small
 from bidlake.sources.tables import read_raw
 
 
-# Size-check verdicts of unit lookups per (application, folder). A verdict only
-# chooses broadcast or shuffle for the lookup join, never changes results, and
-# the lookup (one row per registered unit) cannot outgrow the bound within one
-# application, so it is checked once per folder.
-_MAP_VERDICTS: dict[tuple[str, str], bool] = {}
-
-
 class MarketData:
     """Raw and filtered tables of one dataset folder."""
 
@@ -33,8 +26,6 @@ class MarketData:
         self.spark = spark
         self.folder = folder
         self._unit_map: DataFrame | None = None
-        self._checked_map: DataFrame | None = None
-        self._map_small = False
         self._bounds = None
 
     def raw(self, name: str) -> DataFrame:
@@ -46,22 +37,12 @@ class MarketData:
             self._unit_map = load_unit_map(self.raw("unit_map"))
         return self._unit_map
 
-    @property
-    def checked_map(self) -> DataFrame:
-        if self._checked_map is None:
-            key = (self.spark.sparkContext.applicationId, self.folder)
-            if key not in _MAP_VERDICTS:
-                _MAP_VERDICTS[key] = broadcast_if_small(self.unit_map) is not self.unit_map
-            self._map_small = _MAP_VERDICTS[key]
-            self._checked_map = F.broadcast(self.unit_map) if self._map_small else self.unit_map
-        return self._checked_map
-
     def filtered(self, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
         """Rule output of raw table `name` (see `bidlake.operators.rules.RULES`)."""
         rule = RULES[name]
         raw = self.raw(name)
         if rule.enrich and "DUID" in raw.columns:
-            return apply_rule(raw, rule, checked_map=self.checked_map, keep=keep)
+            return apply_rule(raw, rule, unit_map=self.unit_map, keep=keep)
         return apply_rule(raw, rule, keep=keep)
 
     def in_window(self, name: str, start: dt.datetime, end: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -73,7 +54,7 @@ class MarketData:
         rule = RULES[name]
         raw = self.raw(name).where(window_prefilter(rule, start, end))
         if rule.enrich and "DUID" in raw.columns:
-            rows = apply_rule(raw, rule, checked_map=self.checked_map, keep=keep)
+            rows = apply_rule(raw, rule, unit_map=self.unit_map, keep=keep)
         else:
             rows = apply_rule(raw, rule, keep=keep)
         return rows.where((F.col("timestamp") >= ntz(start)) & (F.col("timestamp") < ntz(end)))
@@ -82,18 +63,10 @@ class MarketData:
         """(DUID, FuelType) of units seen in unit dispatch results.
 
         Equal to the distinct pairs of the filtered dispatch results for every
-        unit the lookup knows (an unknown unit has no fuel either way). It is a
-        subset of the size-checked lookup, so it is broadcast without another
-        count.
+        unit the lookup knows (an unknown unit has no fuel either way).
         """
-        seen = self.raw("unit_solution").select(F.trim(F.col("DUID")).alias("DUID")).distinct()
-        known = self.unit_map.join(seen, "DUID", "left_semi").select("DUID", "FuelType")
-        return F.broadcast(known) if self.map_is_small else known
-
-    @property
-    def map_is_small(self) -> bool:
-        self.checked_map
-        return self._map_small
+        seen = self.raw("unit_solution").select(trimmed("DUID").alias("DUID")).distinct()
+        return self.unit_map.join(seen, "DUID", "left_semi").select("DUID", "FuelType")
 
     def date_bounds(self) -> DataFrame:
         """One row: first and last day (00:00) covered by the daily price offers.

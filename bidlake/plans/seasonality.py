@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.functions.columns import band_columns
-from bidlake.functions.timecols import floor_minutes, market_date, time_of_day_label, time_of_day_minutes
+from bidlake.functions.timecols import floor_minutes, market_date, time_of_day_label
 from bidlake.operators.cap import cap_top_band_wide
 from bidlake.operators.forecast import best_forecast, effective_max
 from bidlake.plans.market import MarketData, closed_range, to_date
@@ -132,10 +132,8 @@ class Season:
 
 
 def tod_profile(series: DataFrame, ts: str, value: str) -> DataFrame:
-    """Mean of `value` by time of day across all days of a series (nulls ignored)."""
-    return series.groupBy(time_of_day_label(ts).alias("tod"), time_of_day_minutes(ts).alias("minute_of_day")).agg(
-        F.avg(value).alias("mean_value"), F.countDistinct(market_date(ts)).alias("days")
-    )
+    """Mean of `value` by time of day over a series, and the number `n` of its values; nulls are left out of both."""
+    return series.groupBy(time_of_day_label(ts).alias("tod")).agg(F.avg(value).alias("value"), F.count(value).alias("n"))
 
 
 def daily_offer_price(spark: SparkSession, folder: str, region=None, start=None, end=None) -> DataFrame:
@@ -280,8 +278,7 @@ TRIMMED_AVAILABILITY_SQL = with_views(
 
 
 def _tod(series_sql: str, ts: str, value: str) -> str:
-    return f"""SELECT strftime({ts}, '%H:%M') AS tod, CAST(hour({ts}) * 60 + minute({ts}) AS INTEGER) AS minute_of_day,
-       avg({value}) AS mean_value, count(DISTINCT CAST({ts} AS DATE)) AS days
+    return f"""SELECT strftime({ts}, '%H:%M') AS tod, avg({value}) AS value, count({value}) AS n
 FROM ({series_sql}) GROUP BY ALL"""
 
 

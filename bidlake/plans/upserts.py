@@ -26,8 +26,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlake.functions.columns import trimmed
 from bidlake.functions.timecols import market_date
 from bidlake.operators.enrich import load_unit_map
+from bidlake.sources.files import delete_own, exists
 
 FORECAST_KEYS = ("DUID", "timestamp")
 
@@ -60,12 +62,7 @@ def merge_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def _current(spark: SparkSession, table_dir: str) -> str | None:
     marker = os.path.join(table_dir, "_current")
-    if not os.path.exists(marker) and "://" not in table_dir:
-        return None
-    try:
-        return spark.read.parquet(marker).first()["version"]
-    except Exception:
-        return None
+    return spark.read.parquet(marker).first()["version"] if exists(spark, marker) else None
 
 
 def _publish(spark: SparkSession, table_dir: str, df: DataFrame) -> str:
@@ -75,17 +72,6 @@ def _publish(spark: SparkSession, table_dir: str, df: DataFrame) -> str:
     return version
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this merge created."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
 def upsert_forecasts(spark: SparkSession, table_dir: str, new_forecasts: DataFrame) -> DataFrame:
     """Merge newly arrived filtered forecasts into the stored summary; returns the chosen forecasts.
 
@@ -100,7 +86,7 @@ def upsert_forecasts(spark: SparkSession, table_dir: str, new_forecasts: DataFra
     dates = [r[0] for r in incoming.select(market_date("timestamp").alias("d")).distinct().collect()]
     if not dates:
         return chosen_forecasts(spark, table_dir)
-    if _fs_exists(spark, state):
+    if exists(spark, state):
         stored = spark.read.parquet(state).where(F.col("date").isin(dates)).drop("date")
         merged = merge_summaries(stored, incoming)
     else:
@@ -114,7 +100,7 @@ def upsert_forecasts(spark: SparkSession, table_dir: str, new_forecasts: DataFra
         .partitionBy("date")
         .parquet(state)
     )
-    _delete_own(spark, stage)
+    delete_own(spark, stage)
     return chosen_forecasts(spark, table_dir)
 
 
@@ -133,7 +119,7 @@ def chosen_forecasts(spark: SparkSession, table_dir: str) -> DataFrame:
 def upsert_unit_lines(spark: SparkSession, table_dir: str, new_lines: DataFrame) -> DataFrame:
     """Merge newly arrived registration lines (line_no, DUID, REGIONID, FuelType) into the lookup."""
     incoming = new_lines.select(
-        F.trim("DUID").alias("DUID"), F.trim("REGIONID").alias("REGIONID"), F.trim("FuelType").alias("FuelType"), "line_no"
+        trimmed("DUID").alias("DUID"), trimmed("REGIONID").alias("REGIONID"), trimmed("FuelType").alias("FuelType"), "line_no"
     )
     cur = _current(spark, table_dir)
     both = incoming if cur is None else spark.read.parquet(cur).unionByName(incoming)
@@ -141,4 +127,4 @@ def upsert_unit_lines(spark: SparkSession, table_dir: str, new_lines: DataFrame)
         both.groupBy("DUID").agg(F.min("line_no").alias("line_no")), "DUID"
     )
     _publish(spark, table_dir, merged.select("line_no", "DUID", "REGIONID", "FuelType"))
-    return spark.read.parquet(_current(spark, table_dir)).select("DUID", "REGIONID", "FuelType")
+    return spark.read.parquet(_current(spark, table_dir)).select("DUID", "REGIONID", "FuelType", "line_no")

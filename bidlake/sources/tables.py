@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidlake.sources.files import exists
+
 # Raw table name -> market report table it holds.
 RAW_TABLES = {
     "bid_day_offer": "BIDDAYOFFER_D",
@@ -25,14 +27,12 @@ RAW_TABLES = {
 }
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Path of raw table `name` inside a dataset folder."""
-    for candidate in (os.path.join(folder, f"{name}.parquet"), os.path.join(folder, name)):
-        if "://" in folder or os.path.exists(candidate):
-            return candidate
-    return os.path.join(folder, f"{name}.parquet")
+    own = os.path.join(folder, name)
+    return own if exists(spark, own) else f"{own}.parquet"
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazily open raw table `name` of a dataset folder."""
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(spark, folder, name))

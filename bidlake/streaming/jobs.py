@@ -33,7 +33,7 @@ WIND = "Wind - Wind"
 
 def raw_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw table `name` of a dataset folder as a stream of its Parquet files."""
-    path = table_path(folder, name)
+    path = table_path(spark, folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -49,7 +49,7 @@ def filtered_stream(spark: SparkSession, folder: str, name: str, keep: tuple[str
     md = MarketData(spark, folder)
     raw = raw_stream(spark, folder, name)
     if rule.enrich:
-        return apply_rule(raw, rule, checked_map=md.checked_map, keep=keep)
+        return apply_rule(raw, rule, unit_map=md.unit_map, keep=keep)
     return apply_rule(raw, rule, keep=keep)
 
 
@@ -124,20 +124,20 @@ def stream_renewable_bins(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# A half hour counts as a price spike when any of its dispatch prices reaches this level ($/MWh).
+# A dispatch price of this level ($/MWh) or more is a spike.
 SPIKE_PRICE = 300.0
 
 
 def stream_rrp_window_stats(spark: SparkSession, folder: str, spike_price: float = SPIKE_PRICE) -> DataFrame:
-    """Half-hourly regional price statistics from streamed dispatch results, with a spike flag."""
+    """Half-hourly regional price statistics from streamed dispatch results, with the number of price spikes."""
     base = work_dir(spark, "stream_rrp")
-    rows = filtered_stream(spark, folder, "dispatch_region").where(F.col("timestamp").isNotNull())
+    rows = filtered_stream(spark, folder, "dispatch_region").where(F.col("timestamp").isNotNull() & F.col("RRP").isNotNull())
     agg = rows.groupBy("REGIONID", _half_hour().alias("w")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("RRP").alias("mean_rrp"),
-        F.min("RRP").alias("min_rrp"),
         F.max("RRP").alias("max_rrp"),
-        F.count(F.when(F.col("RRP") >= spike_price, 1)).alias("spike_intervals"),
+        F.min("RRP").alias("min_rrp"),
+        F.count_if(F.col("RRP") >= spike_price).alias("spikes"),
     )
     out = os.path.join(base, "out")
     _complete_to_table(agg, out, os.path.join(base, "checkpoint"))
@@ -146,10 +146,9 @@ def stream_rrp_window_stats(spark: SparkSession, folder: str, spike_price: float
         F.col("w.start").cast("timestamp_ntz").alias("window_start"),
         "n",
         "mean_rrp",
-        "min_rrp",
         "max_rrp",
-        "spike_intervals",
-        (F.col("spike_intervals") > 0).alias("spike"),
+        "min_rrp",
+        "spikes",
     )
 
 
@@ -170,9 +169,3 @@ STREAM_RENEWABLE_BINS_SQL = with_views("unit_solution") + f"""SELECT REGIONID, {
        coalesce(sum(CASE WHEN FuelType = 'Solar - Solar' THEN TOTALCLEARED END), 0) AS solar,
        coalesce(sum(CASE WHEN FuelType = 'Wind - Wind' THEN TOTALCLEARED END), 0) AS wind
 FROM f_unit_solution WHERE timestamp IS NOT NULL AND FuelType IN ('Solar - Solar', 'Wind - Wind') GROUP BY ALL"""
-
-STREAM_RRP_WINDOW_STATS_SQL = with_views("dispatch_region") + f"""SELECT REGIONID, {_BIN} AS window_start, count(*) AS n,
-       avg(RRP) AS mean_rrp, min(RRP) AS min_rrp, max(RRP) AS max_rrp,
-       count(CASE WHEN RRP >= {SPIKE_PRICE} THEN 1 END) AS spike_intervals,
-       count(CASE WHEN RRP >= {SPIKE_PRICE} THEN 1 END) > 0 AS spike
-FROM f_dispatch_region WHERE timestamp IS NOT NULL GROUP BY ALL"""

@@ -49,7 +49,12 @@ def test_ledger_retries_empty_files_and_skips_done_ones(spark):
 def test_restart_rewrites_half_written_file(spark):
     folder = data_dir("sf0.001")
     out = _scratch()
-    filter_job.run_filtering(spark, folder, out, tables=["unit_solution"], max_files=1)
+    # The first run sees only one of the files.
+    raw, rows = _scratch(), MarketData(spark, folder).raw("unit_solution")
+    only = rows.agg(F.min("FILE_NAME")).first()[0]
+    rows.where(F.col("FILE_NAME") == only).write.parquet(os.path.join(raw, "unit_solution.parquet"))
+    MarketData(spark, folder).raw("unit_map").write.parquet(os.path.join(raw, "unit_map.parquet"))
+    filter_job.run_filtering(spark, raw, out, tables=["unit_solution"])
     first = {r["FILE_NAME"] for r in filter_job.read_ledger(spark, out).collect()}
     all_files = {r[0] for r in MarketData(spark, folder).raw("unit_solution").select("FILE_NAME").distinct().collect()}
     pending = sorted(all_files - first)[0]

@@ -23,7 +23,7 @@ def _plan(spark, build, large_sides: bool = False) -> str:
 
 
 def test_filter_is_map_only_with_broadcast_lookup(spark):
-    plan = _plan(spark, lambda: filtered.filter_bid_per_offer(spark, data_dir("sf0.001")), large_sides=True)
+    plan = _plan(spark, lambda: filtered.filter_bid_per_offer(spark, data_dir("sf0.001")))
     # The only shuffle is the small unit lookup's first-line-wins window; the offers never shuffle.
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
     assert "BroadcastHashJoin" in plan

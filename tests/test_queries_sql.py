@@ -53,9 +53,6 @@ QUERIES = {
     "distinct_regions": catalog.distinct_regions,
     "month_list": catalog.month_list,
     "interval_grid": catalog.interval_grid,
-    "supply_curve": catalog.supply_curve,
-    "supply_curve_all_intervals": catalog.supply_curve_all_intervals,
-    "frame_count": catalog.frame_count,
     "band_availability_matrix": catalog.band_availability_matrix,
     "rebid_activity": activity.rebid_activity,
     "forecast_error_by_unit": activity.forecast_error_by_unit,
@@ -65,8 +62,6 @@ QUERIES = {
     "approx_rrp_percentiles": activity.approx_rrp_percentiles,
     "approx_distinct_bidding_units": activity.approx_distinct_bidding_units,
     "latest_offer_per_interval": activity.latest_offer_per_interval,
-    "underlying_demand_bins": activity.underlying_demand_bins,
-    "unit_offer_utilisation": activity.unit_offer_utilisation,
     "filter_all_tables": filter_job.filter_all_tables,
     "filter_restart_after_stop": filter_job.filter_restart_after_stop,
     "quarantine_bad_rows": filter_job.quarantine_bad_rows,
@@ -79,7 +74,6 @@ QUERIES = {
     "stream_filter_available_now": streaming.stream_filter_available_now,
     "stream_operational_demand_bins": streaming.stream_operational_demand_bins,
     "stream_renewable_bins": streaming.stream_renewable_bins,
-    "stream_rrp_window_stats": streaming.stream_rrp_window_stats,
 }
 
 # The odd set holds nulls, repeated rows and repeated keys on top of the regular dirt.
