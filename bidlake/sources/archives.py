@@ -3,9 +3,9 @@
 `read_archives` reads archives with the `binaryFile` source (one row per
 archive) and unpacks them on the executors with `mapInPandas`: CSV members
 become (ARCHIVE, MEMBER, LINE_NO, LINE) rows; inner zips are opened in place
-(their members named `INNER_<n>.zip/<member>` by the inner zip's name) down
-to `max_depth` levels. A zip is not splittable, so one archive is unpacked by
-one task, streaming its lines out in bounded batches.
+(their members named `INNER_<n>.zip/<member>` by the inner zip's name),
+however deep they lie. A zip is not splittable, so one archive is unpacked by
+one task, which holds one member at a time.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import io
 import os
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -39,21 +40,27 @@ def _member_lines(data: bytes) -> Iterator[str]:
         yield piece[:-1] if piece.endswith("\r") else piece
 
 
-def _walk(zf: zipfile.ZipFile, prefix: str, depth: int, max_depth: int) -> Iterator[tuple[str, bytes]]:
+def _walk(zf: zipfile.ZipFile, prefix: str, broken: list[str]) -> Iterator[tuple[str, bytes]]:
+    """Name and content of every CSV member, inner zips of any depth included; unreadable members go to `broken`."""
     for info in zf.infolist():
-        if info.is_dir():
+        name = f"{prefix}{info.filename}"
+        kind = name.lower().rpartition(".")[2]
+        if info.is_dir() or kind not in ("zip", "csv"):
             continue
-        name = info.filename
-        lower = name.lower()
-        if lower.endswith(".zip"):
-            if depth < max_depth:
-                with zipfile.ZipFile(io.BytesIO(zf.read(info))) as inner:
-                    yield from _walk(inner, f"{prefix}{name}/", depth + 1, max_depth)
-        elif lower.endswith(".csv"):
-            yield f"{prefix}{name}", zf.read(info)
+        try:
+            data = zf.read(info)
+            inner = zipfile.ZipFile(io.BytesIO(data)) if kind == "zip" else None
+        except (zipfile.BadZipFile, zlib.error, EOFError):
+            broken.append(name)
+            continue
+        if inner is None:
+            yield name, data
+        else:
+            with inner:
+                yield from _walk(inner, f"{name}/", broken)
 
 
-def _unpack(max_depth: int, sections: bool):
+def _unpack(sections: bool):
     columns = COLUMNS + (["header_line_no"] if sections else [])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -63,7 +70,7 @@ def _unpack(max_depth: int, sections: bool):
                 if not zipfile.is_zipfile(io.BytesIO(content)):
                     continue
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for member, data in _walk(zf, "", 0, max_depth):
+                    for member, data in _walk(zf, "", []):
                         buf: list[tuple] = []
                         header = None
                         for i, line in enumerate(_member_lines(data), start=1):
@@ -84,7 +91,7 @@ def _unpack(max_depth: int, sections: bool):
 
 
 def read_archives(
-    spark: SparkSession, path: str, pattern: str = "*.zip", max_depth: int = 3, sections: bool = False
+    spark: SparkSession, path: str, pattern: str = "*.zip", sections: bool = False
 ) -> DataFrame:
     """Numbered lines of every CSV member of the zip archives under `path`.
 
@@ -94,34 +101,32 @@ def read_archives(
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(path)
     schema = SECTIONED_SCHEMA if sections else LINES_SCHEMA
-    return files.select("path", "content").mapInPandas(_unpack(max_depth, sections), schema)
-
+    return files.select("path", "content").mapInPandas(_unpack(sections), schema)
 
-def _inventory(max_depth: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for path, content in zip(batch["path"], batch["content"]):
-                archive = os.path.basename(path)
-                try:
-                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                        members = [name for name, _ in _walk(zf, "", 0, max_depth)]
-                    rows.append((archive, len(members), None))
-                except zipfile.BadZipFile as err:
-                    rows.append((archive, 0, str(err)))
-            yield pd.DataFrame(rows, columns=["ARCHIVE", "csv_members", "error"])
 
-    return run
+def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for path, content in zip(batch["path"], batch["content"]):
+            archive = os.path.basename(path)
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    broken: list[str] = []
+                    members = sum(1 for _ in _walk(zf, "", broken))
+                rows.append((archive, members, f"unreadable: {', '.join(broken)}" if broken else None))
+            except zipfile.BadZipFile as err:
+                rows.append((archive, 0, str(err)))
+        yield pd.DataFrame(rows, columns=["ARCHIVE", "csv_members", "error"])
 
 
-def archive_inventory(spark: SparkSession, path: str, pattern: str = "*.zip", max_depth: int = 3) -> DataFrame:
+def archive_inventory(spark: SparkSession, path: str, pattern: str = "*.zip") -> DataFrame:
     """One row per archive: how many CSV members it holds (inner zips included) and any read error.
 
-    Archives without CSV members or with a broken zip are reported here and
-    simply yield no lines in `read_archives`, so one bad archive never stops
+    Archives without CSV members and unreadable archives, inner zips and
+    members are reported here and yield no lines in `read_archives`, so one bad archive never stops
     a run.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(path)
     return files.select("path", "content").mapInPandas(
-        _inventory(max_depth), "ARCHIVE string, csv_members int, error string"
+        _inventory, "ARCHIVE string, csv_members int, error string"
     )

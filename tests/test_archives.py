@@ -58,3 +58,21 @@ def test_inventory_reports_empty_and_broken_archives(spark):
     got = {r["ARCHIVE"]: (r["csv_members"], r["error"] is not None) for r in archive_inventory(spark, folder).collect()}
     assert got == {"GOOD_20240315.zip": (2, False), "EMPTY_20240315.zip": (0, False), "BROKEN_20240315.zip": (0, True)}
     assert read_archives(spark, folder).count() == 2
+
+
+def test_deep_inner_zips_are_read_and_broken_ones_reported(spark):
+    from bidlake.sources.archives import archive_inventory
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    name, content = "a.CSV", b"D,1\n"
+    for _ in range(6):
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as zf:
+            zf.writestr(name, content)
+            zf.writestr("BROKEN.zip", b"made up: not zip bytes")
+        name, content = "INNER.zip", packed.getvalue()
+    with open(os.path.join(folder, "REP_20240315.zip"), "wb") as file:
+        file.write(content)
+    assert [r["MEMBER"] for r in read_archives(spark, folder).collect()] == ["INNER.zip/" * 5 + "a.CSV"]
+    row = archive_inventory(spark, folder).first()
+    assert row["csv_members"] == 1 and row["error"].count("BROKEN.zip") == 6
