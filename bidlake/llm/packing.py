@@ -13,6 +13,7 @@ piece finds its place by its number alone and no task sees all pieces.
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -22,33 +23,66 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bidlake.llm.common import gapless_number, map_texts, read_table, stored, texts_of
-from bidlake.llm.tokenizer_files import tokenizer_json
+from bidlake.llm.tokenizer_files import byte_letters, tokenizer_json
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 # Most pieces in a combination that least squares may repeat.
 DEPTH = 8
 # Words whose ids a task remembers before it starts anew, to bound its memory.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+# Marks that may end a word; after a letter or digit they are tokens of their own.
+MARKS = b".,;:!?#*$%&"
+
+
+def word_parts(word: bytes) -> tuple[bytes, bytes]:
+    """A word in lower case and the marks at its end, which the tokenizer treats apart.
+
+    Words that may hold a special token keep their case, and so do those with
+    other than ASCII letters, whose accents may combine differently.
+    """
+    if word.isascii() and b"<|" not in word:
+        word = word.lower()
+    core = word.rstrip(MARKS)
+    return (core, word[len(core) :]) if core[-1:].isalnum() else (word, b"")
 
 
 class WordIds:
-    """Ids of texts under a tokenizer whose tokens never reach across white space, remembered by word."""
+    """Ids of texts under a tokenizer that lowers case and whose tokens never reach across white space, remembered by word."""
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.of: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.of = {b"": b""}
+
+    def learn(self, words: set[bytes]) -> None:
+        """Find the ids of all `words` not seen before; those that differ in case or end marks only are encoded once."""
+        if len(self.of) > REMEMBERED:
+            self.of = {b"": b""}
+        parts = {word: word_parts(word) for word in words.difference(self.of)}
+        others = []
+        for part in set().union(*parts.values()).difference(self.of):
+            text = part.decode()
+            # Latin letters alone are one unit in any case, so the model takes them without the steps before it.
+            if text.isalpha() and max(text) < "\u0250" and (text := text.lower()).isalpha():
+                if not text.isascii():
+                    text = text.encode().decode("latin-1").translate(self.letters)
+                ids = [token.id for token in self.model.tokenize(text)]
+                self.of[part] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(part)
+        for part, coded in zip(others, self.tokenizer.encode_batch_fast([part.decode() for part in others], add_special_tokens=False)):
+            self.of[part] = struct.pack(f"<{len(coded)}I", *coded.ids)
+        for word, (core, marks) in parts.items():
+            self.of[word] = self.of[core] + self.of[marks]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         cut = [text.split() for text in texts]
-        if len(self.of) > REMEMBERED:
-            self.of.clear()
-        new = list(set().union(*cut).difference(self.of))
-        for word, coded in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.of[word] = np.array(coded.ids, "<u4").tobytes()
+        self.learn(set().union(*cut))
         return [b"".join(map(self.of.__getitem__, words)) for words in cut]
 
 

@@ -103,6 +103,19 @@ def test_token_counts_equal_a_search_over_all_cuts():
         assert math.isclose(score(b" " + word, counts.of[word]), best(b" " + word)[0])
 
 
+def test_word_ids_equal_the_tokenizers_library():
+    # Text made up for the test: accents apart from their letters, special tokens in both cases, marks.
+    texts = [
+        "H\u0331a J\u030cx, <|ENDOFTEXT|> <|endoftext|>, A<|endoftext|>b. DON'T. it's... \u00e9, \u0130I, 12,3. a.b,c?!",
+        "'S, rock'n'roll's! ,,, .a. \ufb01x. \u00c5ngstr\u00f6m, \u03a3\u03b1\u03c2, e.\u0301 K, x\u2026, \x1cA\x85b \u00aa \u00bd",
+        "",
+    ]
+    content = tokenizer_json("word_bpe_49k.json")
+    plain = Tokenizer.from_str(content)
+    ids = [np.frombuffer(own, "<u4").tolist() for own in packing.WordIds(content).encode([text.encode() for text in texts])]
+    assert ids == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_packing_fills_sequences_without_loss(spark):
     content = tokenizer_json("word_bpe_49k.json")
     library = Tokenizer.from_str(content)
