@@ -14,7 +14,9 @@ graded by how many such words they hold.
 from __future__ import annotations
 
 import math
+from collections.abc import Set
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +33,11 @@ LENGTHS = (4, 5, 6)
 GRADES = (4, 10)
 
 
-def beginnings(text: bytes) -> list[str]:
+def beginnings(text: bytes, heads: Set[str] | None = None) -> list[str]:
+    """The beginnings of all words, or only of those whose shortest beginning is in `heads`."""
     words = text.lower().decode().split()
+    if heads is not None:
+        words = [word for word in words if word[: LENGTHS[0]] in heads]
     return [word[:n] for n in LENGTHS for word in words if len(word) >= n]
 
 
@@ -43,10 +48,15 @@ class SeverityModel:
     weights: dict[str, float]
     thresholds: tuple[float, ...]
 
+    @cached_property
+    def heads(self) -> frozenset[str]:
+        """The shortest beginnings of the terms; most words have none of them and end there."""
+        return frozenset(term[: LENGTHS[0]] for term in self.weights)
+
     def chances(self, text: bytes) -> list[float]:
         """The chance of each grade from 1 on, or a higher one."""
         held: dict[str, int] = {}
-        for term in beginnings(text):
+        for term in beginnings(text, self.heads):
             if term in self.weights:
                 held[term] = held.get(term, 0) + 1
         place = sum(self.weights[term] * math.log1p(times) for term, times in sorted(held.items()))
