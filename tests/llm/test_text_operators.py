@@ -186,6 +186,25 @@ def test_cutoffs_limit_false_rejection():
     assert not quality.risk_is_limited(10, 1000, 0.01, 0.05) and not quality.risk_is_limited(0, 0, 0.01, 0.05)
 
 
+def test_few_labels_suffice_for_cutoffs_in_all_languages(spark):
+    # Measures made up for the test: good documents without symbols, junk with many, in languages with many, few and no labels.
+    sizes = {"en": 250, "fr": 40, "de": 30, None: 5}
+    good = [lang for lang, n in sizes.items() for _ in range(n)]
+    rows = [(i, lang, 100, 500, 0, 0, 0, 5, 10, 0) for i, lang in enumerate(good)]
+    rows += [(1000 + i, lang, 100, 500, 60, 0, 0, 5, 10, 0) for i, lang in enumerate([*sizes, "xx"])]
+    measured = spark.createDataFrame(rows, f"doc_id long, lang string, {quality.MEASURES}")
+    cutoffs = quality.choose_cutoffs(measured, spark.range(len(good)).toDF("doc_id"), "lang")
+    assert {r.doc_id for r in measured.where(quality.fails(cutoffs, "lang")).collect()} == {1000, 1001, 1002, 1003, 1004}
+    few = quality.choose_cutoffs(measured, spark.range(100).toDF("doc_id"), "lang")
+    assert few == {} and measured.where(quality.fails(few, "lang")).count() == 0
+
+
+def test_small_strata_are_pooled():
+    assert quality.pool_strata({"a": 2000, "b": 300, "c": 250, "d": 220}, 0.02, 0.05) == [["a"], ["b"], ["c"], ["d"]]
+    assert quality.pool_strata({"a": 2000, "b": 150, "c": 100, None: 3}, 0.02, 0.05) == [["a"], ["b", "c", None]]
+    assert quality.pool_strata({"a": 2000, "b": 300, "c": 0}, 0.02, 0.05) == [["a"], ["b", "c"]]
+
+
 def test_quality_measures():
     words = b"a b c d a b c e\n\na b\na b"  # of the 3-word windows only "a b c" is there twice
     assert quality.measure(words)[:5] == (12, 12, 0, 1, 6)
