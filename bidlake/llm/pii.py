@@ -100,18 +100,36 @@ def running_total(column: str) -> Column:
 
 
 def propose(docs: DataFrame, kind: Kind) -> DataFrame:
-    """Add `found`, the matches of the kind's pattern in `text`, and `between`, the texts around them."""
+    """Add `found`, the matches of the kind's pattern in `text`, `between`, the texts around them, and `before`.
+
+    `before` has the `NEARBY` characters of `text` before each match, whatever
+    they hold; it stays empty for kinds that no words speak for.
+    """
     none = F.array().cast("array<string>")
     found = F.when(F.col("text").rlike(kind.needs), F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(0)))
     docs = docs.withColumn("found", F.coalesce(found, none))
-    return docs.withColumn("between", F.when(F.size("found") > 0, F.split("text", kind.pattern, -1)).otherwise(none))
+    docs = docs.withColumn("between", F.when(F.size("found") > 0, F.split("text", kind.pattern, -1)).otherwise(none))
+    return docs.withColumn("before", texts_before() if kind.near else F.transform("found", lambda value: F.lit("")))
+
+
+def texts_before() -> Column:
+    """The last `NEARBY` characters before each of the matches `found`, which stand between the texts `between`."""
+    parts = F.flatten(F.zip_with("between", "found", lambda gap, value: F.array(F.right(gap, F.lit(NEARBY)), value)))
+
+    def before(parts: Column, match: Column) -> Column:
+        # No match is empty, so that many gaps and matches before the last gap are always enough.
+        first = F.greatest(2 * (match - NEARBY) + 1, F.lit(1))
+        return F.right(F.array_join(F.slice(parts, first, 2 * match + 2 - first), ""), F.lit(NEARBY))
+
+    # As the variable of a function, `parts` is computed once for all matches.
+    return F.transform(F.array(parts), lambda parts: F.transform("found", lambda value, match: before(parts, match)))[0]
 
 
 def counts(kind: Kind, value: Column, before: Column) -> Column:
-    """Whether a proposed span is confirmed and has a score that suffices, given its text and the text before it."""
+    """Whether a proposed span is confirmed and has a score that suffices, given its text and the characters before it."""
     score = F.lit(kind.score)
     if kind.near:
-        score = score + F.when(F.right(before, F.lit(NEARBY)).rlike(kind.near), kind.raised).otherwise(0.0)
+        score = score + F.when(before.rlike(kind.near), kind.raised).otherwise(0.0)
     return kind.confirm(value) & (score >= ENOUGH)
 
 
@@ -123,9 +141,9 @@ def find_spans(docs: DataFrame, kinds: list[Kind] = KINDS) -> DataFrame:
     """
     docs, names = texts_of(docs), []
     for kind in kinds:
-        docs, before = propose(docs, kind), F.slice("between", 1, F.size("found"))
-        pairs = F.zip_with("found", before, lambda value, gap: F.struct(value.alias("value"), gap.alias("before")))
-        docs = docs.withColumn("steps", F.zip_with("found", before, lambda value, gap: F.length(value) + F.length(gap)))
+        docs = propose(docs, kind)
+        pairs = F.zip_with("found", "before", lambda value, before: F.struct(value.alias("value"), before.alias("before")))
+        docs = docs.withColumn("steps", F.zip_with("found", F.slice("between", 1, F.size("found")), lambda value, gap: F.length(value) + F.length(gap)))
 
         def span(pair: Column, end: Column) -> Column:
             place = F.struct(F.lit(kind.name).alias("kind"), (end - F.length(pair["value"])).alias("start"), end.alias("end"))
@@ -133,7 +151,7 @@ def find_spans(docs: DataFrame, kinds: list[Kind] = KINDS) -> DataFrame:
 
         spans = F.array_compact(F.zip_with(pairs, running_total("steps"), span))
         names.append(f"{kind.name}_spans")
-        docs = docs.withColumn(names[-1], F.when(F.size("found") > 0, spans)).drop("found", "between", "steps")
+        docs = docs.withColumn(names[-1], F.when(F.size("found") > 0, spans)).drop("found", "between", "before", "steps")
     none = F.array().cast("array<struct<kind: string, start: int, end: int>>")
     return docs.select("doc_id", F.concat(*[F.coalesce(name, none) for name in names]).alias("spans"))
 
@@ -143,11 +161,11 @@ def mask_spans(docs: DataFrame, kinds: list[Kind] = KINDS) -> DataFrame:
     masked = docs.select(F.struct("*").alias("row"), "text")
     for kind in kinds:
 
-        def shown(before: Column, value: Column) -> Column:
-            return F.array(before, F.when(value.isNotNull() & counts(kind, value, before), f"[{kind.name.upper()}]").otherwise(value))
+        def shown(value: Column, before: Column) -> Column:
+            return F.when(counts(kind, value, before), f"[{kind.name.upper()}]").otherwise(value)
 
         # The text after the last span has no span behind it; joining leaves out that null.
-        parts = F.flatten(F.zip_with("between", "found", shown))
+        parts = F.flatten(F.zip_with("between", F.zip_with("found", "before", shown), lambda gap, value: F.array(gap, value)))
         masked = propose(masked, kind).select("row", F.when(F.size("found") > 0, F.array_join(parts, "")).otherwise(F.col("text")).alias("text"))
     return masked.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 

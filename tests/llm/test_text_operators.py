@@ -139,12 +139,27 @@ def test_personal_data_is_found_and_masked(spark):
     spans = {r.doc_id: r.spans for r in pii.find_spans(docs).collect()}
     assert [(s.kind, text[s.start : s.end]) for s in spans[1]] == [
         ("email", "a.b@c.de"), ("ip", "1.2.3.4"), ("card", "4337 1665 9846 4399"), ("phone", "+1 (988) 555-2485"),
-        ("iban", "GB82 WEST 1234 5698 7654 32"), ("national_phone", "555-123-4567"),
+        ("iban", "GB82 WEST 1234 5698 7654 32"), ("national_phone", "555-123-4567"), ("national_phone", "555-123-4567"),
     ]
     assert spans[2] == [] and [s.start for s in spans[3]] == list(range(0, 18000, 6))
     masked = {r.doc_id: r.text for r in pii.mask_spans(docs).collect()}
     assert masked[2] is None and masked[3] == "[EMAIL] " * 3000
-    assert masked[1] == "é [EMAIL], [IP] 1.2.3.999 card [CARD] or 4337166598464398 [PHONE]; IBAN [IBAN]; call [NATIONAL_PHONE], not 555-123-4567"
+    assert masked[1] == "é [EMAIL], [IP] 1.2.3.999 card [CARD] or 4337166598464398 [PHONE]; IBAN [IBAN]; call [NATIONAL_PHONE], not [NATIONAL_PHONE]"
+
+
+def test_words_speak_for_all_numbers_within_reach(spark):
+    # All numbers are made up.
+    far = "x" * 40
+    rows = [
+        (1, "Phone: 555-123-4567 or 555-765-4321", "Phone: [NATIONAL_PHONE] or [NATIONAL_PHONE]"),
+        (2, "SSN 123-45-6789, 123-45-6788, 123-45-6787, 123-45-6786", "SSN [SOCIAL_SECURITY], [SOCIAL_SECURITY], [SOCIAL_SECURITY], 123-45-6786"),
+        (3, f"phone {far} 555-123-4567 555-765-4321", f"phone {far} 555-123-4567 555-765-4321"),
+        (4, "555-123-4567 phone 555-765-4321", "555-123-4567 phone [NATIONAL_PHONE]"),
+        (5, "tel 555-123-4567 " * 3000, "tel [NATIONAL_PHONE] " * 3000),
+    ]
+    docs = frame(spark, [row[:2] for row in rows])
+    assert {r.doc_id: r.text for r in pii.mask_spans(docs).collect()} == {i: masked for i, _, masked in rows}
+    assert {r.doc_id: len(r.spans) for r in pii.find_spans(docs).collect()} == {i: masked.count("[") for i, _, masked in rows}
 
 
 def test_scores_beat_word_counts_on_held_out_texts(spark):
