@@ -55,6 +55,30 @@ def mod_97(account: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), step) == 1
 
 
+# Characters of an IBAN, spaces aside, by the country code it begins with.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def iban_pattern() -> str:
+    """IBANs in groups of four, as long as their country prescribes, so that words behind them are left out.
+
+    With a country code that is not listed, any length is proposed.
+    """
+    listed = []
+    for length, countries in IBAN_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        last = f"(?: ?[A-Z0-9]{{{rest}}})" if rest else ""
+        listed.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{last}")
+    known = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    other = f"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*listed, other])})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data; `score` is what a confirmed span has by itself, `near` raises it by `raised`."""
@@ -78,7 +102,7 @@ KINDS = [
     ),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", lambda v: F.length(digits(v)).between(16, 19) & luhn(digits(v)), "[0-9][0-9 -]{14}"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(digits(v)).between(8, 15), r"\+[0-9]"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", mod_97, "[A-Z]{2}[0-9]{2}"),
+    Kind("iban", iban_pattern(), mod_97, "[A-Z]{2}[0-9]{2}"),
     Kind("national_phone", r"(?<![A-Za-z0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", lambda v: F.lit(True), "[0-9]{3}[ .-][0-9]{4}", 0.3, r"(?i)\b(phone|tel|call|mobile|fax)\b", 0.5),
     Kind("social_security", r"(?<![A-Za-z0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![A-Za-z0-9-])", lambda v: F.lit(True), "[0-9]{3}-[0-9]{2}-", 0.3, r"(?i)\b(ssn|social security)\b", 0.5),
 ]

@@ -162,6 +162,15 @@ def test_words_speak_for_all_numbers_within_reach(spark):
     assert {r.doc_id: len(r.spans) for r in pii.find_spans(docs).collect()} == {i: masked.count("[") for i, _, masked in rows}
 
 
+def test_ibans_end_where_their_country_prescribes(spark):
+    # Sample accounts with valid check digits, not real ones.
+    ibans = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT611904300234573201", "NO93 8601 1117 947", "GB82 WEST 1234 5698 7654 32", "PL61 1090 1014 0000 0712 1981 2874"]
+    behind = ["", ".", " BIC CAIXESBB", " BANK", " A 12", " EUR 1000"]
+    rows = list(enumerate(f"IBAN {iban}{after}" for iban in ibans for after in behind))
+    spans = {r.doc_id: r.spans for r in pii.find_spans(frame(spark, rows)).collect()}
+    assert [[text[s.start : s.end] for s in spans[i] if s.kind == "iban"] for i, text in rows] == [[iban] for iban in ibans for _ in behind]
+
+
 def test_scores_beat_word_counts_on_held_out_texts(spark):
     rng = random.Random(9)
     follow = {word: rng.sample(WORDS, 3) for word in WORDS}
