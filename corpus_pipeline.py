@@ -3,7 +3,8 @@
 Toxic documents go, then exact copies, then near copies; personal data is
 masked in what remains, and the documents are packed into token sequences.
 Each stage gets all that the one before it kept, as a table in the shared
-folder. Run it with `run(spark, folder)`, where `folder` holds the tables
+folder. Documents are told apart by `row_id`, which the first stage gives every
+row, so a repeated or missing `doc_id` does no harm. Run it with `run(spark, folder)`, where `folder` holds the tables
 `documents` and `labels`.
 """
 
@@ -17,26 +18,35 @@ from bidlake.llm.common import read_table, stored
 from bidlake.llm.tokenizer_files import tokenizer_json
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` is not in `dropped`."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+# The order in which equal rows are preferred: smallest `doc_id`, rows without one last.
+NAME = "struct(doc_id is null as unnamed, doc_id, row_id)"
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """`docs` with a `row_id` of its own for every row. New ones are written first, so that a repeated task cannot change them."""
+    return docs if "row_id" in docs.columns else stored(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents graded as toxic by a model trained on the labelled ones."""
+    """Leave out documents graded as toxic by a model trained on the labelled ones; the others get their `row_id`."""
     model = toxicity.train(docs, read_table(spark, folder, "labels"))
-    graded = toxicity.grade_texts(docs.select("doc_id", "text"), model)
-    return without(docs, graded.where("toxic"))
+    graded = toxicity.grade_texts(docs.select(F.struct("*").alias("row"), "text"), model)
+    return graded.where("not toxic").select("row.*").withColumn("row_id", F.monotonically_increasing_id())
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of all with the same text. Rows without `doc_id` stay."""
-    return without(docs, exact_dedup.mark_copies(docs).where("not kept"))
+    """Keep one document of all with the same text."""
+    docs = with_row_ids(docs)
+    copies = exact_dedup.mark_copies(docs.select(F.expr(NAME).alias("doc_id"), "text")).where("not kept")
+    return docs.join(copies.select("doc_id.row_id"), "row_id", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies. Rows without `doc_id` stay."""
-    return without(docs, near_dedup.near_copies(docs).where("not kept"))
+    """Keep one document of each group of near copies."""
+    docs = with_row_ids(docs)
+    groups = near_dedup.near_copies(docs.select(F.col("row_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_id"), "component_id")
+    kept = groups.join(docs.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(F.min(F.expr(NAME)).alias("first"))
+    return docs.join(kept.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +56,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack all documents into token sequences: one row per piece with its ids, sequence and offset."""
-    return packing.pack(docs.select("doc_id", "text"), tokenizer_json("word_bpe_49k.json"))
+    """Pack all documents into token sequences: one row per piece with its ids, sequence and offset.
+
+    The pieces of one document have their `row_id` in common.
+    """
+    packed = packing.pack(with_row_ids(docs).select(F.struct("doc_id", "row_id").alias("doc_id"), "text"), tokenizer_json("word_bpe_49k.json"))
+    return packed.select("doc_id.*", *packed.columns[1:])
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from bidlake.llm import bpe, exact_dedup, lm_scores, near_dedup, packing, pii, quality, sharding, token_counts, toxicity
 from bidlake.llm.tokenizer_files import tokenizer_json
 
@@ -241,6 +242,23 @@ def test_appended_shards_take_rows_only_into_themselves(spark):
     assert min(Counter(r.a for r in rows).values()) > 450
 
 
+def test_pipeline_drops_rows_not_ids(spark, tmp_path, monkeypatch):
+    a, b, c, d, e = (" ".join(random.Random(i).choices(WORDS, k=80)) for i in range(5))
+    rows = [
+        (1, a), (1, a), (None, a),  # one row loaded twice and a copy without id
+        (2, b), (2, "grumbous " + c), (None, "grumbous " + d),  # "grumbous" is the toxic word of this test
+        (4, c + " end"), (3, c), (None, c + " more"),
+        (5, d), (5, e),
+        (None, "one"), (None, "two"),
+    ]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(toxicity, "train", lambda docs, labels: toxicity.SeverityModel({"grum": 10.0}, (3.0,)))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(p.doc_id or 0 for p in packed) == [0, 0, 1, 2, 3, 5, 5]
+    assert len({p.row_id for p in packed}) == 7
+
+
 def test_odd_rows_have_results(spark, odd):
     """Every operator returns one row per input row, whatever the texts, ids and other columns."""
     docs, rows = odd.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), len(ODD)
