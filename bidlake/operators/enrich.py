@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlake.functions.columns import trimmed
@@ -31,6 +31,18 @@ def load_unit_map(raw: DataFrame, order_col: str = "line_no") -> DataFrame:
     )
 
 
+def load_unit_map_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The unit lookup of `load_unit_map`, read from a CSV file with a header line.
+
+    Columns are found by name. Lines keep their order in the file even where
+    several tasks read it: by file, place of the part in it, and line there.
+    Fields may hold commas, quotes and line breaks inside double quotes.
+    """
+    lines = spark.read.csv(path, header=True, quote='"', escape='"', multiLine=True, encoding="UTF-8")
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return load_unit_map(lines.select("DUID", "REGIONID", "FuelType", place.alias("place")), "place")
+
+
 def enrich_units(df: DataFrame, unit_map: DataFrame) -> DataFrame:
     """Trim DUID and overwrite REGIONID / FuelType for units found in the map.
 

@@ -33,6 +33,9 @@ from bidlake.operators.stack import (
     stack_order_key,
 )
 from bidlake.plans.market import MarketData, day_window, ntz, to_date, to_instant
+from bidlake.plans.day_store import open_market
+from bidlake.plans.storage import work_dir
+from bidlake.sources.files import exists
 from bidlake.plans.sql_views import (
     BEST_FORECAST_CTE,
     CAPPED_CTE,
@@ -74,7 +77,7 @@ def effective_availability(md: MarketData, regions=None, start=None, end=None, s
 
 def effective_max_availability(spark: SparkSession, folder: str) -> DataFrame:
     """Usable maximum of every availability offer row (whole history)."""
-    md = MarketData(spark, folder)
+    md = open_market(spark, folder)
     return effective_availability(md).select(
         "REGIONID", "DUID", "timestamp", "MAXAVAIL", "FORECAST_POE50", "effective_maxavail"
     )
@@ -87,24 +90,24 @@ def capped_availability(md: MarketData, regions=None, start=None, end=None, stri
 
 def cap_top_band_query(spark: SparkSession, folder: str) -> DataFrame:
     """Top-band cap of every availability offer (whole history)."""
-    return capped_availability(MarketData(spark, folder))
+    return capped_availability(open_market(spark, folder))
 
 
 def cap_top_band_cascade_query(spark: SparkSession, folder: str) -> DataFrame:
     """Cascading cap (highest bands emptied first) of every unit-interval (whole history)."""
-    return cap_top_band_cascade(effective_availability(MarketData(spark, folder)))
+    return cap_top_band_cascade(effective_availability(open_market(spark, folder)))
 
 
 def best_forecast_query(spark: SparkSession, folder: str) -> DataFrame:
     """Chosen forecast per wind / solar unit and interval (whole history)."""
-    return chosen_forecasts(MarketData(spark, folder)).select(
+    return chosen_forecasts(open_market(spark, folder)).select(
         "DUID", "timestamp", "ORIGIN", "FORECAST_PRIORITY", "OFFERDATETIME", "FORECAST_POE50"
     )
 
 
 def best_forecast_strict_query(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot form of forecast choice: null-voided groups, ties kept (whole history)."""
-    return chosen_forecasts(MarketData(spark, folder), strict=True).select(
+    return chosen_forecasts(open_market(spark, folder), strict=True).select(
         "DUID", "timestamp", "ORIGIN", "FORECAST_PRIORITY", "OFFERDATETIME", "FORECAST_POE50"
     )
 
@@ -118,7 +121,7 @@ def day_prices(md: MarketData, regions, day: dt.date) -> DataFrame:
 
 def band_mean_prices_query(spark: SparkSession, folder: str, region: str = "all", day=None) -> DataFrame:
     """Band mean prices per unit for region set `region` on market day `day` (default: first day)."""
-    md = MarketData(spark, folder)
+    md = open_market(spark, folder)
     day = to_date(day) if day is not None else md.first_day()
     return day_prices(md, parse_regions(region), day)
 
@@ -129,7 +132,7 @@ def band_price_history(spark: SparkSession, folder: str) -> DataFrame:
     The bulk form of `band_mean_prices`: one partial aggregation over all
     bid days, then an unpivot of the small per-day result.
     """
-    md = MarketData(spark, folder)
+    md = open_market(spark, folder)
     bids = md.filtered("bid_day_offer").where(F.col("timestamp").isNotNull())
     return band_mean_prices(bids.withColumn("date", market_date("timestamp")), keys=("REGIONID", "DUID", "date"))
 
@@ -166,7 +169,7 @@ def stack_blocks(
 
 def bid_stack_day(spark: SparkSession, folder: str, region: str = "all", day=None) -> DataFrame:
     """Merit-order stack for every 5-minute interval of market day `day` (default: first day)."""
-    md = MarketData(spark, folder)
+    md = open_market(spark, folder)
     day = to_date(day) if day is not None else md.first_day()
     return merit_order(stack_blocks(md, parse_regions(region), day)).select(*STACK_COLUMNS)
 
@@ -178,7 +181,7 @@ def _demand(md: MarketData, regions, start, end) -> DataFrame:
 
 def clearing_point_day(spark: SparkSession, folder: str, region: str = "all", day=None) -> DataFrame:
     """Per interval of the day: total cleared volume and the stack's crossing price."""
-    md = MarketData(spark, folder)
+    md = open_market(spark, folder)
     day = to_date(day) if day is not None else md.first_day()
     regions = parse_regions(region)
     stack = merit_order(stack_blocks(md, regions, day))
@@ -200,7 +203,7 @@ def bid_stack_snapshot(
     forecasts all kept, so tied availability rows count twice); `price_day`
     as in `stack_blocks`.
     """
-    md = MarketData(spark, folder)
+    md = open_market(spark, folder)
     instant = to_instant(instant) if instant is not None else _default_instant(md)
     stack = merit_order(stack_blocks(md, parse_regions(region), instant.date(), instant, keep_ties, price_day))
     return stack.select(*STACK_COLUMNS[1:])
@@ -210,7 +213,7 @@ def clearing_point_snapshot(
     spark: SparkSession, folder: str, region: str = "all", instant=None, keep_ties: bool = False, price_day: str = "market"
 ) -> DataFrame:
     """Exactly one row: cleared volume at the instant and the stack's crossing price."""
-    md = MarketData(spark, folder)
+    md = open_market(spark, folder)
     instant = to_instant(instant) if instant is not None else _default_instant(md)
     regions = parse_regions(region)
     stack = merit_order(stack_blocks(md, regions, instant.date(), instant, keep_ties, price_day))
@@ -224,11 +227,10 @@ def clearing_point_snapshot(
 
 
 def _history_rows(md: MarketData, name: str, days: list[dt.date] | None) -> DataFrame:
-    """Timed rows of `name`, limited to market dates `days` when given (range prefilter, then exact dates)."""
-    if not days:
+    """Timed rows of `name`, limited to market dates `days` when given."""
+    if days is None:
         return md.filtered(name).where(F.col("timestamp").isNotNull())
-    lo, hi = day_window(min(days))[0], day_window(max(days))[1]
-    return md.in_window(name, lo, hi).where(market_date("timestamp").isin(days))
+    return md.on_days(name, days)
 
 
 def regional_history_stack(md: MarketData, days: list[dt.date] | None = None) -> DataFrame:
@@ -254,31 +256,38 @@ def regional_history_crossing(md: MarketData, days: list[dt.date] | None = None)
     return crossing(stack, demand, partition=("REGIONID", "timestamp"))
 
 
-def clearing_price_history(spark: SparkSession, folder: str, out: str | None = None, days=None) -> DataFrame:
-    """Clearing point of every region and interval, written partitioned by market date.
+HISTORY_FIELDS = "REGIONID string, timestamp timestamp_ntz, demand double, marg_price double, stack_mw double, date date"
+
+
+def read_history(spark: SparkSession, out: str) -> DataFrame:
+    """The clearing points stored in `out`, without the rows that only mark a date."""
+    rows = spark.read.schema(HISTORY_FIELDS).parquet(out) if exists(spark, out) else spark.createDataFrame([], HISTORY_FIELDS)
+    return rows.where("REGIONID is not null").drop("date")
+
 
-    The table is written with dynamic partition overwrite, so a rerun of
-    some dates (`days`) replaces exactly those date partitions.
+def write_history(md: MarketData, out: str, days: list[dt.date] | None = None) -> None:
+    """Store the clearing points of all market dates, or renew those of `days`.
+
+    Every renewed date gets a row without region, so a date whose points are
+    gone loses its old ones too.
     """
-    from bidlake.plans.storage import work_dir
+    rows = regional_history_crossing(md, days).select("REGIONID", "timestamp", "demand", "marg_price", "stack_mw", market_date("timestamp").alias("date"))
+    if days:
+        marks = md.spark.createDataFrame([(day,) for day in days], "date date")
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+    rows.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(out)
+
 
-    md = MarketData(spark, folder)
-    chosen = [to_date(d) for d in days] if days is not None else None
-    result = regional_history_crossing(md, chosen).withColumn("date", market_date("timestamp"))
+def clearing_price_history(spark: SparkSession, folder: str, out: str | None = None, days=None) -> DataFrame:
+    """Clearing point of every region and interval, stored by market date in `out`; `days` renews only some dates."""
     out = out or work_dir(spark, "clearing_price_history")
-    (
-        result.select("REGIONID", "timestamp", "demand", "marg_price", "stack_mw", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(out)
-    )
-    return spark.read.parquet(out).select("REGIONID", "timestamp", "demand", "marg_price", "stack_mw")
+    write_history(open_market(spark, folder), out, [to_date(d) for d in days] if days is not None else None)
+    return read_history(spark, out)
 
 
 def price_setting_fuel(spark: SparkSession, folder: str) -> DataFrame:
     """Per region and day: how many intervals each fuel set the stack's price, and at what mean price."""
-    md = MarketData(spark, folder)
+    md = open_market(spark, folder)
     set_rows = regional_history_crossing(md).where(F.col("marg_price").isNotNull())
     return set_rows.groupBy("REGIONID", market_date("timestamp").alias("date"), F.col("setter_fuel").alias("FuelType")).agg(
         F.count(F.lit(1)).alias("intervals"), F.avg("marg_price").alias("mean_price")
@@ -293,7 +302,7 @@ def supply_headroom(spark: SparkSession, folder: str) -> DataFrame:
     clearing history; intervals whose demand exceeds the stack show negative
     headroom and no marginal price.
     """
-    md = MarketData(spark, folder)
+    md = open_market(spark, folder)
     points = regional_history_crossing(md)
     return points.select(
         "REGIONID",
@@ -307,7 +316,7 @@ def supply_headroom(spark: SparkSession, folder: str) -> DataFrame:
 
 def marginal_price_vs_rrp(spark: SparkSession, folder: str, region: str | None = None, day=None) -> DataFrame:
     """Stack crossing price against the published regional price per interval of one day."""
-    md = MarketData(spark, folder)
+    md = open_market(spark, folder)
     region = region or md.first_region()
     day = to_date(day) if day is not None else md.first_day()
     points = clearing_point_day(spark, folder, region, day)

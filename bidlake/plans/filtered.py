@@ -49,6 +49,8 @@ filter_operational_demand = _filtered("operational_demand")
 filter_rooftop_pv = _filtered("rooftop_pv")
 filter_outage_detail = _filtered("outage_detail")
 filter_dispatch_region = _filtered("dispatch_region")
+filter_intermittent_run = _filtered("intermittent_run")
+filter_forecast_tracking = _filtered("forecast_tracking")
 
 
 # Reference SQL (DuckDB, raw tables as views) stating what each query returns.

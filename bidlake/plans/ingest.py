@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,9 +38,33 @@ SUMMARY_COLUMNS = ["table_name", "archive_date", "archives", "members", "data_ro
 
 
 def _column_name(name: str) -> str:
-    """Header text as a Parquet-safe column name."""
-    cleaned = "".join("_" if ch in " ,;{}()\n\t=" else ch for ch in name)
-    return cleaned or "_blank"
+    """Header text as a Parquet-safe column name, in upper case, as reports spell columns in any case."""
+    cleaned = "".join("_" if ch in " ,;{}()\n\t=" else ch for ch in name).upper()
+    return cleaned or "_BLANK"
+
+
+def column_places(layouts: list) -> dict[str, dict[str, int]]:
+    """The columns of one table, with their place in each of its `header` layouts.
+
+    Columns with equal names (see `_column_name`) are one; of columns that one
+    header names twice, the last counts.
+    """
+    places: dict[str, dict[str, int]] = {}
+    for layout in layouts:
+        for column in layout["named_columns"]:
+            places.setdefault(_column_name(column["name"]), {})[layout["header"]] = column["pos"]
+    return places
+
+
+def field_columns(layouts: list) -> list[Column]:
+    """The fields of one table as named columns; a layout without a column gives null."""
+    columns = []
+    for name, by_header in column_places(layouts).items():
+        value = F.lit(None).cast("string")
+        for header, place in by_header.items():
+            value = F.when(F.col("header") == header, F.try_element_at(F.col("fields"), F.lit(place + 5))).otherwise(value)
+        columns.append(value.alias(name))
+    return columns
 
 
 def report_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,21 +160,7 @@ def ingest_archives(
         for row in layouts:
             by_table.setdefault(row["table_name"], []).append(row)
         for table, table_layouts in sorted(by_table.items()):
-            names: list[str] = []
-            for lay in table_layouts:
-                for c in lay["named_columns"]:
-                    if c["name"] not in names:
-                        names.append(c["name"])
-            cols = []
-            for name in names:
-                expr = None
-                for lay in table_layouts:
-                    pos = {c["name"]: c["pos"] for c in lay["named_columns"]}
-                    if name in pos:
-                        value = F.try_element_at(F.col("fields"), F.lit(pos[name] + 5))
-                        expr = (F.when if expr is None else expr.when)(F.col("header") == lay["header"], value)
-                cols.append(expr.alias(_column_name(name)))
-            out = staged.where(F.col("table_name") == table).select(*MEMBER, "LINE_NO", "archive_date", *cols)
+            out = staged.where(F.col("table_name") == table).select(*MEMBER, "LINE_NO", "archive_date", *field_columns(table_layouts))
             (
                 out.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
@@ -190,6 +200,26 @@ def pending_dates(available: DataFrame, parquet_dates: DataFrame, csv_dates: Dat
     return fetch.unionByName(reprocess)
 
 
+def pending_work(listing: DataFrame) -> DataFrame:
+    """What to do next per DATASET and archive date, from a listing of files (`PATH`, `PLACE`, `DATASET`).
+
+    'fetch': the source's index has an archive of the date, and neither stored
+    tables nor unpacked reports do; 'reprocess': only unpacked reports exist.
+    Files without a date, other kinds of files and unfinished writes don't count.
+    """
+    suffix = {"archive": "%.zip", "csv": "%.csv", "parquet": "%.parquet"}
+    dated = listing.withColumn("archive_date", archive_date(F.col("PATH"))).where(F.col("archive_date").isNotNull())
+    present = {place: F.coalesce(F.bool_or((F.col("PLACE") == place) & F.lower("PATH").like(kind)), F.lit(False)) for place, kind in suffix.items()}
+    found = dated.groupBy("DATASET", "archive_date").agg(*(has.alias(place) for place, has in present.items()))
+    action = F.when(F.col("csv"), "reprocess").when(F.col("archive"), "fetch")
+    return found.where("not parquet").select("DATASET", "archive_date", action.alias("action")).where("action is not null")
+
+
+def pending_archive_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive dates still to be fetched or processed, from the landed listing of files."""
+    return pending_work(read_raw(spark, folder, "folder_listing"))
+
+
 def ingested_dates(spark: SparkSession, out_dir: str) -> DataFrame:
     """Archive dates present as partitions of any ingested raw table (folder listing only)."""
     tables_dir = os.path.join(out_dir, "tables")

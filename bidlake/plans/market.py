@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.functions.columns import trimmed
-from bidlake.functions.timecols import day_start, parse_market_ts
+from bidlake.functions.timecols import day_start, market_date, parse_market_ts
 from bidlake.operators.enrich import load_unit_map
 from bidlake.operators.rules import RULES, apply_rule, window_prefilter
 from bidlake.sources.tables import read_raw
@@ -59,6 +59,13 @@ class MarketData:
             rows = apply_rule(raw, rule, keep=keep)
         return rows.where((F.col("timestamp") >= ntz(start)) & (F.col("timestamp") < ntz(end)))
 
+    def on_days(self, name: str, days: list[dt.date]) -> DataFrame:
+        """Filtered rows of table `name` on some market dates."""
+        if not days:
+            return self.filtered(name).where(F.lit(False))
+        rows = self.in_window(name, day_window(min(days))[0], day_window(max(days))[1])
+        return rows.where(market_date("timestamp").isin(days))
+
     def fuels(self) -> DataFrame:
         """(DUID, FuelType) of units seen in unit dispatch results.
 

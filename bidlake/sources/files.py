@@ -24,6 +24,17 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(found.getPath().getName() for found in system.listStatus(there) if found.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size in bytes and time of change of every data file under `path` (or of `path` itself)."""
+    system, there = _opened(spark, path)
+    files, out = system.listFiles(there, True), []
+    while files.hasNext():
+        found = files.next()
+        if found.getLen() and not found.getPath().getName().startswith(("_", ".")):
+            out.append((found.getPath().toString(), found.getLen(), found.getModificationTime()))
+    return sorted(out)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job made earlier in the same run."""
     system, there = _opened(spark, path)
