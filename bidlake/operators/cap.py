@@ -89,7 +89,7 @@ def cap_top_band_cascade(
     unknown band or its effective maximum is unknown, the result is the
     top-band cap summed per band. Otherwise, with over = total - effective and
     above(b) = volume of bands above b, band b keeps max(0, MW - max(0, over - above)).
-    The group's effective maximum is the smallest of its rows' values.
+    The group's effective maximum is the smallest known one of its rows.
     """
     bands = band_columns(df, stem)
     wide = cap_top_band_wide(df, stem, effective, keys, out_stem="_capped")
@@ -100,7 +100,6 @@ def cap_top_band_cascade(
     agg = wide.groupBy(*keys).agg(
         *[known_sum(F.col(n)).alias(f"_b{k}") for n, k in bands],
         *[known_sum(F.col(f"_capped{k}")).alias(f"_c{k}") for _, k in bands],
-        known_sum(F.col(effective)).isNotNull().alias("_eff_known"),
         F.min(effective).alias("_eff"),
     )
     any_unknown = reduce(lambda a, b: a | b, [F.col(f"_b{k}").isNull() for _, k in bands])
@@ -112,7 +111,7 @@ def cap_top_band_cascade(
         above = _sum_cols(above_cols) if above_cols else F.lit(0.0)
         cascade = F.greatest(F.lit(0.0), F.col(f"_b{k}") - F.greatest(F.lit(0.0), over - above))
         out.append(
-            F.when(any_unknown | ~F.col("_eff_known"), F.col(f"_c{k}")).otherwise(cascade).alias(f"MW{k}")
+            F.when(any_unknown | F.col("_eff").isNull(), F.col(f"_c{k}")).otherwise(cascade).alias(f"MW{k}")
         )
     capped = agg.select(*keys, *out)
     return unpivot_bands(capped, list(keys), "MW", "MW")

@@ -383,7 +383,7 @@ CAP_TOP_BAND_CASCADE_SQL = with_views(
   FROM capped GROUP BY ALL)""",
         """ge AS (
   SELECT REGIONID, DUID, timestamp,
-         CASE WHEN count(effective_maxavail) = count(*) THEN min(effective_maxavail) END AS e
+         min(effective_maxavail) AS e
   FROM eff GROUP BY ALL)""",
         """gu AS (
   SELECT REGIONID, DUID, timestamp, bool_or(b IS NULL) AS unk, sum(coalesce(b, 0)) AS total

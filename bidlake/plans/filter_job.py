@@ -57,16 +57,14 @@ def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path).select("table_name", "FILE_NAME", "rows_written")
 
 
-def bad_row_report(md: MarketData, tables: list[str] | None = None) -> DataFrame | None:
-    """Per raw table, file and timestamp source column: unreadable timestamps among kept rows."""
-    parts = []
-    for name in tables or list(RAW_TABLES):
-        if not exists(md.spark, table_path(md.spark, md.folder, name)):
-            continue
-        counts = bad_timestamp_counts(md.raw(name), RULES[name])
-        if counts is not None:
-            parts.append(counts)
-    return reduce(DataFrame.unionByName, parts) if parts else None
+BAD_ROWS = "table_name string, FILE_NAME string, column_name string, bad_rows bigint, null_source bigint"
+
+
+def read_bad_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per raw table, file and timestamp source column: unreadable timestamps among the rows that runs kept."""
+    path = os.path.join(out_dir, "_bad_rows")
+    rows = spark.read.schema(BAD_ROWS).parquet(path) if exists(spark, path) else spark.createDataFrame([], BAD_ROWS)
+    return rows.select("table_name", "FILE_NAME", "column_name", "bad_rows", "null_source")
 
 
 def run_filtering(
@@ -127,7 +125,8 @@ def _filter_files(pending: DataFrame, files: DataFrame, md: MarketData, out_dir:
     bad = bad_timestamp_counts(pending, rule)
     if bad is not None:
         _write_by_file(bad.drop("table_name"), _table_folder(out_dir, "_bad_rows", name))
-    written = md.spark.read.parquet(target).join(files, "FILE_NAME", "left_semi")
+    # The schema is given, as there may be no file to take it from.
+    written = md.spark.read.schema(kept.schema).parquet(target).join(files, "FILE_NAME", "left_semi")
     counts = written.groupBy("FILE_NAME").agg(F.count("*").alias("rows_written"))
     counts.write.mode("append").parquet(_table_folder(out_dir, "_ledger", name))
 
@@ -160,11 +159,10 @@ def filter_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation side output: unreadable timestamps per raw table, file and source column."""
-    report = bad_row_report(MarketData(spark, folder))
-    if report is None:
-        return spark.createDataFrame([], "table_name string, FILE_NAME string, column_name string, bad_rows bigint, null_source bigint")
-    return report
+    """Unreadable timestamps per raw table, file and source column, as a filter run stores them beside its tables."""
+    out = work_dir(spark, "filtered")
+    run_filtering(spark, folder, out)
+    return read_bad_rows(spark, out)
 
 
 def _count_sql(name: str, where: str = "") -> str:
