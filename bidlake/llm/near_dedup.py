@@ -3,14 +3,17 @@
 One hash function orders all shingles, and a sketch keeps a document's `KEPT`
 smallest. Documents with equal shingle sets are one node from then on.
 
-1. Inverted lists of the retained values propose pairs. In a list of up to
-   `SHORT` nodes all pairs are formed. Longer lists come from passages that
-   many documents share and from large groups of near copies. A node with few
-   values in long lists meets its near copies in the short ones; the other
-   nodes are paired with the most typical node of each of their long lists.
-2. The sketch of a pair's union estimates its similarity; pairs clearly below
-   the limit go.
-3. Exact similarity of the full shingle sets confirms the rest.
+1. Inverted lists of the retained values propose pairs: in a list of up to
+   `SHORT` nodes, all of them. Longer lists come from passages that many
+   documents share and from large groups of near copies. A node with few values
+   in long lists meets its near copies in the short ones.
+2. The other nodes are listed again, by their full shingle sets and only under
+   their rarest shingles: as many as two similar sets can't both have apart. So
+   a document leaves the lists of a shared passage unless it holds little else.
+   Short lists propose all pairs, longer ones pair every node with the most
+   typical one.
+3. The sketch of a pair's union estimates its similarity; pairs clearly below
+   the limit go. Exact similarity of the full shingle sets confirms the rest.
 4. Nodes of a long list that the links found so far do not join to its most
    typical one are compared with the whole list, in blocks and by their full
    sets. So no link between groups is lost, and the pairs within a large group
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlake.llm.common import map_texts, read_table, stored, texts_of, window_hashes, word_hashes
@@ -38,8 +41,6 @@ SHORT = 16
 # Of two documents at the limit of similarity, both sketches hold at least so
 # many common values, but for a chance of about 1 in 10^8.
 COMMON = 28
-# Retained values among which two such documents share one, with the same certainty.
-LISTS = 14
 BLOCK = 500
 
 
@@ -137,19 +138,67 @@ def compare_blocks(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(np.concatenate(links), columns=["a", "b"])
 
 
+def rare_lists(sets: DataFrame) -> DataFrame:
+    """`value`, `node` of the nodes' rarest shingles that others hold too.
+
+    Of two sets at the limit, each has at most a quarter of its shingles
+    without the other. So in an order that both follow, here from rare to
+    frequent, they share one of their first quarter and the next one.
+    """
+    numbers = F.pandas_udf(lambda found: found.map(lambda one: np.frombuffer(one, np.int64)), "array<long>")
+    values = sets.select("node", (F.length("shingles") / 8).cast("long").alias("size"), F.explode(numbers("shingles")).alias("value"))
+    held = values.groupBy("value").agg(F.count("*").alias("held_by")).where("held_by > 1")
+    own = Window.partitionBy("node")
+    shared = values.join(held, "value").withColumn("alone", F.col("size") - F.count("*").over(own))
+    shared = shared.withColumn("place", F.row_number().over(own.orderBy("held_by", "value")))
+    first = F.floor(F.col("size") * (100 - SIMILAR) / 100) + 1
+    return shared.where(F.col("place") + F.col("alone") <= first).select("value", "node")
+
+
+def all_pairs(lists: DataFrame) -> DataFrame:
+    """Every pair `a` < `b` within the short lists (`value`, `node`)."""
+    nodes = lists.groupBy("value").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    later = lambda a, i: F.transform(F.slice(nodes["nodes"], i + 2, SHORT), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    return nodes.select(F.inline(F.flatten(F.transform("nodes", later)))).distinct()
+
+
+def rare_lists(sets: DataFrame) -> DataFrame:
+    """`value`, `node` of the nodes' rarest shingles that others hold too.
+
+    Of two sets at the limit, each has at most a quarter of its shingles
+    without the other. So in an order that both follow, here from rare to
+    frequent, they share one of their first quarter and the next one.
+    """
+    numbers = F.pandas_udf(lambda found: found.map(lambda one: np.frombuffer(one, np.int64)), "array<long>")
+    values = sets.select("node", (F.length("shingles") / 8).cast("long").alias("size"), F.explode(numbers("shingles")).alias("value"))
+    held = values.groupBy("value").agg(F.count("*").alias("held_by")).where("held_by > 1")
+    own = Window.partitionBy("node")
+    shared = values.join(held, "value").withColumn("alone", F.col("size") - F.count("*").over(own))
+    shared = shared.withColumn("place", F.row_number().over(own.orderBy("held_by", "value")))
+    first = F.floor(F.col("size") * (100 - SIMILAR) / 100) + 1
+    return shared.where(F.col("place") + F.col("alone") <= first).select("value", "node")
+
+
+def all_pairs(lists: DataFrame) -> DataFrame:
+    """Every pair `a` < `b` within the short lists (`value`, `node`)."""
+    nodes = lists.groupBy("value").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    later = lambda a, i: F.transform(F.slice(nodes["nodes"], i + 2, SHORT), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    return nodes.select(F.inline(F.flatten(F.transform("nodes", later)))).distinct()
+
+
 def rest_of_long_lists(lists: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links in the long `lists` (`value`, `node`, `first`) between nodes outside the first one's group and all others."""
+    """Links in the long `lists` (`first`, `node`) between nodes outside the first one's group and all others."""
     group = groups.toDF("node", "component")
     known = lists.join(group, "node", "left").join(group.toDF("first", "first_component"), "first", "left")
-    known = known.select("value", "node", F.coalesce("component", "node").alias("component"), F.coalesce("first_component", "first").alias("first_component"))
-    known = stored(known.withColumn("outside", F.col("component") != F.col("first_component")), "long_lists")
-    blocks = known.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).alias("all"), F.ceil(F.count_if("outside") / BLOCK).alias("out")).where("out > 0")
+    known = known.select("first", "node", F.coalesce("component", "node").alias("component"), F.coalesce("first_component", "first").alias("first_component"))
+    known = stored(known.withColumn("outside", F.col("component") != F.col("first_component")), "open_lists")
+    blocks = known.groupBy("first").agg(F.ceil(F.count("*") / BLOCK).alias("all"), F.ceil(F.count_if("outside") / BLOCK).alias("out")).where("out > 0")
     place = lambda n: F.pmod(F.xxhash64("node"), n)
-    known = known.join(blocks, "value")  # lists that are one group need no search
-    searched = known.where("outside").select("value", "node", "component", place(F.col("out")).alias("row"), F.explode(F.sequence(F.lit(0), F.col("all") - 1)).alias("column"), F.lit(True).alias("searched"))
-    others = known.select("value", "node", "component", F.explode(F.sequence(F.lit(0), F.col("out") - 1)).alias("row"), place(F.col("all")).alias("column"), F.lit(False).alias("searched"))
+    known = known.join(blocks, "first")  # lists that are one group need no search
+    searched = known.where("outside").select("first", "node", "component", place(F.col("out")).alias("row"), F.explode(F.sequence(F.lit(0), F.col("all") - 1)).alias("column"), F.lit(True).alias("searched"))
+    others = known.select("first", "node", "component", F.explode(F.sequence(F.lit(0), F.col("out") - 1)).alias("row"), place(F.col("all")).alias("column"), F.lit(False).alias("searched"))
     rows = searched.unionByName(others).join(sets.withColumnRenamed("doc_id", "node"), "node")
-    return stored(rows.groupBy("value", "row", "column").applyInPandas(compare_blocks, "a long, b long").distinct(), "near_links")
+    return stored(rows.groupBy("first", "row", "column").applyInPandas(compare_blocks, "a long, b long").distinct(), "near_links")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -163,21 +212,24 @@ def near_copies(docs: DataFrame) -> DataFrame:
     nodes = rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     nodes = stored(nodes, "nodes")
 
-    values = nodes.select("node", F.posexplode("sketch").alias("place", "value"))
+    values = nodes.select("node", F.explode("sketch").alias("value"))
     # Most values are held by one node only and end here.
     sizes = values.groupBy("value").agg(F.count("*").alias("held_by")).where("held_by > 1")
     values = stored(values.join(sizes, "value"), "shared_values")
-    short_lists = values.where(F.col("held_by") <= SHORT).groupBy("value").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    later = lambda a, i: F.transform(F.slice(short_lists["nodes"], i + 2, SHORT), lambda b: F.struct(a.alias("a"), b.alias("b")))
-    pairs = short_lists.select(F.inline(F.flatten(F.transform("nodes", later)))).distinct()
+    pairs = all_pairs(values.where(F.col("held_by") <= SHORT))
 
-    in_long = values.where(F.col("held_by") > SHORT)
-    mostly = in_long.groupBy("node").count().join(nodes.select("node", F.size("sketch").alias("kept")), "node").where(F.col("count") * KEPT > COMMON * F.col("kept"))
-    lists = in_long.where(F.col("place") < LISTS).join(mostly.select("node", "count"), "node").select("value", "node", "count")
+    in_long = values.where(F.col("held_by") > SHORT).groupBy("node").agg(F.count("*").alias("common"))
+    mostly = in_long.join(nodes.select("node", F.size("sketch").alias("kept")), "node").where(F.col("common") * KEPT > COMMON * F.col("kept"))
+    mostly = stored(mostly.select("node", "common"), "common_nodes")
+    rare = stored(rare_lists(shingle_sets(mostly.select(F.col("node").alias("doc_id")), docs).withColumnRenamed("doc_id", "node")), "rare_shingles")
     # A list's first node is its most typical one, with the most values that many others hold too.
-    firsts = lists.groupBy("value").agg(F.max(F.struct("count", (-F.col("node")).alias("back"))).alias("top")).select("value", (-F.col("top.back")).alias("first"))
-    lists = stored(lists.drop("count").join(firsts, "value"), "long_lists")
-    starred = lists.where("node != first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct()
+    typical = F.max(F.struct("common", (-F.col("node")).alias("back"))).alias("top")
+    firsts = rare.join(mostly, "node").groupBy("value").agg(F.count("*").alias("held_by"), typical).where("held_by > 1")
+    lists = stored(rare.join(firsts.select("value", "held_by", (-F.col("top.back")).alias("first")), "value"), "rare_lists")
+    pairs = pairs.union(all_pairs(lists.where(F.col("held_by") <= SHORT)))
+    # The lists of one passage or group have their first node in common and become one.
+    lists = stored(lists.where(F.col("held_by") > SHORT).select("first", "node").distinct(), "long_lists")
+    starred = lists.where("node != first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b"))
 
     pairs = stored(estimated(pairs.union(starred).distinct(), nodes), "near_pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(lists.select("node")).distinct()
