@@ -80,7 +80,11 @@ def estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def shingle_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
-    """`doc_id` and the full shingle set of the documents in `ids`."""
+    """`doc_id` and the full shingle set of the documents in `ids`.
+
+    The ids are stored first: knowing their size, Spark need not shuffle the texts for a few of them.
+    """
+    ids = stored(ids, "compared")
     sets = map_texts(docs.join(ids, "doc_id"), "shingles binary", lambda: lambda texts: ((shingles(text).tobytes(),) for text in texts))
     return stored(sets.dropDuplicates(["doc_id"]), "shingles")
 
@@ -231,7 +235,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     lists = stored(lists.where(F.col("held_by") > SHORT).select("first", "node").distinct(), "long_lists")
     starred = lists.where("node != first").select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b"))
 
-    pairs = stored(estimated(pairs.union(starred).distinct(), nodes), "near_pairs")
+    pairs = stored(pairs.union(starred).distinct(), "pairs")
+    pairs = stored(estimated(pairs, nodes), "near_pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(lists.select("node")).distinct()
     sets = shingle_sets(compared, docs)
     links = confirmed(pairs, sets)
