@@ -9,7 +9,7 @@ Steps for a region set R and a window of instants:
   6. mean of like blocks and running volume per instant (`merit_order`),
   7. demand per instant from dispatch results and the crossing price.
 Steps 2-3 share one (DUID, timestamp) exchange. The price and fuel sides are
-per-unit lookups, broadcast only after a size check.
+per-unit lookups, which Spark broadcasts while they are small.
 """
 
 from __future__ import annotations

@@ -11,8 +11,7 @@ with dynamic partition overwrite, so a file that was half-written when a
 previous run stopped is rewritten whole. Only files whose output holds at
 least one row enter the ledger, and only after their rows are committed;
 files with no surviving row are tried again on the next run. The plan per
-table is map-only: the unit lookup is a size-checked broadcast and no
-shuffle is needed to write.
+table is map-only while the unit lookup is small enough for a broadcast.
 """
 
 from __future__ import annotations

@@ -1,8 +1,7 @@
 """Access to one dataset folder: raw tables, the unit lookup and filtered tables.
 
-Everything stays lazy; the eager steps are small: the size check of the unit
-lookup before it is broadcast, and one-row aggregates that pick default
-parameters (first covered day, first region) when a caller gives none.
+Everything stays lazy but for one-row aggregates that pick default parameters
+(first covered day, first region) when a caller gives none.
 """
 
 from __future__ import annotations

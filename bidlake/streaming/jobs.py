@@ -1,8 +1,7 @@
 """Streaming jobs over raw report files.
 
 Each job reads a raw table as a stream of Parquet files, applies the same
-table rule as the batch filter (with the unit lookup as a static,
-size-checked broadcast side), and runs with `availableNow`: it processes every
+table rule as the batch filter (with the unit lookup as its static side), and runs with `availableNow`: it processes every
 file present, then stops. The checkpoint records processed files and
 aggregation state, so a restart continues where the last run ended without
 re-reading a file or double counting a row.
