@@ -59,7 +59,8 @@ def ask(slices: int):
             keys, of = chunk.keys[kind], chunk.of[kind]
             train, deleted = (np.bincount(of[rows], minlength=len(keys)).astype("<u4") for rows in (trains, aside))
             for part, cut in enumerate(cut_keys(keys, slices)):
-                out.append((kind, part, docs["chunk"].iloc[0], keys[cut].tobytes(), train[cut].tobytes(), deleted[cut].tobytes()))
+                if cut.start < cut.stop:
+                    out.append((kind, part, docs["chunk"].iloc[0], keys[cut].tobytes(), train[cut].tobytes(), deleted[cut].tobytes()))
         return pd.DataFrame(out, columns=["kind", "part", "chunk", "keys", "train", "deleted"])
 
     return run
@@ -75,8 +76,8 @@ def answer(asked: pd.DataFrame) -> pd.DataFrame:
     out["train"] = [train[own].astype("<u4").tobytes() for own in np.split(place, edges)]
     # Only chunks of documents set aside need the counts without these documents.
     out["rest"] = [(train - deleted)[own].astype("<u4").tobytes() if chunk < 0 else b"" for own, chunk in zip(np.split(place, edges), asked["chunk"])]
-    out["tokens"], out["distinct"] = 0, 0
-    out.loc[out.index[0], ["tokens", "distinct"]] = int(train.sum()), int((train > 0).sum())
+    out["tokens"], out["aside"], out["distinct"] = 0, 0, 0
+    out.loc[out.index[0], ["tokens", "aside", "distinct"]] = int(train.sum()), int(deleted.sum()), int((train > 0).sum())
     return out
 
 
@@ -86,10 +87,13 @@ def totals_of(answers: pd.DataFrame, column: str) -> dict[str, np.ndarray]:
 
 
 def chances(chunk: Chunk, counts: dict[str, np.ndarray], tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per token: the bucket of the word before it, and its chance by pair, by word and by the floor."""
+    """Per token: the bucket of the word before it, and its chance by pair, by word and by the floor.
+
+    After a word never seen, the chance by word also stands for that by pair.
+    """
     before = counts["words"][chunk.before]
-    pair = counts["pairs"][chunk.of["pairs"]] / np.maximum(before, 1)
     word = counts["words"][chunk.of["words"]] / max(tokens, 1)
+    pair = np.where(before > 0, counts["pairs"][chunk.of["pairs"]] / np.maximum(before, 1), word)
     bucket = np.ceil(np.log2(before + 1)).astype(int)
     return bucket, np.stack([pair, word, np.full(len(word), 1 / (distinct + 1))], axis=1)
 
@@ -124,15 +128,15 @@ def score(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("chunk", F.when(F.col("aside"), -1 - deal(chunks // 8 + 1)).otherwise(deal(chunks)))
     asked = docs.groupBy("chunk").applyInPandas(ask(slices), "kind string, part int, chunk long, keys binary, train binary, deleted binary")
     answers = stored(
-        asked.groupBy("kind", "part").applyInPandas(answer, "kind string, part int, chunk long, train binary, rest binary, tokens long, distinct long"),
+        asked.groupBy("kind", "part").applyInPandas(answer, "kind string, part int, chunk long, train binary, rest binary, tokens long, aside long, distinct long"),
         "counts",
     )
-    sums = answers.where("kind = 'words'").agg(F.sum("tokens").alias("tokens"), F.sum("distinct").alias("distinct")).first()
+    sums = answers.where("kind = 'words'").agg(*(F.sum(name).alias(name) for name in ("tokens", "aside", "distinct"))).first()
     tokens, distinct = sums["tokens"] or 0, sums["distinct"] or 0
 
     def held_out(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         chunk = Chunk(texts["text"])
-        bucket, parts = chances(chunk, totals_of(answers, "rest"), tokens, distinct)
+        bucket, parts = chances(chunk, totals_of(answers, "rest"), tokens - (sums["aside"] or 0), distinct)
         # Chances are rounded to eighths of a power of two, so that few differ.
         with np.errstate(divide="ignore"):
             level = np.maximum(np.round(np.log2(parts[:, :2]) * 8), -999).astype(int)
@@ -170,6 +174,9 @@ def score(docs: DataFrame) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Log10 probability of every document under a model of nine tenths of them, and under word counts alone."""
-    part = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10).alias("part")
+    """Log10 probability of every document under a model of nine tenths of them, and under word counts alone.
+
+    Documents are chosen by a checksum of their id; a missing one counts as an empty text.
+    """
+    part = (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10).alias("part")
     return score(texts_of(read_table(spark, folder, "documents")).select("doc_id", "text", part))
