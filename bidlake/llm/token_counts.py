@@ -1,11 +1,12 @@
 """Token counts under a unigram model, computed once per shared word prefix.
 
 A unigram tokenizer cuts a word into the pieces with the largest product of
-probabilities. The best cut of a prefix does not depend on what follows, so
-the distinct words of a batch are visited in the order of their trie (sorted)
-and only the letters beyond the prefix shared with the word before are
-scored. The token count of each finished word is stored, and the count of a
-text is the sum over its words.
+probabilities. A space before a word belongs to it, and the white space
+between words is cut in the same way. The best cut of a prefix does not depend
+on what follows, so the distinct words of a batch are visited in the order of
+their trie (sorted) and only the letters beyond the prefix shared with the word
+before are scored. The token count of each finished word is stored, and the
+count of a text is the sum over its words and white space.
 
 Probabilities of the pieces follow Zipf's law by their place in the
 vocabulary, which lists frequent pieces first.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,8 @@ from bidlake.llm.tokenizer_files import byte_letters, tokenizer_json
 
 # Words whose counts a task remembers before it starts anew, to bound its memory.
 REMEMBERED = 400_000
+# A word with the space before it, or white space up to the last character before a word.
+WORDS = re.compile(rb" ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
 
 
 def piece_scores(content: str) -> dict[bytes, float]:
@@ -35,7 +39,7 @@ def piece_scores(content: str) -> dict[bytes, float]:
 
 
 class WordCounts:
-    """The number of tokens of each word, with a space before it."""
+    """The number of tokens of each word or run of white space."""
 
     def __init__(self, scores: dict[bytes, float]):
         # Every ending of a piece, with the score of those that are pieces themselves.
@@ -51,7 +55,7 @@ class WordCounts:
         text = b""
         best, tokens = [0.0], [0]  # of each prefix of `text`
         for word in sorted(words.difference(self.of)):
-            before, text = text, b" " + word
+            before, text = text, word
             shared, most = 0, min(len(before), len(text))
             while shared < most and before[shared] == text[shared]:
                 shared += 1
@@ -78,7 +82,10 @@ def word_counts(content: str) -> WordCounts:
 
 
 def count_tokens(docs: DataFrame, content: str) -> DataFrame:
-    """`docs` with `n_words` and `n_tokens` in place of `text`; both are 0 for a null or empty text."""
+    """`docs` with `n_words` and `n_tokens` in place of `text`; both are 0 for a null or empty text.
+
+    White space has tokens, but is no word. Repeated rows are counted each by itself.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(content)
 
     def start():
@@ -87,9 +94,9 @@ def count_tokens(docs: DataFrame, content: str) -> DataFrame:
         def count(texts: list[bytes]):
             # A few hundred texts at a time bound the words held at once.
             for i in range(0, len(texts), 500):
-                words = [text.split() for text in texts[i : i + 500]]
+                words = [WORDS.findall(text) for text in texts[i : i + 500]]
                 counts.learn(set().union(*words))
-                yield from ((len(own), sum(map(counts.of.__getitem__, own))) for own in words)
+                yield from ((len(own) - sum(map(bytes.isspace, own)), sum(map(counts.of.__getitem__, own))) for own in words)
 
         return count
 
