@@ -5,8 +5,9 @@ holds, and cuts the line at ordered thresholds, one below each grade: all
 thresholds share the weights. The expected severity of a text is the sum of
 its chances to lie above each threshold.
 
-Word beginnings catch inflected and compound words. Only those are used that
-labelled toxic texts hold more often than chance allows. The labels say
+Word beginnings catch inflected and compound words; shorter words count whole,
+and text without spaces counts by all its pairs and triples of characters. Only
+those are used that labelled toxic texts hold more often than chance allows. The labels say
 whether a text is toxic, not how badly; toxic training texts are therefore
 graded by how many such words they hold.
 """
@@ -14,6 +15,7 @@ graded by how many such words they hold.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Set
 from dataclasses import dataclass
 from functools import cached_property
@@ -29,16 +31,21 @@ SAMPLE = 12_000
 # Most word beginnings in a model, and their lengths.
 TERMS = 5_000
 LENGTHS = (4, 5, 6)
+# Scripts without spaces between words: Thai and Lao, Burmese, Khmer, kana, Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]{2,}")
 # Toxic words from which a toxic training text has grade 2, 3.
 GRADES = (4, 10)
 
 
 def beginnings(text: bytes, heads: Set[str] | None = None) -> list[str]:
-    """The beginnings of all words, or only of those whose shortest beginning is in `heads`."""
-    words = text.lower().decode().split()
+    """The beginnings of all words, or only of those whose shortest beginning is in `heads`; a shorter word is its own."""
+    content = text.lower().decode()
+    words = content.split()
+    if not content.isascii():
+        words += [run[i : i + n] for run in UNSPACED.findall(content) for n in (2, 3) for i in range(len(run) - n + 1)]
     if heads is not None:
         words = [word for word in words if word[: LENGTHS[0]] in heads]
-    return [word[:n] for n in LENGTHS for word in words if len(word) >= n]
+    return [word[:n] for n in LENGTHS for word in words if len(word) >= n] + [word for word in words if len(word) < LENGTHS[0]]
 
 
 @dataclass(frozen=True)
@@ -140,7 +147,7 @@ def train(docs: DataFrame, labels: DataFrame) -> SeverityModel:
         return held
 
     rows = map_texts(sample, "held map<string, int>", lambda: lambda texts: ((list(count(text).items()),) for text in texts)).select("toxic", "held").collect()
-    times = lambda held: sum(n for term, n in held.items() if len(term) == LENGTHS[0] or term[: LENGTHS[0]] not in held)
+    times = lambda held: sum(n for term, n in held.items() if len(term) <= LENGTHS[0] or term[: LENGTHS[0]] not in held)
     grade = lambda row: 1 + sum(times(row["held"]) >= least for least in GRADES) if row["toxic"] else 0
     return fit([row["held"] for row in rows], [grade(row) for row in rows])
 
@@ -148,7 +155,7 @@ def train(docs: DataFrame, labels: DataFrame) -> SeverityModel:
 def grade_texts(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """`docs` with `severity`, the expected grade, `grade`, the middle one, and `toxic` (grade 1 or more) in place of `text`.
 
-    A null or empty text holds no terms and is graded by the thresholds alone.
+    A null or empty text holds no terms and is graded by the thresholds alone. Repeated rows are graded each by itself.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
