@@ -86,7 +86,7 @@ def test_byte_pairs_equal_the_tokenizers_library():
 
 def test_token_counts_equal_a_search_over_all_cuts():
     scores = {b" ": -3.0, b"a": -2.0, b"b": -2.5, b" a": -2.2, b"ab": -3.1, b"ba": -3.3, b" ab": -4.0, b"aba": -4.2}
-    words = {"".join(random.Random(i).choices("ab", k=1 + i % 7)).encode() for i in range(200)}
+    words = {b" " + "".join(random.Random(i).choices("ab", k=1 + i % 7)).encode() for i in range(200)}
     counts = token_counts.WordCounts(scores)
     counts.learn(words)
 
@@ -101,7 +101,7 @@ def test_token_counts_equal_a_search_over_all_cuts():
         return max([scores[text[:n]] + score(text[n:], tokens - 1) for n in range(1, len(text) + 1) if text[:n] in scores], default=-math.inf)
 
     for word in words:
-        assert math.isclose(score(b" " + word, counts.of[word]), best(b" " + word)[0])
+        assert math.isclose(score(word, counts.of[word]), best(word)[0])
 
 
 def test_word_ids_equal_the_tokenizers_library():
