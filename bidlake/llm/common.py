@@ -43,14 +43,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_texts(docs: DataFrame, fields: str, start: Callable[[], Callable[[list[bytes]], Iterable[Sequence]]]) -> DataFrame:
+def map_texts(docs: DataFrame, fields: str, start: Callable[[], Callable[[list[bytes]], Iterable[Sequence]]], keep_text: bool = False) -> DataFrame:
     """Replace column `text` by the columns `fields`, which a function computes from UTF-8 texts.
 
     `start` runs once per task and returns that function: it gets the texts
     of one Arrow batch and yields a row of values for each. The other columns
-    of `docs` stay.
+    of `docs` stay, and with `keep_text` so does `text`.
     """
-    others = docs.drop("text")
+    others = docs if keep_text else docs.drop("text")
     schema = StructType([*others.schema, *_parse_datatype_string(fields)])
     arrow = to_arrow_schema(schema)
     width = len(others.columns)
@@ -65,7 +65,7 @@ def map_texts(docs: DataFrame, fields: str, start: Callable[[], Callable[[list[b
             kept = [batch.column(i).cast(arrow.field(i).type) for i in range(width)]
             yield pa.RecordBatch.from_arrays([*kept, *made], schema=arrow)
 
-    return docs.select(*others.columns, "text").mapInArrow(run, schema)
+    return (docs if keep_text else docs.select(*others.columns, "text")).mapInArrow(run, schema)
 
 
 MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -33,6 +33,8 @@ TERMS = 5_000
 LENGTHS = (4, 5, 6)
 # Scripts without spaces between words: Thai and Lao, Burmese, Khmer, kana, Chinese characters.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]{2,}")
+# How many times more often toxic texts must hold a term than others.
+LIFT = 2
 # Toxic words from which a toxic training text has grade 2, 3.
 GRADES = (4, 10)
 
@@ -87,7 +89,8 @@ def choose_terms(sample: DataFrame) -> list[str]:
     surprise = 2 * (part(F.col("a"), total * share) + part(F.col("b"), total * (1 - share)))
     tested = counts.where("a > 1")
     limit = 2 * math.log(max(tested.count(), 1))
-    often = tested.where((F.col("a") > total * share) & (surprise > limit))
+    # Long texts hold more of all words, so common words need more than a small excess among toxic ones.
+    often = tested.where((F.col("a") * rows[0] > LIFT * F.col("b") * rows[1]) & (surprise > limit))
     return [row["term"] for row in often.orderBy(surprise.desc(), "term").limit(TERMS).collect()]
 
 
@@ -152,8 +155,8 @@ def train(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     return fit([row["held"] for row in rows], [grade(row) for row in rows])
 
 
-def grade_texts(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """`docs` with `severity`, the expected grade, `grade`, the middle one, and `toxic` (grade 1 or more) in place of `text`.
+def grade_texts(docs: DataFrame, model: SeverityModel, keep_text: bool = False) -> DataFrame:
+    """`docs` with `severity`, the expected grade, `grade`, the middle one, and `toxic` (grade 1 or more) in place of `text`, or beside it.
 
     A null or empty text holds no terms and is graded by the thresholds alone. Repeated rows are graded each by itself.
     """
@@ -170,7 +173,7 @@ def grade_texts(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
         return grade
 
-    return map_texts(docs, "severity double, grade int, toxic boolean", start)
+    return map_texts(docs, "severity double, grade int, toxic boolean", start, keep_text)
 
 
 def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
