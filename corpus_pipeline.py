@@ -50,8 +50,9 @@ def preference(key: str) -> Column:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents graded as toxic by a model trained on the labelled ones; the others get their key."""
     model = toxicity.train(docs, read_table(spark, folder, "labels"))
-    graded = toxicity.grade_texts(docs.select(F.struct("*").alias("row"), "text"), model)
-    return add_key(graded.where("not toxic").select("row.*"))
+    others = F.struct(*(column for column in docs.columns if column != "text")).alias("row")
+    graded = toxicity.grade_texts(docs.select(others, "text"), model, keep_text=True)
+    return add_key(graded.where("not toxic").select("row.*", "text").select(docs.columns))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
