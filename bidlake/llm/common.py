@@ -43,6 +43,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# What operators remember between the tasks of one Python process, by the operator's module.
+_remembered: dict[str, tuple[str, object]] = {}
+
+
+def remembered(make: type, content: str) -> object:
+    """`make(content)`, kept for later tasks of this Python process until it maps texts for another operator."""
+    known = _remembered.get(make.__module__)
+    if known is None or known[0] != content:
+        _remembered[make.__module__] = known = content, make(content)
+    return known[1]
+
+
+def forget_others(module: str) -> None:
+    """Free what operators of other modules remember."""
+    for other in _remembered.keys() - {module}:
+        del _remembered[other]
+
+
 def map_texts(docs: DataFrame, fields: str, start: Callable[[], Callable[[list[bytes]], Iterable[Sequence]]], keep_text: bool = False) -> DataFrame:
     """Replace column `text` by the columns `fields`, which a function computes from UTF-8 texts.
 
@@ -57,6 +75,7 @@ def map_texts(docs: DataFrame, fields: str, start: Callable[[], Callable[[list[b
     added = list(arrow)[width:]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_others(start.__module__)
         compute = start()
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text")).cast(pa.binary())

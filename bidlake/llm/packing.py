@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 import struct
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bidlake.llm.common import gapless_number, map_texts, read_table, stored, texts_of
+from bidlake.llm.common import gapless_number, map_texts, read_table, remembered, stored, texts_of
 from bidlake.llm.tokenizer_files import byte_letters, tokenizer_json
 
 WINDOW = 4096
@@ -86,12 +85,6 @@ class WordIds:
         return [b"".join(map(self.of.__getitem__, words)) for words in cut]
 
 
-@lru_cache(1)
-def word_ids(content: str) -> WordIds:
-    """One store of ids per Python process, kept between tasks."""
-    return WordIds(content)
-
-
 def cut_pieces(docs: DataFrame, content: str, window: int = WINDOW) -> DataFrame:
     """Pieces of at most `window` ids: `doc_id`, `doc_tokens`, `start`, `length`, `ids` (little-endian, 32 bits each).
 
@@ -102,7 +95,7 @@ def cut_pieces(docs: DataFrame, content: str, window: int = WINDOW) -> DataFrame
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def start():
-        own = word_ids(shared.value)
+        own = remembered(WordIds, shared.value)
 
         def cut(texts: list[bytes]):
             for i in range(0, len(texts), 500):
