@@ -8,7 +8,8 @@ stored table and the new rows, never the history of arrived files:
   maximum L = (priority, offer time) with the best row at L (smallest ORIGIN,
   then smallest POE50, null last). Maxima and the best row at the maximum are
   associative, so merging summaries equals recomputing from all rows. A
-  forecast is chosen when L = (P, O).
+  forecast is chosen when L = (P, O). Files that are merged are recorded, so
+  that a later or resumed run merges only the others.
 * unit lookup: per trimmed DUID the registration line with the smallest
   line number (first line wins).
 
@@ -80,19 +81,21 @@ def upsert_forecasts(spark: SparkSession, table_dir: str, new_forecasts: DataFra
     as a written table first (a table cannot be overwritten while it is
     read), then swapped in with dynamic partition overwrite.
     """
-    incoming = forecast_summary(new_forecasts)
     state = os.path.join(table_dir, "state")
-    # Market dates touched by this arrival: one value per day the file covers.
-    dates = [r[0] for r in incoming.select(market_date("timestamp").alias("d")).distinct().collect()]
+    # Market dates touched by this arrival: one value per day the rows cover.
+    days = new_forecasts.where("timestamp is not null").select(market_date("timestamp").alias("d")).distinct()
+    dates = [r[0] for r in days.collect()]
     if not dates:
         return chosen_forecasts(spark, table_dir)
+    incoming = forecast_summary(new_forecasts)
     if exists(spark, state):
         stored = spark.read.parquet(state).where(F.col("date").isin(dates)).drop("date")
         merged = merge_summaries(stored, incoming)
     else:
         merged = incoming
     stage = os.path.join(table_dir, "_staging", uuid.uuid4().hex[:12])
-    merged.withColumn("date", market_date("timestamp")).write.partitionBy("date").parquet(stage)
+    # Rows of a date are gathered first, so that not every task writes a file for every date.
+    merged.withColumn("date", market_date("timestamp")).hint("rebalance", "date").write.partitionBy("date").parquet(stage)
     (
         spark.read.parquet(stage)
         .write.mode("overwrite")
@@ -104,6 +107,22 @@ def upsert_forecasts(spark: SparkSession, table_dir: str, new_forecasts: DataFra
     return chosen_forecasts(spark, table_dir)
 
 
+def merge_forecast_files(spark: SparkSession, table_dir: str, forecasts: DataFrame) -> DataFrame:
+    """Merge all source files of filtered forecasts that are not merged yet, in one go; returns the chosen forecasts.
+
+    Rows carry their FILE_NAME, and files arrive whole. They are recorded after
+    the merge. As merging rows again changes nothing, a run that stopped
+    part-way is repeated without harm.
+    """
+    record = os.path.join(table_dir, "_files")
+    if exists(spark, record):
+        forecasts = forecasts.join(spark.read.parquet(record), "FILE_NAME", "left_anti")
+    files = forecasts.select("FILE_NAME").distinct()
+    chosen = upsert_forecasts(spark, table_dir, forecasts.drop("FILE_NAME"))
+    files.write.mode("append").parquet(record)
+    return chosen
+
+
 def chosen_forecasts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Chosen forecast per (DUID, timestamp) from the stored summary."""
     state = spark.read.parquet(os.path.join(table_dir, "state"))
