@@ -70,7 +70,10 @@ def chosen_forecasts(md: MarketData, start=None, end=None, strict: bool = False)
 def effective_availability(md: MarketData, regions=None, start=None, end=None, strict: bool = False) -> DataFrame:
     """Availability offers with FORECAST_POE50 and effective_maxavail attached (wide rows)."""
     bids = region_filter(_in_window(md, "bid_per_offer", start, end), regions)
-    fc = chosen_forecasts(md, start, end, strict).select("DUID", "timestamp", "FORECAST_POE50")
+    fc = _in_window(md, "intermittent_forecast", start, end)
+    if start is None or (end is not None and end - start > dt.timedelta(days=1)):
+        bids, fc = md.spread("bid_per_offer", bids, fc)
+    fc = best_forecast(fc, strict=strict).select("DUID", "timestamp", "FORECAST_POE50")
     joined = bids.join(fc, ["DUID", "timestamp"], "left")
     return joined.withColumn("effective_maxavail", effective_max(F.col("FORECAST_POE50"), F.col("MAXAVAIL")))
 

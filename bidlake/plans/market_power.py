@@ -61,7 +61,8 @@ class Curve:
 def offers_by_interval(market: MarketData) -> DataFrame:
     """Last offers of all units with `demand` of their region: `mw1`.. and `price1`.. by band, `most` usable MW, `supplier`."""
     offers = market.filtered("bid_per_offer", keep=("OFFERDATETIME",))
-    offers = offers.join(chosen_forecasts(market).select("DUID", "timestamp", "FORECAST_POE50"), ["DUID", "timestamp"], "left")
+    offers, forecasts = market.spread("bid_per_offer", offers, chosen_forecasts(market).select("DUID", "timestamp", "FORECAST_POE50"))
+    offers = offers.join(forecasts, ["DUID", "timestamp"], "left")
     most = F.min(effective_max(F.col("FORECAST_POE50"), F.col("MAXAVAIL")))
     last = first_and_last_offers(offers, most=most, REGIONID=F.first("REGIONID")).select("DUID", "timestamp", "last.*")
     prices = daily_band_prices(market.filtered("bid_day_offer", keep=("PARTICIPANTID",)), supplier=F.min("PARTICIPANTID"))

@@ -3,7 +3,51 @@
 import os
 import tempfile
 
-from bidlake.plans import upserts
+import pytest
+
+from bidlake.plans import bidstack, market, upserts
+
+
+@pytest.fixture
+def folder(spark):
+    """A folder of made-up tables: two units with two offers and a forecast per interval."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    times = [(f"2024/03/{day} {hour:02}:{minute:02}:00", k) for k, (day, hour, minute) in enumerate((d, h, m) for d in (15, 16) for h in range(12) for m in (0, 5))]
+    bands = [f"BANDAVAIL{k}" for k in range(1, 11)]
+    rows = [
+        (unit, "ENERGY", "GEN", at, f"2024/03/14 0{version}:00:00", 50.0, 50.0, None, *(float((k * band + version) % 40) for band in range(10)))
+        for unit in ("W1", "G1") for at, k in times for version in (1, 2)
+    ]
+    names = ["DUID", "BIDTYPE", "DIRECTION", "INTERVAL_DATETIME", "OFFERDATETIME", "MAXAVAIL", "PASAAVAILABILITY", "ENERGYLIMIT", *bands]
+    fields = ", ".join(f"{name} {'string' if k < 5 else 'double'}" for k, name in enumerate(names))
+    spark.createDataFrame(rows, fields).write.parquet(f"{path}/bid_per_offer")
+    prices = [(unit, "ENERGY", "GEN", f"2024/03/{day} 00:00:00", *(10.0 * band for band in range(10))) for unit in ("W1", "G1") for day in (15, 16)]
+    spark.createDataFrame(
+        prices, "DUID string, BIDTYPE string, DIRECTION string, SETTLEMENTDATE string, " + ", ".join(f"PRICEBAND{k} double" for k in range(1, 11))
+    ).write.parquet(f"{path}/bid_day_offer")
+    forecasts = [("W1", at, "CENTRAL", 30.0, 30.0 + k % 9, 1, "2024/03/14 05:00:00") for at, k in times]
+    spark.createDataFrame(
+        forecasts, "DUID string, INTERVAL_DATETIME string, ORIGIN string, FORECAST_MEAN double, FORECAST_POE50 double, FORECAST_PRIORITY int, OFFERDATETIME string"
+    ).write.parquet(f"{path}/intermittent_forecast")
+    cleared = [(unit, 20240300000 + day * 1000 + period, 60.0, 40.0) for unit in ("W1", "G1") for day in (15, 16) for period in range(1, 90)]
+    spark.createDataFrame(cleared, "DUID string, DISPATCHINTERVAL bigint, AVAILABILITY double, TOTALCLEARED double").write.parquet(f"{path}/unit_solution")
+    spark.createDataFrame([(1, "W1", "R1", "Wind - Wind"), (2, "G1", "R1", "Gas - OCGT")], "line_no bigint, DUID string, REGIONID string, FuelType string").write.parquet(f"{path}/unit_map")
+    return path
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        bidstack.cap_top_band_cascade_query,
+    ],
+)
+def test_large_tables_are_dealt_to_more_tasks_with_the_same_rows(spark, folder, monkeypatch, query):
+    small = query(spark, folder)
+    monkeypatch.setattr(market, "ROWS_PER_TASK", 2)
+    large = query(spark, folder)
+    assert "REPARTITION_BY_NUM" not in small._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(DUID" in (plan := large._jdf.queryExecution().executedPlan().toString()) and ", 96), REPARTITION_BY_NUM" in plan
+    assert sorted(map(str, large.collect())) == sorted(map(str, small.collect()))
 
 
 def test_forecast_files_are_merged_in_batches_and_only_once(spark):
