@@ -239,7 +239,8 @@ def _history_rows(md: MarketData, name: str, days: list[dt.date] | None) -> Data
 def regional_history_stack(md: MarketData, days: list[dt.date] | None = None) -> DataFrame:
     """Stack of every (region, interval) of the history (or of `days`), each day priced by its own bid day."""
     bids = _history_rows(md, "bid_per_offer", days).where(F.col("REGIONID").isNotNull())
-    fc = best_forecast(_history_rows(md, "intermittent_forecast", days))
+    bids, fc = md.spread("bid_per_offer", bids, _history_rows(md, "intermittent_forecast", days))
+    fc = best_forecast(fc)
     eff = bids.join(fc.select("DUID", "timestamp", "FORECAST_POE50"), ["DUID", "timestamp"], "left").withColumn(
         "effective_maxavail", effective_max(F.col("FORECAST_POE50"), F.col("MAXAVAIL"))
     )
