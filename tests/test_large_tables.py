@@ -41,6 +41,7 @@ def folder(spark):
         bidstack.cap_top_band_cascade_query,
         lambda spark, folder: bidstack.regional_history_crossing(market.MarketData(spark, folder)),
         bidstack.price_setting_fuel,
+        bidstack.supply_headroom,
     ],
 )
 def test_large_tables_are_dealt_to_more_tasks_with_the_same_rows(spark, folder, monkeypatch, query):
