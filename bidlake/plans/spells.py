@@ -87,4 +87,4 @@ def withdrawn_bands(offers: DataFrame) -> DataFrame:
 
 def band_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
     """When each unit offered far less in a price band than it usually does at that time of day."""
-    return withdrawn_bands(MarketData(spark, folder).filtered("bid_per_offer", keep=("OFFERDATETIME",)))
+    return withdrawn_bands(MarketData(spark, folder).offers())

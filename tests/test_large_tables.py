@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from bidlake.plans import bidstack, market, upserts
+from bidlake.plans import bidstack, market, spells, upserts
 
 
 @pytest.fixture
@@ -42,6 +42,7 @@ def folder(spark):
         lambda spark, folder: bidstack.regional_history_crossing(market.MarketData(spark, folder)),
         bidstack.price_setting_fuel,
         bidstack.supply_headroom,
+        spells.band_withdrawals,
     ],
 )
 def test_large_tables_are_dealt_to_more_tasks_with_the_same_rows(spark, folder, monkeypatch, query):
