@@ -61,7 +61,7 @@ def price_shift(offers: DataFrame, prices: DataFrame) -> DataFrame:
 def rebid_price_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How rebids moved each unit's volume and price, per market date."""
     market = MarketData(spark, folder)
-    return price_shift(market.filtered("bid_per_offer", keep=("OFFERDATETIME",)), market.filtered("bid_day_offer"))
+    return price_shift(market.offers(), market.filtered("bid_day_offer"))
 
 
 def unit_output(output: DataFrame, **more: Column) -> DataFrame:

@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from bidlake.plans import bidstack, market, spells, upserts
+from bidlake.plans import bidstack, market, offers, spells, upserts
 
 
 @pytest.fixture
@@ -43,6 +43,7 @@ def folder(spark):
         bidstack.price_setting_fuel,
         bidstack.supply_headroom,
         spells.band_withdrawals,
+        offers.rebid_price_shift,
     ],
 )
 def test_large_tables_are_dealt_to_more_tasks_with_the_same_rows(spark, folder, monkeypatch, query):
