@@ -44,6 +44,7 @@ def folder(spark):
         bidstack.supply_headroom,
         spells.band_withdrawals,
         offers.rebid_price_shift,
+        bidstack.cap_top_band_query,
     ],
 )
 def test_large_tables_are_dealt_to_more_tasks_with_the_same_rows(spark, folder, monkeypatch, query):
