@@ -1,11 +1,13 @@
 """Work that stays bounded per task and per arrival as tables grow."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import Row
 
-from bidlake.plans import bidstack, market, offers, spells, upserts
+from bidlake.plans import bidstack, catalog, market, offers, spells, upserts
 
 
 @pytest.fixture
@@ -72,3 +74,26 @@ def test_forecast_files_are_merged_in_batches_and_only_once(spark):
     assert chosen(upserts.merge_forecast_files(spark, table, rows)) == [(10, 3.0)]
     assert chosen(upserts.merge_forecast_files(spark, table, rows)) == [(10, 3.0)]
     assert sorted(r[0] for r in spark.read.parquet(f"{table}/_files").collect()) == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("own_day", [True, False])
+def test_supply_curve_adds_up_pairs_of_many_versions_without_sorting_them(spark, own_day):
+    # Made-up offers of one midnight, with equal prices and volumes, missing ones, and a version that comes twice.
+    at = dt.datetime(2025, 6, 2)
+    prices = [("A", at, 5.0, 2.0, 5.0), ("A", at, 2.0, 2.0, None), ("A", at, 5.0, 2.0, 5.0), ("A", at, -1.0, 7.0, 9.0)]
+    volumes = [("A", at, 3.0, 1.0, 4.0), ("A", at, 3.0, 0.5, None), ("A", at, 1.0, 1.0, 2.0)]
+    curve = catalog.supply_curve_frames(
+        spark.createDataFrame(prices, "DUID string, timestamp timestamp_ntz, PRICEBAND1 double, PRICEBAND2 double, PRICEBAND3 double"),
+        spark.createDataFrame(volumes, "DUID string, timestamp timestamp_ntz, BANDAVAIL1 double, BANDAVAIL2 double, BANDAVAIL3 double"),
+        own_day=own_day,
+        tasks=3,
+    )
+    last = lambda value: (value is None, value or 0.0)
+    pairs = sorted(((p[k], k - 1, v[k]) for p in prices for v in volumes for k in (2, 3, 4)), key=lambda r: (last(r[0]), r[1], last(r[2])))
+    expected, total = [], 0.0
+    for price, band, mw in pairs:
+        total = None if total is None or mw is None else total + mw
+        expected.append((band, price, mw, total))
+    assert sorted(map(str, curve.select("Band", "Price", "MW", "CumMW").collect())) == sorted(str(Row(Band=b, Price=p, MW=m, CumMW=t)) for b, p, m, t in expected)
+    plan = curve._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan[: plan.index("Join")] and "Sort" not in plan[: plan.index("Join")]
