@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from bidlake.functions.timecols import market_date
 from bidlake.operators.rules import RULES, MissingColumnsError, TableRule, apply_rule
 from bidlake.plans.market import MarketData, ntz
-from bidlake.plans.storage import work_dir
+from bidlake.plans.storage import work_dir, write_folders
 from bidlake.sources.files import exists, list_files
 from bidlake.sources.tables import RAW_TABLES, table_path
 
@@ -46,16 +46,6 @@ def stored_fields(rule: TableRule) -> str:
     return ", ".join([*wanted, "date date", f"{SOURCE} string"])
 
 
-def write_days(rows: DataFrame, path: str) -> None:
-    """Write rows into folders by `date` and source file, replacing the folders that they touch.
-
-    Spark gathers the rows of a folder first, splitting large ones, so that
-    not every task writes a file into every folder.
-    """
-    spread = rows.hint("rebalance", "date", SOURCE)
-    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", SOURCE).parquet(path)
-
-
 def stored_rows(raw: DataFrame, rule: TableRule, unit_map: DataFrame) -> DataFrame:
     """The rule's rows with all of its columns, null where the raw table lacks one, and their market date."""
     if not rule.strict:
@@ -104,10 +94,10 @@ class DayStore(MarketData):
 
     def store(self, name: str, raw: DataFrame, unit_map: DataFrame) -> None:
         """Filter raw rows, which carry their FILE_NAME, and store them."""
-        write_days(stored_rows(raw, RULES[name], unit_map), self.path(name))
+        write_folders(stored_rows(raw, RULES[name], unit_map), self.path(name), ["date", SOURCE], raw)
         if name == "unit_solution":
             new = self.stored(name).join(raw.select(SOURCE).distinct(), SOURCE, "left_semi")
-            write_days(new.select("DUID", "FuelType", "date", SOURCE).distinct(), os.path.join(self.folder, "units"))
+            write_folders(new.select("DUID", "FuelType", "date", SOURCE).distinct(), os.path.join(self.folder, "units"), ["date", SOURCE], raw)
 
 
 def open_market(spark: SparkSession, folder: str) -> MarketData:

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import Row
 
-from bidlake.plans import bidstack, catalog, market, offers, spells, upserts
+from bidlake.plans import bidstack, catalog, day_store, market, offers, spells, storage, upserts
 
 
 @pytest.fixture
@@ -97,3 +97,24 @@ def test_supply_curve_adds_up_pairs_of_many_versions_without_sorting_them(spark,
     assert sorted(map(str, curve.select("Band", "Price", "MW", "CumMW").collect())) == sorted(str(Row(Band=b, Price=p, MW=m, CumMW=t)) for b, p, m, t in expected)
     plan = curve._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan[: plan.index("Join")] and "Sort" not in plan[: plan.index("Join")]
+
+
+@pytest.fixture
+def demand(spark):
+    """A made-up demand table of two source files, each spread over four data files."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, "W1", "R1", "Wind - Wind")], "line_no bigint, DUID string, REGIONID string, FuelType string").write.parquet(f"{path}/unit_map")
+    rows = spark.range(400).selectExpr(
+        "'R1' AS REGIONID", "'2025/06/02 00:30:00' AS INTERVAL_DATETIME", "CAST(id AS DOUBLE) AS OPERATIONAL_DEMAND", "IF(id % 2 = 0, 'a', 'b') AS FILE_NAME"
+    )
+    rows.repartition(4).write.parquet(f"{path}/operational_demand")
+    return path
+
+
+def test_large_source_files_are_stored_by_several_tasks_with_the_same_rows(spark, demand, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 400 // (4 * spark.sparkContext.defaultParallelism) or 1)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert sorted((r["rows"], r["files"]) for r in day_store.store_market_days(spark, demand, out).collect()) == [(400, 2)]
+    stored = day_store.DayStore(spark, out).stored("operational_demand")
+    assert sorted(r[0] for r in stored.select("OPERATIONAL_DEMAND").collect()) == [float(k) for k in range(400)]
+    assert len([f for f in os.listdir(f"{out}/tables/operational_demand/date=2025-06-02/FILE_NAME=a") if f.endswith(".parquet")]) > 4
