@@ -10,8 +10,9 @@ A source file is one FILE_NAME value of one raw table. Each table is written
 with dynamic partition overwrite, so a file that was half-written when a
 previous run stopped is rewritten whole. Only files whose output holds at
 least one row enter the ledger, and only after their rows are committed;
-files with no surviving row are tried again on the next run. The plan per
-table is map-only while the unit lookup is small enough for a broadcast.
+files with no surviving row are tried again on the next run. The rows of a
+source file are gathered before they are written, however the raw table
+spreads them over its data files.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 from bidlake.operators.rules import RULES, MissingColumnsError, apply_rule, bad_timestamp_counts
 from bidlake.plans.market import MarketData
 from bidlake.plans.sql_views import interval_ts_sql, ts_sql
-from bidlake.plans.storage import work_dir
+from bidlake.plans.storage import work_dir, write_folders
 from bidlake.sources.files import delete_own, exists
 from bidlake.sources.tables import RAW_TABLES, table_path
 
@@ -120,7 +121,7 @@ def _filter_files(pending: DataFrame, files: DataFrame, md: MarketData, out_dir:
         _write_by_file(files.select("FILE_NAME", F.lit(str(err)).alias("reason")), _table_folder(out_dir, "_quarantine", name))
         return
     target = os.path.join(out_dir, name)
-    _write_by_file(kept, target)
+    write_folders(kept, target, ["FILE_NAME"], pending)
     bad = bad_timestamp_counts(pending, rule)
     if bad is not None:
         _write_by_file(bad.drop("table_name"), _table_folder(out_dir, "_bad_rows", name))

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import Row
 
-from bidlake.plans import bidstack, catalog, day_store, market, offers, spells, storage, upserts
+from bidlake.plans import bidstack, catalog, day_store, filter_job, market, offers, spells, storage, upserts
 
 
 @pytest.fixture
@@ -111,6 +111,13 @@ def demand(spark):
     return path
 
 
+def test_filter_job_writes_a_source_file_at_once_however_it_is_spread(spark, demand):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert sorted((r["FILE_NAME"], r["rows_written"]) for r in filter_job.run_filtering(spark, demand, out).collect()) == [("a", 200), ("b", 200)]
+    for name in ("a", "b"):
+        assert len([f for f in os.listdir(f"{out}/operational_demand/FILE_NAME={name}") if f.endswith(".parquet")]) == 1
+
+
 def test_large_source_files_are_stored_by_several_tasks_with_the_same_rows(spark, demand, monkeypatch):
     monkeypatch.setattr(storage, "ROWS_PER_TASK", 400 // (4 * spark.sparkContext.defaultParallelism) or 1)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
