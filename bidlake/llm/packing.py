@@ -13,76 +13,101 @@ piece finds its place by its number alone and no task sees all pieces.
 from __future__ import annotations
 
 import os
-import struct
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from bidlake.llm.common import gapless_number, map_texts, read_table, remembered, stored, texts_of
-from bidlake.llm.tokenizer_files import byte_letters, tokenizer_json
+from bidlake.llm.tokenizer_files import tokenizer_json
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 # Most pieces in a combination that least squares may repeat.
 DEPTH = 8
-# Words whose ids a task remembers before it starts anew, to bound its memory.
+# Word parts whose ids a task remembers before it starts anew, to bound its memory.
 REMEMBERED = 1_000_000
-# Marks that may end a word; after a letter or digit they are tokens of their own.
-MARKS = b".,;:!?#*$%&"
+# Bytes of text that are encoded at once; a longer text is encoded on its own.
+BYTES_AT_ONCE = 8_000_000
+# A word that ends in marks after a letter or digit; these marks are tokens of their own.
+MARKED = r"(?s)^(?P<core>.*[0-9A-Za-zÀ-ÖØ-öø-ÿ])(?P<marks>[.,;:!?#*$%&]+)$"
+# Latin letters alone are one unit in any case. The capital I with a dot is left out, as its small form is two characters.
+LETTERS = "^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+$"
+IDS = pa.large_binary()
 
 
-def word_parts(word: bytes) -> tuple[bytes, bytes]:
-    """A word in lower case and the marks at its end, which the tokenizer treats apart.
+class WordIds:
+    """Ids of texts under a tokenizer that lowers case, whose tokens never reach across white space and mark the end of a word.
 
-    Words that may hold a special token keep their case, and so do those with
-    other than ASCII letters, whose accents may combine differently.
+    Each distinct word is encoded once and remembered, in Arrow columns, so
+    that no Python object is made for a word that is known.
     """
-    if word.isascii() and b"<|" not in word:
-        word = word.lower()
-    core = word.rstrip(MARKS)
-    return (core, word[len(core) :]) if core[-1:].isalnum() else (word, b"")
-
-
-class WordIds:
-    """Ids of texts under a tokenizer that lowers case and whose tokens never reach across white space, remembered by word."""
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
-        self.letters = {byte: letter for letter, byte in byte_letters().items()}
-        self.of = {b"": b""}
-
-    def learn(self, words: set[bytes]) -> None:
-        """Find the ids of all `words` not seen before; those that differ in case or end marks only are encoded once."""
-        if len(self.of) > REMEMBERED:
-            self.of = {b"": b""}
-        parts = {word: word_parts(word) for word in words.difference(self.of)}
-        others = []
-        for part in set().union(*parts.values()).difference(self.of):
-            text = part.decode()
-            # Latin letters alone are one unit in any case, so the model takes them without the steps before it.
-            if text.isalpha() and max(text) < "\u0250" and (text := text.lower()).isalpha():
-                if not text.isascii():
-                    text = text.encode().decode("latin-1").translate(self.letters)
-                ids = [token.id for token in self.model.tokenize(text)]
-                self.of[part] = struct.pack(f"<{len(ids)}I", *ids)
-            else:
-                others.append(part)
-        for part, coded in zip(others, self.tokenizer.encode_batch_fast([part.decode() for part in others], add_special_tokens=False)):
-            self.of[part] = struct.pack(f"<{len(coded)}I", *coded.ids)
-        for word, (core, marks) in parts.items():
-            self.of[word] = self.of[core] + self.of[marks]
+        model = self.tokenizer.model
+        # The same model without the steps before it, for words that need none of them.
+        self.letters = Tokenizer(model)
+        self.letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(model.end_of_word_suffix)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.parts, self.ids = pa.array([], pa.string()), pa.array([], IDS)
+
+    def learn(self, parts: pa.StringArray) -> pa.StringArray:
+        """Encode and remember distinct `parts`; returns them in the order in which they are kept."""
+        plain = pc.match_substring_regex(parts, LETTERS)
+        letters, others = parts.filter(plain), parts.filter(pc.invert(plain))
+        text = " ".join(letters.to_pylist()).lower()
+        ids = np.array(self.letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * np.append(0, np.flatnonzero(self.ends_word[ids]) + 1).astype(np.int64)
+        coded = pa.Array.from_buffers(IDS, len(letters), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+        rest = self.tokenizer.encode_batch_fast(others.to_pylist(), add_special_tokens=False)
+        kept = pa.concat_arrays([letters, others])
+        self.parts = pa.concat_arrays([self.parts, kept])
+        self.ids = pa.concat_arrays([self.ids, coded, pa.array([np.array(one.ids, "<u4").tobytes() for one in rest], IDS)])
+        return kept
+
+    def ids_of(self, parts: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of each of `parts`."""
+        if len(self.parts) > REMEMBERED:
+            self.forget()
+        coded = parts.dictionary_encode()
+        known = len(self.parts)
+        at = pc.index_in(coded.dictionary, value_set=self.parts)
+        if at.null_count:
+            kept = self.learn(coded.dictionary.filter(at.is_null()))
+            at = pc.coalesce(at, pc.add(pc.index_in(coded.dictionary, value_set=kept), pa.scalar(known, pa.int32())))
+        return self.ids.take(at.take(coded.indices))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        cut = [text.split() for text in texts]
-        self.learn(set().union(*cut))
-        return [b"".join(map(self.of.__getitem__, words)) for words in cut]
+        cut = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        coded = cut.flatten().dictionary_encode()
+        words = coded.dictionary
+        # Words that may hold a special token keep their case, and so do those with other than ASCII
+        # letters, whose accents may combine differently.
+        as_is = pc.or_(pc.invert(pc.string_is_ascii(words)), pc.match_substring(words, "<|"))
+        words = pc.if_else(as_is, words, pc.ascii_lower(words))
+        marked = pc.extract_regex(words, MARKED)
+        cores = pc.coalesce(pc.struct_field(marked, "core"), words)
+        marks = pc.coalesce(pc.struct_field(marked, "marks"), "")
+        ids = self.ids_of(pa.concat_arrays([cores, marks]))
+        ids = pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], pa.scalar(b"", IDS)).take(coded.indices)
+        _, starts, data = ids.buffers()
+        at = np.frombuffer(starts, np.int64)[cut.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[start:end]) for start, end in zip(at, at[1:])]
 
 
 def cut_pieces(docs: DataFrame, content: str, window: int = WINDOW) -> DataFrame:
@@ -98,8 +123,9 @@ def cut_pieces(docs: DataFrame, content: str, window: int = WINDOW) -> DataFrame
         own = remembered(WordIds, shared.value)
 
         def cut(texts: list[bytes]):
-            for i in range(0, len(texts), 500):
-                for ids in own.encode(texts[i : i + 500]):
+            share = np.cumsum([len(text) for text in texts]) // BYTES_AT_ONCE
+            for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(share)) + 1):
+                for ids in own.encode([texts[i] for i in some]):
                     ids += end
                     yield len(ids) // 4, [(at // 4, ids[at : at + 4 * window]) for at in range(0, len(ids), 4 * window)]
 

@@ -117,6 +117,15 @@ def test_word_ids_equal_the_tokenizers_library():
     assert ids == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_known_words_are_not_encoded_again_in_another_case_or_with_other_marks():
+    content = tokenizer_json("word_bpe_49k.json")
+    own = packing.WordIds(content)
+    own.encode(["caf\u00e9 rock , .".encode()])
+    own.tokenizer = own.letters = None
+    [ids] = own.encode(["ROCK. caf\u00e9, Rock".encode()])
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_str(content).encode("ROCK. caf\u00e9, Rock", add_special_tokens=False).ids
+
+
 def test_packing_fills_sequences_without_loss(spark):
     content = tokenizer_json("word_bpe_49k.json")
     library = Tokenizer.from_str(content)
