@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from bidlake.plans.storage import work_dir
 
 WHITE_SPACE = " \t\n\u000b\f\r"
+# Bytes of text that a function over texts gets at once, give or take one text.
+BYTES_AT_ONCE = 4_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,12 +64,21 @@ def forget_others(module: str) -> None:
         del _remembered[other]
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """`batch` in parts with about `BYTES_AT_ONCE` of column `text` each."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    share = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(sizes)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
+
+
 def map_texts(docs: DataFrame, fields: str, start: Callable[[], Callable[[list[bytes]], Iterable[Sequence]]], keep_text: bool = False) -> DataFrame:
     """Replace column `text` by the columns `fields`, which a function computes from UTF-8 texts.
 
-    `start` runs once per task and returns that function: it gets the texts
-    of one Arrow batch and yields a row of values for each. The other columns
-    of `docs` stay, and with `keep_text` so does `text`.
+    `start` runs once per task and returns that function: it gets some of the
+    texts, about `BYTES_AT_ONCE`, and yields a row of values for each. The other
+    columns of `docs` stay, and with `keep_text` so does `text`.
     """
     others = docs if keep_text else docs.drop("text")
     schema = StructType([*others.schema, *_parse_datatype_string(fields)])
@@ -77,12 +89,19 @@ def map_texts(docs: DataFrame, fields: str, start: Callable[[], Callable[[list[b
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_others(start.__module__)
         compute = start()
-        for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text")).cast(pa.binary())
+
+        def replace(batch: pa.RecordBatch) -> pa.RecordBatch:
+            texts = batch.column("text").cast(pa.binary())
             rows = list(compute([text or b"" for text in texts.to_pylist()]))
             made = [pa.array([row[i] for row in rows], field.type) for i, field in enumerate(added)]
             kept = [batch.column(i).cast(arrow.field(i).type) for i in range(width)]
-            yield pa.RecordBatch.from_arrays([*kept, *made], schema=arrow)
+            return pa.RecordBatch.from_arrays([*kept, *made], schema=arrow)
+
+        for batch in batches:
+            for part in slices(batch):
+                yield replace(part)
+                # Spark keeps this process for later tasks; what it holds back would be missing there, and to the JVM.
+                pa.default_memory_pool().release_unused()
 
     return (docs if keep_text else docs.select(*others.columns, "text")).mapInArrow(run, schema)
 

@@ -32,8 +32,8 @@ END_OF_DOCUMENT = 2
 DEPTH = 8
 # Word parts whose ids a task remembers before it starts anew, to bound its memory.
 REMEMBERED = 1_000_000
-# Bytes of text that are encoded at once; a longer text is encoded on its own.
-BYTES_AT_ONCE = 8_000_000
+# New word parts that are encoded at once. The tokenizer holds much more than the ids until it is done.
+PARTS_AT_ONCE = 20_000
 # A word that ends in marks after a letter or digit; these marks are tokens of their own.
 MARKED = r"(?s)^(?P<core>.*[0-9A-Za-zÀ-ÖØ-öø-ÿ])(?P<marks>[.,;:!?#*$%&]+)$"
 # Latin letters alone are one unit in any case. The capital I with a dot is left out, as its small form is two characters.
@@ -69,16 +69,25 @@ class WordIds:
         """Encode and remember distinct `parts`; returns them in the order in which they are kept."""
         plain = pc.match_substring_regex(parts, LETTERS)
         letters, others = parts.filter(plain), parts.filter(pc.invert(plain))
-        text = " ".join(letters.to_pylist()).lower()
-        ids = np.array(self.letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        ends = 4 * np.append(0, np.flatnonzero(self.ends_word[ids]) + 1).astype(np.int64)
-        coded = pa.Array.from_buffers(IDS, len(letters), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
-        rest = self.tokenizer.encode_batch_fast(others.to_pylist(), add_special_tokens=False)
+        some = lambda of: (of[at : at + PARTS_AT_ONCE] for at in range(0, len(of), PARTS_AT_ONCE))
+        ids = [*map(self.encode_letters, some(letters)), *map(self.encode_others, some(others))]
         kept = pa.concat_arrays([letters, others])
         self.parts = pa.concat_arrays([self.parts, kept])
-        self.ids = pa.concat_arrays([self.ids, coded, pa.array([np.array(one.ids, "<u4").tobytes() for one in rest], IDS)])
+        self.ids = pa.concat_arrays([self.ids, *ids])
         return kept
 
+    def encode_letters(self, parts: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of words of Latin letters, encoded as one text and cut where words end."""
+        text = " ".join(parts.to_pylist()).lower()
+        ids = np.array(self.letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * np.append(0, np.flatnonzero(self.ends_word[ids]) + 1).astype(np.int64)
+        return pa.Array.from_buffers(IDS, len(parts), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+
+    def encode_others(self, parts: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of any other parts, each encoded by itself."""
+        coded = self.tokenizer.encode_batch_fast(parts.to_pylist(), add_special_tokens=False)
+        return pa.array([np.array(one.ids, "<u4").tobytes() for one in coded], IDS)
+
     def ids_of(self, parts: pa.StringArray) -> pa.LargeBinaryArray:
         """The ids of each of `parts`."""
         if len(self.parts) > REMEMBERED:
@@ -123,11 +132,9 @@ def cut_pieces(docs: DataFrame, content: str, window: int = WINDOW) -> DataFrame
         own = remembered(WordIds, shared.value)
 
         def cut(texts: list[bytes]):
-            share = np.cumsum([len(text) for text in texts]) // BYTES_AT_ONCE
-            for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(share)) + 1):
-                for ids in own.encode([texts[i] for i in some]):
-                    ids += end
-                    yield len(ids) // 4, [(at // 4, ids[at : at + 4 * window]) for at in range(0, len(ids), 4 * window)]
+            for ids in own.encode(texts):
+                ids += end
+                yield len(ids) // 4, [(at // 4, ids[at : at + 4 * window]) for at in range(0, len(ids), 4 * window)]
 
         return cut
 

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from bidlake.llm import bpe, exact_dedup, lm_scores, near_dedup, packing, pii, quality, sharding, token_counts, toxicity
+from bidlake.llm.common import map_texts
 from bidlake.llm.tokenizer_files import tokenizer_json
 
 WORDS = [a + b for a in "b k st tr pl".split() for b in "a e i o u an er".split()]
@@ -288,3 +289,18 @@ def test_odd_rows_have_results(spark, odd):
     packed = packing.pack(odd, tokenizer_json("word_bpe_49k.json"))
     assert packed.agg(F.sum("length")).first()[0] == 20_000 + 4 + len(ODD)
     assert packing.pack(empty, tokenizer_json("word_bpe_49k.json")).count() == 0
+
+
+def test_texts_are_handed_over_in_portions_of_bounded_size(spark):
+    docs = spark.range(0, 6, numPartitions=1).select(F.col("id").alias("doc_id"), F.when(F.col("id") > 0, F.repeat(F.lit("word "), 600_000)).alias("text"))
+    held = lambda: lambda texts: [(len(text), sum(map(len, texts))) for text in texts]
+    rows = map_texts(docs, "own long, together long", held).orderBy("doc_id").collect()
+    assert [row["own"] for row in rows] == [0] + 5 * [3_000_000]
+    assert max(row["together"] for row in rows) < 7_000_000
+
+
+def test_many_new_words_are_encoded_like_few():
+    own = packing.WordIds(tokenizer_json("word_bpe_49k.json"))
+    words = [f"{mark}{''.join(chr(97 + n // 26**i % 26) for i in range(4))}" for n in range(packing.PARTS_AT_ONCE + 5) for mark in ("", "7")]
+    expected = own.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+    assert np.frombuffer(own.encode([" ".join(words).encode()])[0], "<u4").tolist() == expected
